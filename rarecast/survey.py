@@ -1,0 +1,82 @@
+"""The wellbeing survey: its form, the tables kept about it and the names used in its charts."""
+
+from rarecast.roles import ColumnRoles
+
+DATA_FILE_NAME = "survey.csv"
+
+# The form's columns and their types, in the order of the raw files.
+FORM_COLUMNS = {
+    "age": "bigint",
+    "gender": "string",
+    "daily_social_media_hours": "double",
+    "platform_usage": "string",
+    "sleep_hours": "double",
+    "screen_time_before_sleep": "double",
+    "academic_performance": "double",
+    "physical_activity": "double",
+    "social_interaction_level": "string",
+    "stress_level": "bigint",
+    "anxiety_level": "bigint",
+    "addiction_level": "bigint",
+    "depression_label": "bigint",
+}
+
+_TARGET = "depression_label"
+_FEATURES = {name: kind for name, kind in FORM_COLUMNS.items() if name != _TARGET}
+
+ROLES = ColumnRoles(
+    key="response_id",
+    target=_TARGET,
+    numeric=tuple(name for name, kind in _FEATURES.items() if kind != "string"),
+    categorical=tuple(name for name, kind in _FEATURES.items() if kind == "string"),
+)
+
+# Display names of labels 0 and 1.
+CLASS_NAMES = ("Not depressed", "Depressed")
+
+# Each scatter plot's x and y column.
+SCATTER_PLOTS = {
+    "age_vs_screen_time": ("age", "screen_time_before_sleep"),
+    "sleep_vs_stress": ("sleep_hours", "stress_level"),
+}
+
+_FEATURE_FIELDS = ", ".join(f"{name} {kind}" for name, kind in _FEATURES.items())
+_FORM_FIELDS = (
+    "response_id bigint, site_id bigint, submitted_at timestamp_ntz, "
+    f"{_FEATURE_FIELDS}, depression_label bigint"
+)
+
+# Times are UTC and stored without a zone, so no result depends on the session's time zone.
+TABLE_SCHEMAS = {
+    "responses": _FORM_FIELDS,
+    "holdout": _FORM_FIELDS,
+    "csv_lines": "file_path string, line_no bigint, line_text string",
+    "submissions": (
+        "submission_id bigint, response_id bigint, site_id bigint, submitted_at timestamp_ntz, "
+        f"received_at timestamp_ntz, {_FEATURE_FIELDS}"
+    ),
+    "outcomes": (
+        "outcome_id bigint, response_id bigint, recorded_at timestamp_ntz, depression_label bigint"
+    ),
+    "predictions": (
+        "response_id bigint, model_name string, data_split string, fold int, "
+        "scored_at timestamp_ntz, score double, depression_label bigint"
+    ),
+    "model_terms": (
+        "term_id bigint, stage string, feature string, category string, fill_value double, "
+        "center double, spread double, weight double"
+    ),
+    "cv_results": (
+        "run_id bigint, candidate_pos int, candidate string, scoring string, "
+        "imbalance_strategy string, per_fold array<double>, fit_seconds array<double>, "
+        "finished_at timestamp_ntz"
+    ),
+    "trials": (
+        "run_id bigint, trial_no int, candidate string, direction string, trial_state string, "
+        "objective double, params string, started_at timestamp_ntz, duration_s double"
+    ),
+    "run_log": (
+        "entry_id bigint, run_id bigint, run_name string, kind string, entry_name string, "
+        "entry_value string, logged_at timestamp_ntz"
+    ),
+}
