@@ -1,8 +1,12 @@
 """Classification metrics as expressions over the confusion counts tp, fp, fn and tn."""
 
 from rarecast.functions.arrays import array_sum
-from rarecast.functions.values import ratio_or_zero
+from rarecast.functions.values import double, ratio_or_zero
 
+DEFAULT_THRESHOLD = 0.5
+OUTCOMES = ("tp", "fp", "fn", "tn")
+
+ROWS = "(tp + fp + fn + tn)"
 PRECISION = ratio_or_zero("tp", "tp + fp")
 RECALL = ratio_or_zero("tp", "tp + fn")
 F1 = ratio_or_zero("2 * tp", "2 * tp + fp + fn")
@@ -10,19 +14,29 @@ F1 = ratio_or_zero("2 * tp", "2 * tp + fp + fn")
 _NEGATIVE_PRECISION = ratio_or_zero("tn", "tn + fn")
 _NEGATIVE_RECALL = ratio_or_zero("tn", "tn + fp")
 _NEGATIVE_F1 = ratio_or_zero("2 * tn", "2 * tn + fp + fn")
-_ROWS = "(tp + fp + fn + tn)"
 
 # The mean recall of the classes that are present.
 BALANCED_ACCURACY = f"({RECALL} + {_NEGATIVE_RECALL}) / (int(tp + fn > 0) + int(tn + fp > 0))"
 
+# Half of F1 with 25 decimals. Doubles would confuse different fractions from about 1e8 rows on.
+_F1_ORDER = "CAST(tp AS decimal(13)) / CAST(2 * tp + fp + fn AS decimal(24))"
+
+# An aggregate: the lowest score with the highest F1 as the threshold, with its confusion counts.
+BEST_F1_STEP = f"max_by(struct(score AS threshold, tp, fp, fn, tn), struct({_F1_ORDER}, -score))"
+
+
+def predicted_class(threshold: float) -> str:
+    """1 for a ``score`` at or above the threshold, else 0."""
+    return f"int(score >= {double(threshold)})"
+
 
 def confusion_counts(flagged: str) -> dict[str, str]:
-    """Aggregates that count the four outcomes of predicting 1 where ``flagged`` holds."""
+    """Aggregates of ``positives`` and ``negatives`` for predicting 1 where ``flagged`` holds."""
     return {
-        "tp": f"count_if(label = 1 AND ({flagged}))",
-        "fp": f"count_if(label = 0 AND ({flagged}))",
-        "fn": f"count_if(label = 1 AND NOT ({flagged}))",
-        "tn": f"count_if(label = 0 AND NOT ({flagged}))",
+        "tp": f"sum(if({flagged}, positives, 0))",
+        "fp": f"sum(if({flagged}, negatives, 0))",
+        "fn": f"sum(if({flagged}, 0, positives))",
+        "tn": f"sum(if({flagged}, 0, negatives))",
     }
 
 
@@ -35,13 +49,13 @@ def report_entries() -> str:
         f"if(tp + fp + fn > 0, {positive}, NULL)))"
     )
     measures = ("item.precision", "item.recall", "item.f1")
-    accuracy = f"(tp + tn) / {_ROWS}"
+    accuracy = f"(tp + tn) / {ROWS}"
     macro = [f"{array_sum(classes, m)} / size({classes})" for m in measures]
-    weighted = [f"{array_sum(classes, m + ' * item.support')} / {_ROWS}" for m in measures]
+    weighted = [f"{array_sum(classes, m + ' * item.support')} / {ROWS}" for m in measures]
     overall = (
-        _entry("accuracy", accuracy, accuracy, accuracy, _ROWS),
-        _entry("macro avg", *macro, _ROWS),
-        _entry("weighted avg", *weighted, _ROWS),
+        _entry("accuracy", accuracy, accuracy, accuracy, ROWS),
+        _entry("macro avg", *macro, ROWS),
+        _entry("weighted avg", *weighted, ROWS),
     )
     return f"concat({classes}, array({', '.join(overall)}))"
 

@@ -37,10 +37,15 @@ def broadcast_if_small(lookup: DataFrame, n_bytes: int) -> DataFrame:
 
 
 def measured_lookup(lookup: DataFrame) -> DataFrame:
-    """Compute a join side of numbers, texts and arrays of numbers once, and mark it by its size."""
+    """Compute a join side once, and mark it by its size."""
     stored = checkpoint(lookup)
-    row_bytes = " + ".join(_field_bytes(name, kind) for name, kind in stored.dtypes)
-    return broadcast_if_small(stored, stored.selectExpr(f"sum({row_bytes})").first()[0] or 0)
+    return broadcast_if_small(stored, measured_bytes(stored))
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The size in memory of a table of numbers, texts and arrays of numbers."""
+    row_bytes = " + ".join(_field_bytes(name, kind) for name, kind in rows.dtypes)
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
 def _field_bytes(name: str, kind: str) -> str:

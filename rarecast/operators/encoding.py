@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rarecast.functions.values import (
@@ -46,6 +46,10 @@ class Term:
     center: float
     spread: float
 
+    @classmethod
+    def from_row(cls, row: Row) -> "Term":
+        return cls(*(row[column] for column in _TERM_COLUMNS))
+
     @property
     def name(self) -> str:
         return self.feature if self.category is None else f"{self.feature}_{self.category}"
@@ -161,8 +165,8 @@ def fit_encoders(rows: DataFrame, roles: ColumnRoles, n_fits: int) -> list[Encod
     order = [*roles.numeric, *roles.categorical]
     found.sort(key=lambda row: (order.index(row.feature), row.category or ""))
     return [
-        Encoder(tuple(Term(*map(row.__getitem__, _TERM_COLUMNS)) for row in found if row.fit_no == n))
-        for n in range(n_fits)
+        Encoder(tuple(Term.from_row(row) for row in found if row.fit_no == fit_no))
+        for fit_no in range(n_fits)
     ]
 
 
@@ -171,6 +175,32 @@ def fit_encoder(train: DataFrame, roles: ColumnRoles) -> Encoder:
     return fit_encoders(as_single_fit(roles.labelled(train)), roles, 1)[0]
 
 
+def encode(rows: DataFrame, roles: ColumnRoles, encoder: Encoder) -> DataFrame:
+    """Each row's key and encoded ``features``; fails if a configured feature is absent."""
+    listed = rows.select(roles.key, *map(quoted, roles.features_of(rows)))
+    return listed.select(roles.key, encoder.vector().alias("features"))
+
+
+def encode_training_rows(
+    folded: DataFrame, roles: ColumnRoles, encoders: Sequence[Encoder]
+) -> DataFrame:
+    """What each fit learns from, in its own encoding: fit_no, key, label and features."""
+    identity = named(key=f"bigint({quoted(roles.key)})", label=f"int({quoted(roles.target)})")
+    return stack(
+        folded.where(f"fold != {fit_no}").select(
+            F.lit(fit_no).alias("fit_no"), *identity, encoder.vector().alias("features")
+        )
+        for fit_no, encoder in enumerate(encoders)
+    )
+
+
+def encode_out_of_fold(folded: DataFrame, roles: ColumnRoles, n_folds: int) -> DataFrame:
+    """Each row's ``features`` in the encoding of the one fit that never saw it."""
+    encoders = fit_encoders(folded, roles, n_folds)
+    own = (F.when(F.col("fold") == no, encoder.vector()) for no, encoder in enumerate(encoders))
+    return folded.select(roles.key, roles.target, "fold", F.coalesce(*own).alias("features"))
+
+
 def feature_catalog(train: DataFrame, roles: ColumnRoles) -> DataFrame:
     """The encoded columns as a table: position, name and the statistics fitted for each."""
     terms = fit_terms(as_single_fit(roles.labelled(train)), roles, 1)

@@ -15,6 +15,7 @@ from rarecast.sources.scratch import checkpoint
 
 SLICE = "slice_no"
 
+_POSITION = "_position"
 _SLICES_PER_PARTITION = 4
 _MAX_VALUE_SLICES = 4096
 
@@ -89,26 +90,44 @@ def running_aggregates(
     )
 
 
+def with_sum_before(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], column: str
+) -> DataFrame:
+    """Add ``<column>_before``, the column's sum over the group's earlier rows in a total order."""
+    positioned = _with_sorted_position(rows, [*by, *order])
+    sliced = positioned.selectExpr("*", f"{_POSITION} >> {_PARTITION_BIT} AS {SLICE}")
+    summed = running_aggregates(sliced, by, _POSITION, {column: "sum"})
+    return summed.selectExpr(*map(quoted, rows.columns), f"{column}_before")
+
+
 def with_place(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``place``, counted from 1 within each group along a total order."""
-    positioned = _with_sorted_position(rows, [*by, *order])
-    sliced = positioned.selectExpr("*", f"_position >> {_PARTITION_BIT} AS {SLICE}", "1 AS _one")
-    counted = running_aggregates(sliced, by, "_position", {"_one": "sum"})
+    counted = with_sum_before(rows.withColumn("_one", F.lit(1)), by, order, "_one")
     return counted.selectExpr(*map(quoted, rows.columns), "int(_one_before + 1) AS place")
 
 
+def with_place_among_few(rows: DataFrame, ascending: Sequence[str]) -> DataFrame:
+    """Add ``place`` to a table whose size does not depend on the data, such as one of features."""
+    return (
+        rows.selectExpr(f"struct({', '.join(ascending)}, struct(*) AS fields) AS entry")
+        .selectExpr("sort_array(collect_list(entry)).fields AS ranked")
+        .selectExpr(f"posexplode(ranked) AS ({_POSITION}, fields)")
+        .selectExpr("fields.*", f"{_POSITION} + 1 AS place")
+    )
+
+
 def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 0 along a total order. Only one count per partition is collected."""
     positioned = _with_sorted_position(rows, order)
-    partition = F.expr(f"int(_position >> {_PARTITION_BIT})")
+    partition = F.expr(f"int({_POSITION} >> {_PARTITION_BIT})")
     sizes = dict(positioned.groupBy(partition).count().collect())
     starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0))
-    within = F.expr(f"_position % {2**_PARTITION_BIT}")
+    within = F.expr(f"{_POSITION} % {2**_PARTITION_BIT}")
     number = F.get(constant(starts, "array<bigint>"), partition) + within
-    return positioned.withColumn(name, number).drop("_position")
+    return positioned.withColumn(name, number).drop(_POSITION)
 
 
 def _with_sorted_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add an id that grows along the order. The checkpoint pins the sampled range boundaries."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(ranged.withColumn("_position", F.monotonically_increasing_id()))
+    return checkpoint(ranged.withColumn(_POSITION, F.monotonically_increasing_id()))

@@ -29,6 +29,20 @@ class ClassSizes(NamedTuple):
     negative: int
     positive: int
 
+    @property
+    def n_classes(self) -> int:
+        return sum(count > 0 for count in self)
+
+    @property
+    def minority(self) -> int:
+        """The label of the rarer class; 1 if they are equally common."""
+        return int(self.positive <= self.negative)
+
+    @property
+    def excess(self) -> int:
+        """How many more rows the larger class has."""
+        return abs(self.negative - self.positive)
+
     def without(self, taken: "ClassSizes") -> "ClassSizes":
         return ClassSizes(self.negative - taken.negative, self.positive - taken.positive)
 

@@ -1,0 +1,49 @@
+"""All stages in order, from raw files to an evaluated, tuned model."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rarecast.dataset import Dataset
+from rarecast.functions.values import quoted
+from rarecast.plans.evaluate import evaluate
+from rarecast.plans.explore import explore
+from rarecast.plans.ingest import ingest_folder, ingest_lines
+from rarecast.plans.train import load_fold_results, train
+from rarecast.plans.tune import tune
+from rarecast.settings import Settings
+from rarecast.sources.models import load_model
+
+
+def run_all(
+    spark: SparkSession,
+    raw: str | DataFrame,
+    workspace: str,
+    dataset: Dataset,
+    settings: Settings,
+    force: bool = False,
+) -> DataFrame:
+    """Ingest a folder or a table of lines, explore, train, tune and evaluate; returns one row.
+
+    Each stage reads what the earlier ones published, just as it does when it is run alone.
+    """
+    roles = dataset.roles
+    if isinstance(raw, str):
+        splits = ingest_folder(spark, raw, workspace, dataset, settings, force)
+    else:
+        splits = ingest_lines(raw, workspace, dataset, settings, force)
+    explore(splits.train.unionByName(splits.test), workspace, dataset)
+    winner = train(splits.train, workspace, roles, settings).where("is_best")
+    trials = tune(splits.train, load_fold_results(spark, workspace), workspace, roles, settings)
+    tested = evaluate(splits.test, load_model(spark, workspace), workspace, settings)
+
+    figures = {
+        "n_quarantined": splits.tables["quarantine"].selectExpr("count(*)"),
+        "n_train": splits.train.selectExpr("count(*)"),
+        "n_test": splits.test.selectExpr("count(*)"),
+        "n_test_positive": splits.test.selectExpr(f"count_if({quoted(roles.target)} = 1)"),
+        "winner": winner.select("candidate"),
+        "benchmark_score": winner.select("mean_score"),
+        "n_trials": trials.selectExpr("int(count(*))"),
+        "tuned_score": trials.where("is_best").select("objective"),
+    }
+    earlier = (figure.scalar().alias(name) for name, figure in figures.items())
+    return tested.select(*earlier, "threshold", "f1", "pr_auc", "roc_auc")

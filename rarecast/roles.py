@@ -1,5 +1,6 @@
 """Which columns of a table are its key, its label and its features."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,9 @@ from pyspark.sql import DataFrame
 from rarecast.functions.values import is_label
 
 # Columns that operators add next to a table's own.
-RESERVED_NAMES = frozenset({"data_split", "features", "fold", "score"})
+RESERVED_NAMES = frozenset(
+    {"column_name", "data_split", "file_path", "fold", "line_no", "line_text", "reason", "score"}
+)
 
 
 @dataclass(frozen=True)
@@ -20,8 +23,8 @@ class ColumnRoles:
 
     key: str
     target: str
-    numeric: tuple[str, ...]
-    categorical: tuple[str, ...]
+    numeric: Sequence[str]
+    categorical: Sequence[str]
 
     def __post_init__(self) -> None:
         names = [self.key, self.target, *self.numeric, *self.categorical]

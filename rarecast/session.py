@@ -1,8 +1,9 @@
-"""The Spark session that the command line runs in."""
+"""The Spark session that the command line runs in, and options that hold only for a while."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from pyspark.sql import SparkSession
 
 SESSION_OPTIONS = {
     # Lookups too large to broadcast rely on adaptive execution to split hot join keys.
@@ -11,13 +12,32 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The streams never drop late rows, so their state has to live on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
+# The streams never drop late rows, so their state has to live on disk, not on the heap.
+STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def create_session(name: str) -> SparkSession:
     """A session with the options above; master, memory and checkpoint folder come from outside."""
     return SparkSession.builder.appName(name).config(map=SESSION_OPTIONS).getOrCreate()
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those options that the session does not set itself."""
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

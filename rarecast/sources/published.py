@@ -28,11 +28,24 @@ def publishing(spark: SparkSession, output: str) -> Iterator[str]:
         files.write_text(f"{folder}/{_MARKER}", "")
 
 
-def current_version(spark: SparkSession, output: str) -> str | None:
-    """The folder of the newest complete version of ``output``, or None if there is none."""
+def complete_versions(spark: SparkSession, output: str) -> Iterator[str]:
+    """The folders of the complete versions of ``output``, newest first."""
     files = Files(spark)
     folders = (f"{output}/{version[0]}" for version in reversed(_versions(files, output)))
-    return next((folder for folder in folders if files.exists(f"{folder}/{_MARKER}")), None)
+    return (folder for folder in folders if files.exists(f"{folder}/{_MARKER}"))
+
+
+def current_version(spark: SparkSession, output: str) -> str | None:
+    """The folder of the newest complete version of ``output``, or None if there is none."""
+    return next(complete_versions(spark, output), None)
+
+
+def required_version(spark: SparkSession, output: str) -> str:
+    """Like ``current_version``, but fails if nothing has been published."""
+    folder = current_version(spark, output)
+    if folder is None:
+        raise FileNotFoundError(f"{output} holds no complete output; run the job that writes it")
+    return folder
 
 
 def write_tables(

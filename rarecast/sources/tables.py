@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rarecast.sources.files import literal_glob
-from rarecast.survey import TABLE_SCHEMAS
+from rarecast.wellbeing import TABLE_SCHEMAS
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 

@@ -1,9 +1,8 @@
 """The wellbeing survey: its form, the tables kept about it and the names used in its charts."""
 
+from rarecast.dataset import Dataset
 from rarecast.roles import ColumnRoles
 
-DATA_FILE_NAME = "survey.csv"
-
 # The form's columns and their types, in the order of the raw files.
 FORM_COLUMNS = {
     "age": "bigint",
@@ -31,14 +30,16 @@ ROLES = ColumnRoles(
     categorical=tuple(name for name, kind in _FEATURES.items() if kind == "string"),
 )
 
-# Display names of labels 0 and 1.
-CLASS_NAMES = ("Not depressed", "Depressed")
-
-# Each scatter plot's x and y column.
-SCATTER_PLOTS = {
-    "age_vs_screen_time": ("age", "screen_time_before_sleep"),
-    "sleep_vs_stress": ("sleep_hours", "stress_level"),
-}
+WELLBEING = Dataset(
+    file_name="survey.csv",
+    columns=FORM_COLUMNS,
+    roles=ROLES,
+    class_names=("Not depressed", "Depressed"),
+    scatter_plots={
+        "age_vs_screen_time": ("age", "screen_time_before_sleep"),
+        "sleep_vs_stress": ("sleep_hours", "stress_level"),
+    },
+)
 
 _FEATURE_FIELDS = ", ".join(f"{name} {kind}" for name, kind in _FEATURES.items())
 _FORM_FIELDS = (
