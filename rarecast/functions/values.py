@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Plain decimal notation. Up to 15 digits before the point fit a double exactly.
-WHOLE_NUMBER_PATTERN = r"\A-?[0-9]{1,15}\z"
-NUMBER_PATTERN = r"\A-?[0-9]{1,15}(?:\.[0-9]+)?\z"
+WHOLE_NUMBER_PATTERN = r"-?[0-9]{1,15}"
+NUMBER_PATTERN = r"-?[0-9]{1,15}(?:\.[0-9]+)?"
 
 
 def quoted(name: str) -> str:
@@ -22,6 +22,11 @@ def double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def text(value: str) -> str:
+    """Any text as an SQL literal. Its bytes are spelled out, so nothing needs escaping."""
+    return f"string(X'{value.encode().hex()}')"
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A list or dictionary as one literal, however many elements it has and whatever text."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
@@ -48,6 +53,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
+def matches(sql: str, pattern: str) -> str:
+    """True if the whole text matches a regular expression that has no single quote."""
+    return rf"{sql} RLIKE r'\A(?:{pattern})\z'"
+
+
 def is_finite(sql: str) -> str:
     """True unless the number is NaN or infinite; Spark sorts NaN above infinity."""
     return f"abs({sql}) < double('inf')"

@@ -1,22 +1,22 @@
-"""Linear models, which score raw rows with plain expressions and need no feature vectors."""
+"""Linear models, which score raw rows with plain expressions and need no feature vectors.
+
+A model's terms are folded into its *effects*: one slope per numeric feature and one lookup per
+categorical feature. Effects are data, so one small expression scores any number of models.
+"""
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.values import constant, finite, quoted
-from rarecast.operators.encoding import Encoder, Term
+from rarecast.operators.encoding import Encoder
 from rarecast.roles import ColumnRoles
 
-_EFFECTS_TYPE = (
-    "struct<bias double, numeric array<struct<center double, slope double, gap double>>, "
-    "categorical array<struct<categories array<string>, effects array<double>, gap double>>>"
-)
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -32,58 +32,76 @@ class LinearModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each raw row's chance of label 1 as ``score``."""
-        effects = constant(self.effects(), _EFFECTS_TYPE)
-        return _with_score(rows.withColumn("_model", effects), self.roles)
-
-    def effects(self) -> dict:
-        """The terms folded into one slope or one lookup per raw feature."""
-        slopes = defaultdict(list)
-        for term, weight in zip(self.encoder.terms, self.weights):
-            slopes[term.feature].append((term, weight / (term.spread or 1.0)))
-        bias, numeric, categorical = [self.intercept], [], []
-        for feature in self.roles.numeric:
-            own = slopes.pop(feature, [])
-            center = own[0][0].center if own else 0.0
-            gap = math.fsum(slope * (term.fill_value - center) for term, slope in own)
-            numeric.append({"center": center, "slope": math.fsum(s for _, s in own), "gap": gap})
-            bias += [slope * (center - term.center) for term, slope in own]
-        for feature in self.roles.categorical:
-            own = slopes.pop(feature, [])
-            categorical.append(_lookup(own))
-            bias += [-slope * term.center for term, slope in own]
-        for own in slopes.values():
-            bias += [slope * (term.fill_value - term.center) for term, slope in own]
-        return {"bias": math.fsum(bias), "numeric": numeric, "categorical": categorical}
+        categories = _categories(self.roles, [self])
+        effects = constant(_effects(self, categories), _effects_type(self.roles))
+        return _with_score(rows.withColumn("_model", effects), self.roles, categories)
 
 
 def score_with_each(
     rows: DataFrame, roles: ColumnRoles, models: Sequence[Sequence[LinearModel]], group_no: Column
 ) -> DataFrame:
-    """Score every row with each model of its group, in one scan; adds ``model_no`` and ``score``."""
-    effects = [[model.effects() for model in group] for group in models]
-    own_group = F.get(constant(effects, f"array<array<{_EFFECTS_TYPE}>>"), group_no)
+    """Score every row with each model of its group in one scan; adds ``model_no`` and ``score``."""
+    categories = _categories(roles, chain.from_iterable(models))
+    effects = [[_effects(model, categories) for model in group] for group in models]
+    own_group = F.get(constant(effects, f"array<array<{_effects_type(roles)}>>"), group_no)
     paired = rows.select("*", F.posexplode(own_group).alias("model_no", "_model"))
-    return _with_score(paired, roles)
-
-
-def _lookup(slopes: Sequence[tuple[Term, float]]) -> dict:
-    """A categorical feature's effects. The first is that of categories without a term."""
-    effects = defaultdict(float)
-    for term, slope in slopes:
-        if term.category is not None:
-            effects[term.category] += slope
-    gap = math.fsum(slope * term.fill_value for term, slope in slopes)
-    return {"categories": list(effects), "effects": [0.0, *effects.values()], "gap": gap}
-
-
-def _with_score(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
+    return _with_score(paired, roles, categories)
+
+
+def _categories(roles: ColumnRoles, models: Iterable[LinearModel]) -> dict[str, list[str]]:
+    """Per categorical feature, the categories for which any of the models has a term."""
+    known = {(term.feature, term.category) for model in models for term in model.encoder.terms}
+    return {
+        name: sorted(value for feature, value in known if feature == name and value is not None)
+        for name in roles.categorical
+    }
+
+
+def _effects(model: LinearModel, categories: Mapping[str, Sequence[str]]) -> dict:
+    """A lookup holds the effect of a gap, that of an unknown category, and those of the known."""
+    slopes = defaultdict(list)
+    for term, weight in zip(model.encoder.terms, model.weights):
+        slopes[term.feature].append((term, weight / (term.spread or 1.0)))
+    effects, bias = {}, [model.intercept]
+    for no, feature in enumerate(model.roles.numeric):
+        own = slopes.pop(feature, [])
+        effects[f"center_{no}"] = center = own[0][0].center if own else 0.0
+        effects[f"slope_{no}"] = math.fsum(slope for _, slope in own)
+        effects[f"gap_{no}"] = math.fsum(slope * (term.fill_value - center) for term, slope in own)
+        bias += [slope * (center - term.center) for term, slope in own]
+    for no, (feature, known) in enumerate(categories.items()):
+        own = slopes.pop(feature, [])
+        matched = defaultdict(float)
+        for term, slope in own:
+            matched[term.category] += slope
+        gap = math.fsum(slope * term.fill_value for term, slope in own)
+        effects[f"lookup_{no}"] = [gap, 0.0, *(matched[category] for category in known)]
+        bias += [-slope * term.center for term, slope in own]
+    for term, slope in chain.from_iterable(slopes.values()):
+        bias.append(slope * (term.fill_value - term.center))
+    return {"bias": math.fsum(bias), **effects}
+
+
+def _effects_type(roles: ColumnRoles) -> str:
+    fields = ["bias double"]
+    for no in range(len(roles.numeric)):
+        fields += [f"center_{no} double", f"slope_{no} double", f"gap_{no} double"]
+    fields += [f"lookup_{no} array<double>" for no in range(len(roles.categorical))]
+    return f"struct<{', '.join(fields)}>"
+
+
+def _with_score(
+    rows: DataFrame, roles: ColumnRoles, categories: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Apply the effects in the column ``_model``."""
     roles.features_of(rows)
-    parts = ["_model.bias"]
-    for position, feature in enumerate(roles.numeric):
-        own = f"_model.numeric[{position}]"
-        parts.append(f"coalesce({own}.slope * ({finite(feature)} - {own}.center), {own}.gap)")
-    for position, feature in enumerate(roles.categorical):
-        own = f"_model.categorical[{position}]"
-        found_at = f"array_position({own}.categories, string({quoted(feature)}))"
-        parts.append(f"coalesce({own}.effects[{found_at}], {own}.gap)")
-    return rows.withColumn("score", F.expr(f"1 / (1 + exp(-({' + '.join(parts)})))")).drop("_model")
+    numeric = (
+        f"nvl(_model.slope_{no} * ({finite(name)} - _model.center_{no}), _model.gap_{no})"
+        for no, name in enumerate(roles.numeric)
+    )
+    log_odds = F.expr(" + ".join(["_model.bias", *numeric]))
+    for no, (name, known) in enumerate(categories.items()):
+        answer = F.col(quoted(name)).cast("string")
+        position = F.array_position(constant(known, "array<string>"), answer).cast("int")
+        log_odds += F.get(f"_model.lookup_{no}", F.coalesce(position + 1, F.lit(0)))
+    return rows.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("_model")

@@ -12,6 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from rarecast.concurrency import in_parallel
 from rarecast.functions.matrices import as_matrix
+from rarecast.sources.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -32,8 +34,9 @@ MAX_NEWTON_WIDTH = 256
 # A fit ends with the step that is predicted to lower its objective by less than this share.
 _TOLERANCE = 1e-9
 
-# Every task sends one set of sums per model, so tasks are kept few.
-_TASKS_PER_CORE = 2
+# A block stays in the processor's cache while all models of its fit work through it.
+_BLOCK_BYTES = 2**18
+_BLOCK_FIELDS = "fit_no bigint, block binary"
 
 
 @dataclass
@@ -63,29 +66,49 @@ class _Descent:
         self.finished = -gradient @ self.step / 2 <= _TOLERANCE * objective
 
 
-def fit_logistic(
-    rows: DataFrame, widths: Sequence[int], strengths: Sequence[float]
-) -> list[list[np.ndarray]]:
-    """The coefficients, intercept last, for each fit and each value of ``c`` in ``strengths``.
+class LogisticProblem:
+    """The training rows of one or more fits, prepared once for any number of strengths.
 
-    ``rows`` has ``fit_no``, ``label``, ``weight`` and ``features``, and is read once per pass.
-    ``widths`` is the length of each fit's features.
+    ``rows`` has ``fit_no``, ``label``, ``weight`` and ``features``. ``widths`` is the length of
+    each fit's features.
     """
-    descents = [
-        _Descent(fit_no, c, np.zeros(width + 1))
-        for fit_no, width in enumerate(widths)
-        for c in strengths
-    ]
-    if max(widths) > MAX_NEWTON_WIDTH:
-        found = in_parallel(rows.sparkSession, lambda d: _fit_wide(rows, d.fit_no, d.c), descents)
-    else:
-        found = _descend_together(rows, descents)
-    return [found[start : start + len(strengths)] for start in range(0, len(found), len(strengths))]
-
 
-def _descend_together(rows: DataFrame, descents: Sequence[_Descent]) -> list[np.ndarray]:
-    n_tasks = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    rows = rows.select("fit_no", "label", "weight", "features").coalesce(n_tasks)
+    def __init__(self, rows: DataFrame, widths: Sequence[int]) -> None:
+        self._widths = widths
+        self._is_wide = max(widths) > MAX_NEWTON_WIDTH
+        rows = rows.select("fit_no", "label", "weight", "features")
+        self._stored = checkpoint(rows if self._is_wide else rows.mapInArrow(_pack, _BLOCK_FIELDS))
+
+    def solve(self, strengths: Sequence[float]) -> list[list[np.ndarray]]:
+        """The coefficients, intercept last, for each fit and each value of ``c``."""
+        descents = [
+            _Descent(fit_no, c, np.zeros(width + 1))
+            for fit_no, width in enumerate(self._widths)
+            for c in strengths
+        ]
+        if self._is_wide:
+            found = in_parallel(self._stored.sparkSession, partial(_fit_wide, self._stored), descents)
+        else:
+            found = _descend_together(self._stored, descents)
+        return [found[first : first + len(strengths)] for first in range(0, len(found), len(strengths))]
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows into matrices of label, weight, features and a 1, which passes read as they are."""
+    for batch in batches:
+        fit_nos = batch["fit_no"].to_numpy()
+        for fit_no in np.unique(fit_nos).tolist():
+            own = batch.filter(fit_nos == fit_no)
+            columns = own["label"], own["weight"], as_matrix(own["features"]), np.ones(len(own))
+            matrix = np.column_stack(columns)
+            blocks = np.array_split(matrix, math.ceil(matrix.nbytes / _BLOCK_BYTES))
+            packed = [block.tobytes() for block in blocks]
+            yield pa.record_batch({"fit_no": [fit_no] * len(packed), "block": packed})
+
+
+def _descend_together(blocks: DataFrame, descents: Sequence[_Descent]) -> list[np.ndarray]:
+    # Every task sends one set of sums per model, so there is only one task per core.
+    blocks = blocks.coalesce(blocks.sparkSession.sparkContext.defaultParallelism)
     for _ in range(MAX_ITERATIONS):
         asked = defaultdict(dict)
         for model_no, descent in enumerate(descents):
@@ -93,37 +116,34 @@ def _descend_together(rows: DataFrame, descents: Sequence[_Descent]) -> list[np.
                 asked[descent.fit_no][model_no] = descent.position + descent.step
         if not asked:
             break
-        for model_no, sums in _loss_sums(rows, asked).collect():
+        for model_no, sums in _loss_sums(blocks, asked).collect():
             descents[model_no].advance(np.array(sums))
     else:
         logger.warning("Logistic regression did not converge in %d iterations", MAX_ITERATIONS)
     return [descent.position + descent.step for descent in descents]
 
 
-def _loss_sums(rows: DataFrame, asked: Mapping[int, Mapping[int, np.ndarray]]) -> DataFrame:
+def _loss_sums(blocks: DataFrame, asked: Mapping[int, Mapping[int, np.ndarray]]) -> DataFrame:
     """Per model, the log loss with its gradient and Hessian, summed over the rows of its fit."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(float)
         for batch in batches:
-            fit_nos = batch["fit_no"].to_numpy()
-            for fit_no in asked.keys() & np.unique(fit_nos).tolist():
-                own = batch.filter(fit_nos == fit_no)
-                inputs = np.column_stack([as_matrix(own["features"]), np.ones(own.num_rows)])
-                labels, weights = own["label"].to_numpy(), own["weight"].to_numpy()
-                for model_no, coefficients in asked[fit_no].items():
-                    totals[model_no] += _derivatives(inputs, labels, weights, coefficients)
+            for fit_no, block in zip(batch["fit_no"].to_pylist(), batch["block"]):
+                values = np.frombuffer(block.as_buffer())
+                for model_no, coefficients in asked.get(fit_no, {}).items():
+                    totals[model_no] += _derivatives(values, coefficients)
         if totals:
             yield pa.record_batch({"model_no": list(totals), "sums": list(totals.values())})
 
-    partial = rows.mapInArrow(sum_partition, "model_no bigint, sums array<double>")
+    per_task = blocks.mapInArrow(sum_partition, "model_no bigint, sums array<double>")
     total = Summarizer.sum(array_to_vector(F.col("sums")))
-    return partial.groupBy("model_no").agg(vector_to_array(total))
+    return per_task.groupBy("model_no").agg(vector_to_array(total))
 
 
-def _derivatives(
-    inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, coefficients: np.ndarray
-) -> np.ndarray:
+def _derivatives(block: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    matrix = block.reshape(-1, 2 + len(coefficients))
+    labels, weights, inputs = matrix[:, 0], matrix[:, 1], matrix[:, 2:]
     log_odds = inputs @ coefficients
     softplus = np.logaddexp(0, log_odds)
     chances = np.exp(log_odds - softplus)
@@ -133,16 +153,16 @@ def _derivatives(
     return np.concatenate([[loss], gradient, (scaled.T @ scaled).ravel()])
 
 
-def _fit_wide(rows: DataFrame, fit_no: int, c: float) -> np.ndarray:
+def _fit_wide(rows: DataFrame, wanted: _Descent) -> np.ndarray:
     """Spark ML averages the loss, so its penalty is divided by the total weight."""
-    own = rows.where(f"fit_no = {fit_no}").withColumn("features", array_to_vector(F.col("features")))
+    own = rows.where(f"fit_no = {wanted.fit_no}")
     total_weight = own.selectExpr("sum(weight)").first()[0]
     estimator = LogisticRegression(
-        regParam=1 / (c * total_weight),
+        regParam=1 / (wanted.c * total_weight),
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=_TOLERANCE,
         weightCol="weight",
     )
-    model = estimator.fit(own)
+    model = estimator.fit(own.withColumn("features", array_to_vector(F.col("features"))))
     return np.append(model.coefficients.toArray(), model.intercept)

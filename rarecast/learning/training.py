@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rarecast.concurrency import in_parallel
 from rarecast.learning.candidates import DEPTHWISE_BOOSTING, LOGREG, Learner
 from rarecast.learning.linear import LinearModel
-from rarecast.learning.logistic import fit_logistic
+from rarecast.learning.logistic import LogisticProblem
 from rarecast.learning.trees import TreeModel, tree_estimator
 from rarecast.operators.encoding import Encoder, as_single_fit, encode_training_rows, fit_encoders
 from rarecast.operators.imbalance import (
@@ -69,11 +69,9 @@ class TrainingSets:
 
     def fit_linear(self, strengths: Sequence[float]) -> list[list[LinearModel]]:
         """Per fit, a logistic regression for each value of ``c``."""
-        rows = self._stored_rows.withColumn("weight", self._weight(LOGREG))
-        found = fit_logistic(rows, [len(encoder.terms) for encoder in self.encoders], strengths)
         return [
             [LinearModel(self.roles, encoder, tuple(w[:-1].tolist()), w[-1].item()) for w in fitted]
-            for encoder, fitted in zip(self.encoders, found)
+            for encoder, fitted in zip(self.encoders, self._logistic_problem.solve(strengths))
         ]
 
     def fit_trees(self, learner: Learner, fit_no: int, seed: int) -> TreeModel:
@@ -103,8 +101,9 @@ class TrainingSets:
         )
 
     @cached_property
-    def _stored_rows(self) -> DataFrame:
-        return checkpoint(self.rows.select("fit_no", "label", "features"))
+    def _logistic_problem(self) -> LogisticProblem:
+        rows = self.rows.withColumn("weight", self._weight(LOGREG))
+        return LogisticProblem(rows, [len(encoder.terms) for encoder in self.encoders])
 
     def _weight(self, candidate: str) -> Column:
         """Under class weights, depthwise boosting uses a fixed weight and the rest balanced ones."""

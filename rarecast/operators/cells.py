@@ -1,8 +1,8 @@
 """Dividing feature vectors into cells of bounded size, and finding the cells near a point.
 
 Crowded cells are halved, level by level, at the mean of their most varied coordinate. Each level
-is one aggregation and one join. The boxes around the cells stay in tables, one per level, so
-their number may grow with the data.
+is one aggregation and one join. The cells stay in tables, one per level, so their number may
+grow with the data.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,7 @@ _ROOT_CELL = "concat(fit_no, ':')"
 
 @dataclass(frozen=True)
 class Cells:
-    """Points with their ``cell``, and the boxes of each level below the roots.
+    """Points with their ``cell``, and the halves into which each level divided its cells.
 
     A point's ``horizon`` is a squared distance within which more than a cell's worth of points
     is certain to lie; it is infinite if the point's fit needed no division.
@@ -33,16 +33,27 @@ class Cells:
     levels: tuple[DataFrame, ...]
 
     def within_reach(self, probes: DataFrame) -> DataFrame:
-        """Repeat each probe for every ``cell`` whose box lies within its squared ``reach``."""
-        gaps = "transform(features, (x, i) -> greatest(low[i] - x, x - high[i], 0D))"
-        in_reach = f"half IS NULL OR {array_sum(gaps, 'item * item')} <= reach"
+        """Repeat each probe for every ``cell`` that may hold a point within its squared ``reach``.
+
+        From a cell to its half, a box recedes at least by as much as it does along the axis that
+        was cut. Adding that up bounds the distance while reading one coordinate per level.
+        """
+
+        def gap(low: str, high: str) -> str:
+            return f"pow(greatest({low} - features[axis], features[axis] - {high}, 0D), 2)"
+
+        left = f"reach - {gap('half.low', 'half.high')} + {gap('low', 'high')}"
+        # The lambda also ends the generated code at each level, which keeps it small enough for
+        # the JVM to compile.
+        onwards = (
+            f"inline(nvl(transform(halves, half -> struct(half.cell, {left} AS reach)), "
+            "array(struct(cell, reach))))"
+        )
+        carried = [name for name in probes.columns if name != "reach"]
         descending = probes.withColumn("cell", F.expr(_ROOT_CELL))
-        for boxes in self.levels:
-            descending = (
-                descending.join(boxes, "cell", "left")
-                .where(in_reach)
-                .select(*probes.columns, *named(cell="coalesce(half, cell)"))
-            )
+        for divided in self.levels:
+            joined = descending.join(divided, "cell", "left")
+            descending = joined.selectExpr(*carried, onwards).where("reach >= 0")
         return descending
 
 
@@ -51,27 +62,35 @@ def divide_into_cells(points: DataFrame, cell_rows: int) -> Cells:
 
     No vector may occur more than ``cell_rows`` times, since equal vectors cannot be separated.
     """
-    unsettled = checkpoint(points.select("*", *named(cell=_ROOT_CELL, horizon="double('inf')")))
+    roots = named(cell=_ROOT_CELL, horizon="double('inf')", last_axis="0")
+    unsettled = checkpoint(points.select("*", *roots))
     settled, levels = [], []
     while True:
         boxes = checkpoint(_boxes(unsettled))
-        largest, n_bytes = boxes.selectExpr(
-            "coalesce(max(size), 0)", "coalesce(sum(96L + 2 * length(cell) + 16 * size(low)), 0)"
-        ).first()
-        halves = boxes.selectExpr("left(cell, length(cell) - 1) AS cell", "cell AS half", "low", "high")
-        levels.append(broadcast_if_small(halves, n_bytes))
-        if largest <= cell_rows:
-            return Cells(stack([*settled, unsettled]), tuple(levels[1:]))
+        largest, n_bytes = boxes.selectExpr("max(size)", "sum(96L + 2 * length(cell))").first()
+        if settled:
+            levels.append(broadcast_if_small(_divided(boxes), n_bytes))
+        if largest is None or largest <= cell_rows:
+            return Cells(stack([*settled, unsettled]).drop("last_axis"), tuple(levels))
         cuts = broadcast_if_small(_cuts(boxes.where(f"size > {cell_rows}")), n_bytes)
         side = "CASE WHEN axis IS NULL THEN '' WHEN features[axis] <= cut THEN 'L' ELSE 'R' END"
         placed = named(
-            cell=f"concat(cell, {side})",
-            horizon="coalesce(diagonal, horizon)",
-            moved="axis IS NOT NULL",
+            cell=f"concat(cell, {side})", horizon="coalesce(diagonal, horizon)", last_axis="axis"
         )
         halved = checkpoint(unsettled.join(cuts, "cell", "left").select(*points.columns, *placed))
-        settled.append(halved.where("NOT moved").drop("moved"))
-        unsettled = halved.where("moved").drop("moved")
+        settled.append(halved.where("last_axis IS NULL"))
+        unsettled = halved.where("last_axis IS NOT NULL")
+
+
+def _divided(boxes: DataFrame) -> DataFrame:
+    """Each ``cell`` that was cut and its two ``halves``, with their extents along that axis."""
+    extent = named(low="low[last_axis]", high="high[last_axis]")
+    return (
+        boxes.select("cell", *named(whole="left(cell, length(cell) - 1)", axis="last_axis"), *extent)
+        .groupBy("whole", "axis")
+        .agg(*named(low="min(low)", high="max(high)", halves="collect_list(struct(cell, low, high))"))
+        .withColumnRenamed("whole", "cell")
+    )
 
 
 def _boxes(points: DataFrame) -> DataFrame:
@@ -79,10 +98,11 @@ def _boxes(points: DataFrame) -> DataFrame:
     summary = metrics.summary(array_to_vector(F.col("features"))).alias("summary")
     vectors = {"low": "min", "high": "max", "mean": "mean", "variance": "variance"}
     return (
-        points.groupBy("cell")
+        points.groupBy("cell", "last_axis")
         .agg(summary)
         .select(
             "cell",
+            "last_axis",
             F.col("summary.count").alias("size"),
             *(vector_to_array(F.col(f"summary.{m}")).alias(name) for name, m in vectors.items()),
         )

@@ -28,12 +28,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
+def can_broadcast(n_bytes: int) -> bool:
+    """Whether data of this size may be copied to every executor."""
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame, n_bytes: int) -> DataFrame:
     """Mark a join side of known size for broadcast, or for a shuffle join if it is too large.
 
     In the shuffle join, adaptive execution splits the other side's hot keys over several tasks.
     """
-    return F.broadcast(lookup) if n_bytes <= MAX_BROADCAST_BYTES else lookup.hint("merge")
+    return F.broadcast(lookup) if can_broadcast(n_bytes) else lookup.hint("merge")
 
 
 def measured_lookup(lookup: DataFrame) -> DataFrame:

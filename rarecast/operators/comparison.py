@@ -78,7 +78,7 @@ def unseen_categories(
 ) -> DataFrame:
     """Per named source, the categories that no labelled training row has, and how common they are."""
     rows = stack(
-        source.select(F.lit(name).alias("_source"), roles.key, *roles.categorical)
+        source.select(F.lit(name).alias("_source"), roles.key, *map(quoted, roles.categorical))
         for name, source in sources.items()
     )
     sizes = rows.groupBy("_source").agg(*named(source_rows="count(*)"))

@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.confusion import BEST_F1_STEP, PRECISION, ROWS
 from rarecast.functions.values import is_label, named, quoted
-from rarecast.operators.combining import measured_lookup
+from rarecast.operators.combining import (
+    broadcast_if_small,
+    can_broadcast,
+    measured_bytes,
+    measured_lookup,
+)
 from rarecast.operators.distributions import TOLERANCE
-from rarecast.operators.ordering import running_aggregates, slice_by_value
+from rarecast.operators.ordering import running_aggregates, slice_by_value, with_count_below
 from rarecast.sources.scratch import checkpoint
 
 CALIBRATION_BINS = 10
@@ -22,23 +27,60 @@ HISTOGRAM_BINS = 30
 
 CLASS_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(label = 0)"}
 
+_MERGING_CELLS = 16
+
 
 def usable_scores(rows: DataFrame, target: str) -> DataFrame:
-    """The rows that have a class and a score in [0, 1], with the class as ``label``."""
-    usable = rows.where(f"{is_label(target)} AND score >= 0 AND score <= 1")
-    return usable.withColumn("label", F.expr(f"int({quoted(target)})"))
+    """The logged rows that have a class and a score in [0, 1], with the class as ``label``."""
+    return labelled_scores(rows.where("score >= 0 AND score <= 1"), target)
 
 
-def threshold_steps(
-    scored: DataFrame, by: Sequence[str], like: DataFrame | None = None
-) -> DataFrame:
-    """Per group and distinct ``score``: its ``positives`` and ``negatives``, and tp, fp, fn and tn.
+def labelled_scores(rows: DataFrame, target: str) -> DataFrame:
+    """The same for rows that a model has just scored, whose scores need no check."""
+    return rows.where(is_label(target)).withColumn("label", F.expr(f"int({quoted(target)})"))
+
+
+def score_cell(cells_per_unit: int) -> str:
+    """A score's cell in a grid that is even in log-odds. It is positive above a score of 0.5."""
+    log_odds = "CASE score WHEN 0 THEN -750D WHEN 1 THEN 40D ELSE ln(score / (1 - score)) END"
+    return f"ceil({log_odds} * {cells_per_unit})"
+
+
+def threshold_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and distinct ``score``: ``positives``, ``negatives``, and tp, fp, fn and tn.
+
+    ``lower`` is the step with the next lower score.
+    """
+    return _steps(scored.groupBy(*by, "score").agg(*named(**CLASS_COUNTS)), by)
+
 
-    ``lower`` is the step with the next lower score. If a cheaper table has similarly distributed
-    scores, passing it as ``like`` saves storing the counts in order to slice them.
+def merged_steps(scored: DataFrame, by: Sequence[str], n_positive: int) -> DataFrame:
+    """Fewer steps that have exactly the same ``metrics.scorer_values``.
+
+    Negatives with no positive between them can share a step. With a rare positive class, that
+    lets most rows be counted before the shuffle. It takes a copy of the positives' scores in
+    every task, so it is done only while the ``n_positive`` rows labelled 1 are few enough.
     """
-    counts = scored.groupBy(*by, "score").agg(*named(**CLASS_COUNTS))
-    sliced = slice_by_value(checkpoint(counts) if like is None else counts, "score", like)
+    if not can_broadcast(8 * n_positive):
+        return threshold_steps(scored, by)
+    celled = scored.select(*by, "label", "score", *named(cell=score_cell(_MERGING_CELLS)))
+    marks = checkpoint(
+        celled.where("label = 1")
+        .groupBy(*by, "cell")
+        .agg(*named(marks="sort_array(collect_set(score))"))
+    )
+    longest = marks.selectExpr("coalesce(max(size(marks)), 0)").first()[0]
+    marked = celled.join(broadcast_if_small(marks, measured_bytes(marks)), [*by, "cell"], "left")
+    counts = (
+        with_count_below(marked, "passed", F.col("marks"), "score", longest)
+        .groupBy(*by, "cell", "passed", F.expr("get(marks, passed) <=> score"))
+        .agg(*named(score="min(score)", **CLASS_COUNTS))
+    )
+    return _steps(counts.select(*by, "score", *CLASS_COUNTS), by)
+
+
+def _steps(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    sliced = slice_by_value(checkpoint(counts), "score")
     running = running_aggregates(
         sliced.withColumn("step", F.struct("score", *CLASS_COUNTS)),
         by,

@@ -19,6 +19,7 @@ from rarecast.functions.values import (
     named,
     position_of,
     quoted,
+    text,
 )
 from rarecast.operators.combining import broadcast_if_small, stack
 from rarecast.operators.ordering import with_row_number
@@ -29,10 +30,13 @@ from rarecast.roles import ColumnRoles
 # The fold of rows that every fit learns from.
 NO_FOLD = -1
 
-# A dense encoding is copied to every task and spelled out in every row. Beyond this width only
+# A dense encoding is copied to every task and fills every row. Beyond this width only
 # ``sparse_one_hot``, which keeps its vocabulary in a table, is practical.
 MAX_DENSE_COLUMNS = 50_000
 
+# One expression per column is fastest, until the generated code is too large for the JVM to compile.
+MAX_SPELLED_OUT_COLUMNS = 48
+
 _TERM_COLUMNS = ("feature", "category", "fill_value", "center", "spread")
 
 
@@ -54,8 +58,11 @@ class Term:
     def name(self) -> str:
         return self.feature if self.category is None else f"{self.feature}_{self.category}"
 
-    def standardised(self) -> str:
-        """The value of a numeric term in a raw row, as SQL."""
+    def value(self) -> str:
+        """The term's value in a raw row, as SQL."""
+        if self.category is not None:
+            is_chosen = f"string({quoted(self.feature)}) = {text(self.category)}"
+            return f"coalesce(double({is_chosen}), {double(self.fill_value)})"
         filled = f"coalesce({finite(self.feature)}, {double(self.fill_value)})"
         return f"({filled} - {double(self.center)}) / {double(self.spread)}"
 
@@ -72,10 +79,11 @@ class Encoder:
 
     def vector(self) -> Column:
         """A raw row's encoded values as an array of doubles, free of nulls and NaN."""
-        numeric = (term.standardised() for term in self.terms if term.category is None)
-        indicators = (term for term in self.terms if term.category is not None)
-        blocks = (list(terms) for _, terms in groupby(indicators, key=lambda term: term.feature))
-        return F.concat(F.expr(array_of(numeric, "double")), *map(_one_hot, blocks))
+        if len(self.terms) <= MAX_SPELLED_OUT_COLUMNS:
+            return _spelled_out(self.terms)
+        numeric = [term for term in self.terms if term.category is None]
+        indicators = groupby(self.terms[len(numeric) :], key=lambda term: term.feature)
+        return F.concat(_spelled_out(numeric), *(_one_hot(list(own)) for _, own in indicators))
 
     def to_document(self) -> dict:
         return {"names": self.names, "terms": [asdict(term) for term in self.terms]}
@@ -85,6 +93,10 @@ class Encoder:
         return cls(tuple(Term(**term) for term in document["terms"]))
 
 
+def _spelled_out(terms: Sequence[Term]) -> Column:
+    return F.expr(array_of((term.value() for term in terms), "double"))
+
+
 def _one_hot(terms: Sequence[Term]) -> Column:
     """The indicators of one feature, cut out of a constant row of zeros with a single 1.
 
@@ -107,7 +119,7 @@ def as_single_fit(rows: DataFrame) -> DataFrame:
 
 def fit_terms(rows: DataFrame, roles: ColumnRoles, n_fits: int) -> DataFrame:
     """The terms of every ``fit_no``, in no order. A feature without usable values has none."""
-    rows = rows.select("fold", *roles.features_of(rows))
+    rows = rows.select("fold", *map(quoted, roles.features_of(rows)))
     numeric = _numeric_terms(rows, roles.numeric, n_fits)
     return numeric.unionByName(_indicator_terms(rows, roles.categorical, n_fits))
 
@@ -196,9 +208,12 @@ def encode_training_rows(
 
 def encode_out_of_fold(folded: DataFrame, roles: ColumnRoles, n_folds: int) -> DataFrame:
     """Each row's ``features`` in the encoding of the one fit that never saw it."""
-    encoders = fit_encoders(folded, roles, n_folds)
-    own = (F.when(F.col("fold") == no, encoder.vector()) for no, encoder in enumerate(encoders))
-    return folded.select(roles.key, roles.target, "fold", F.coalesce(*own).alias("features"))
+    return stack(
+        folded.where(f"fold = {fold}").select(
+            roles.key, roles.target, "fold", encoder.vector().alias("features")
+        )
+        for fold, encoder in enumerate(fit_encoders(folded, roles, n_folds))
+    )
 
 
 def feature_catalog(train: DataFrame, roles: ColumnRoles) -> DataFrame:

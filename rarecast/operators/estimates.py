@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.values import double, named, ratio_or_zero
 from rarecast.operators.combining import measured_lookup
-from rarecast.operators.curves import CLASS_COUNTS, threshold_steps
+from rarecast.operators.curves import CLASS_COUNTS, score_cell, threshold_steps
 from rarecast.operators.metrics import RANKING, ranking_metrics
 from rarecast.sources.scratch import checkpoint
 
@@ -40,10 +40,9 @@ def approximate_ranking_metrics(scored: DataFrame, by: Sequence[str]) -> DataFra
 
 def _estimates(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each metric as the middle of its bounds, and half their distance as its greatest error."""
-    log_odds = "CASE score WHEN 0 THEN -750D WHEN 1 THEN 40D ELSE ln(score / (1 - score)) END"
     downwards = Window.partitionBy(*by).orderBy(F.desc("cell"))
     cells = (
-        scored.groupBy(*by, *named(cell=f"floor({log_odds} * {_CELLS_PER_UNIT})"))
+        scored.groupBy(*by, *named(cell=score_cell(_CELLS_PER_UNIT)))
         .agg(*named(**CLASS_COUNTS, tied="min(score) = max(score)"))
         .select(
             "*",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.draws import random_below, random_fraction
 from rarecast.functions.values import constant, double, named, quoted
-from rarecast.operators.combining import broadcast_if_small, measured_bytes, stack
+from rarecast.operators.combining import broadcast_if_small, measured_bytes, measured_lookup, stack
 from rarecast.operators.neighbours import nearest_neighbours
 from rarecast.operators.ordering import with_row_number
 from rarecast.operators.splitting import ClassSizes
@@ -127,18 +127,16 @@ def _draws(spark: SparkSession, fit_no: int, fit: ClassSizes, links: range, seed
 
 def synthetic_origins(folded: DataFrame, balanced: DataFrame, key: str, n_fits: int) -> DataFrame:
     """Per row and ``left_out`` fold, the synthetic rows based on it and the neighbours they used."""
-    everywhere = folded.select(
-        *named(base_id=quoted(key)), "fold", F.expr(f"explode(sequence(0, {n_fits - 1})) AS fit_no")
+    made = (
+        balanced.where("synthetic")
+        .groupBy(*named(**{key: "base_id"}, left_out="fit_no"), "neighbour_id")
+        .count()
+        .groupBy(key, "left_out")
+        .agg(*named(n="sum(count)", partners="sort_array(collect_list(neighbour_id))"))
     )
-    made = balanced.where("synthetic").select("base_id", "fit_no", "neighbour_id")
+    origins = named(n_synthetic="coalesce(n, 0)", partner_ids="coalesce(partners, array())")
     return (
-        stack([everywhere, made])
-        .groupBy(*named(**{key: "base_id"}, left_out="fit_no"))
-        .agg(
-            *named(
-                fold="max(fold)",
-                n_synthetic="count(neighbour_id)",
-                partner_ids="sort_array(collect_set(neighbour_id))",
-            )
-        )
+        folded.selectExpr(key, "fold", f"explode(sequence(0, {n_fits - 1})) AS left_out")
+        .join(measured_lookup(made), [key, "left_out"], "left")
+        .select(key, "left_out", "fold", *origins)
     )

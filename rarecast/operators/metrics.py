@@ -16,7 +16,7 @@ from rarecast.functions.confusion import (
     confusion_counts,
     report_entries,
 )
-from rarecast.functions.values import double, named, ratio_or_zero
+from rarecast.functions.values import double, named, quoted, ratio_or_zero
 from rarecast.operators.combining import measured_lookup
 from rarecast.operators.curves import threshold_steps
 from rarecast.operators.profile import categories_of
@@ -106,7 +106,7 @@ def subgroup_metrics(
 ) -> DataFrame:
     """Ranking metrics and mean score per group and category of the scored rows' forms."""
     kept = [*by, "label", "score"]
-    answers = forms.select(roles.key, *roles.categorical)
+    answers = forms.select(roles.key, *map(quoted, roles.categorical))
     paired = scored.select(roles.key, *kept).join(answers, roles.key)
     subgroup = [*by, "feature", "category"]
     mean_score = "sum(score * (positives + negatives)) / sum(positives + negatives)"

@@ -29,6 +29,10 @@ _TIE_MARGIN = 2 * 10.0**-_DECIMALS
 # A cell's visitors are spread over tasks of about this many times the cell size.
 _VISITORS_PER_ROW = 8
 _BLOCK_ROWS = 128
+_RUNS_PER_NEIGHBOUR = 4
+
+# The digest comes first so that sorts seldom have to compare whole vectors.
+_SAME_VECTOR = ["digest", "fit_no", "features"]
 
 _FOUND_TYPE = "array<struct<rounded: double, neighbour_id: bigint, squared: double>>"
 
@@ -45,9 +49,9 @@ def nearest_neighbours(
     wanted = count + 1
     if cell_rows < wanted:
         raise ValueError(f"cells must hold more than the {count} neighbours asked for")
-    copy_no = F.row_number().over(Window.partitionBy("fit_no", "features").orderBy("key"))
-    candidates = points.withColumn("copy_no", copy_no).where(f"copy_no <= {wanted}")
-    cells = divide_into_cells(candidates, cell_rows)
+    copy_no = F.row_number().over(Window.partitionBy(*_SAME_VECTOR).orderBy("key"))
+    copies = _with_digest(points).withColumn("copy_no", copy_no).drop("digest")
+    cells = divide_into_cells(copies.where(f"copy_no <= {wanted}"), cell_rows)
 
     askers = cells.points.where("copy_no = 1").selectExpr(
         "fit_no", "key", "features", "cell", "horizon AS radius"
@@ -58,7 +62,8 @@ def nearest_neighbours(
 
     others = f"slice(filter(found, item -> item.neighbour_id != key), 1, {count})"
     return (
-        points.join(answers.select("fit_no", "features", "found"), ["fit_no", "features"])
+        _with_digest(points)
+        .join(_with_digest(answers).select(*_SAME_VECTOR, "found"), _SAME_VECTOR)
         .selectExpr("fit_no", "key", "features", f"posexplode({others}) AS (position, other)")
         .selectExpr(
             "fit_no",
@@ -71,6 +76,10 @@ def nearest_neighbours(
     )
 
 
+def _with_digest(points: DataFrame) -> DataFrame:
+    return points.withColumn("digest", F.xxhash64("fit_no", "features"))
+
+
 def _improve_abroad(
     at_home: DataFrame, cells: Cells, wanted: int, reach: float, cell_rows: int
 ) -> DataFrame:
@@ -121,13 +130,15 @@ def _search(
 def _closest(askers: pa.Table, hosts: pa.Table, wanted: int) -> pa.ChunkedArray:
     """Per asker, up to ``wanted`` closest hosts within its radius, closest first.
 
-    A matrix product screens the hosts. It loses digits to cancellation, so the few that pass are
+    A matrix product screens the hosts, and the nearest of each run of hosts narrow the radius
+    without a sort. The product loses digits to cancellation, so the few hosts that pass are
     measured again by their differences.
     """
     fields = [("rounded", pa.float64()), ("neighbour_id", pa.int64()), ("squared", pa.float64())]
     vectors, ids = as_matrix(hosts["vector"]), hosts["id"].to_numpy()
     norms = np.square(vectors).sum(axis=1)
     screen = np.vstack([-2 * vectors.T, norms])
+    run_starts = np.arange(0, len(ids), max(len(ids) // (_RUNS_PER_NEIGHBOUR * wanted), 1))
     lists = []
     for block in askers.to_batches(_BLOCK_ROWS):
         if not block.num_rows:
@@ -137,11 +148,13 @@ def _closest(askers: pa.Table, hosts: pa.Table, wanted: int) -> pa.ChunkedArray:
         margin = _TIE_MARGIN + 1e-13 * (own_norms + norms.max())
         # Squared distances less the asker's own norm, which does not change their order.
         rough = np.column_stack([asked, np.ones(len(asked))]) @ screen
+        nearest = np.sort(np.minimum.reduceat(rough, run_starts, axis=1))
         limit = block["radius"].to_numpy() - own_norms
-        hopeful = np.flatnonzero(rough.min(axis=1) <= limit + margin)
-        rough, last = rough[hopeful], min(wanted, len(ids)) - 1
-        limit = np.minimum(limit[hopeful], np.partition(rough, last, axis=1)[:, last])
-        passed, host = np.nonzero(rough <= (limit + margin[hopeful])[:, None])
+        if len(run_starts) >= wanted:
+            limit = np.minimum(limit, nearest[:, wanted - 1])
+        hopeful = np.flatnonzero(nearest[:, 0] <= limit + margin)
+        is_close = rough[hopeful] <= (limit + margin)[hopeful, None]
+        passed, host = np.divmod(np.flatnonzero(is_close), len(ids))
 
         asker = hopeful[passed]
         squared = np.square(asked[asker] - vectors[host]).sum(axis=1)

@@ -14,27 +14,34 @@ from rarecast.functions.values import constant, quoted
 from rarecast.sources.scratch import checkpoint
 
 SLICE = "slice_no"
+MAX_UNSLICED_ROWS = 2**17
 
 _POSITION = "_position"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SLICES_PER_PARTITION = 4
-_MAX_VALUE_SLICES = 4096
+_ROWS_PER_LARGE_SLICE = 2**23
+_MAX_VALUE_SLICES = 2**15
 
 # monotonically_increasing_id() holds the partition above, and the row within it below, this bit.
 _PARTITION_BIT = 33
 
 
-def slice_by_value(rows: DataFrame, column: str, like: DataFrame | None = None) -> DataFrame:
+def slice_by_value(rows: DataFrame, column: str) -> DataFrame:
     """Number the slices of a double column, ascending, with about equally many rows in each.
 
-    The cuts are approximate quantiles of the column in ``like``, by default in ``rows``. They
-    affect only the balance of the slices, never a result. Equal values share a slice, so count
-    repeated values before slicing.
+    The cuts are approximate quantiles. They affect only the balance of the slices, never a
+    result. Equal values share a slice, so count repeated values before slicing. A table that is
+    no larger than a small slice is left as it is.
     """
+    n_rows = rows.count()
+    if n_rows <= MAX_UNSLICED_ROWS:
+        return rows
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = min(_SLICES_PER_PARTITION * partitions, _MAX_VALUE_SLICES)
+    wanted = max(_SLICES_PER_PARTITION * partitions, n_rows // _ROWS_PER_LARGE_SLICE)
+    n_slices = min(wanted, _MAX_VALUE_SLICES)
     shares = [cut / n_slices for cut in range(1, n_slices)]
-    cuts = (rows if like is None else like).approxQuantile(column, shares, 0.5 / n_slices)
-    return with_count_below(rows, SLICE, constant(sorted(cuts), "array<double>"), column, len(cuts))
+    cuts = sorted(rows.approxQuantile(column, shares, 0.5 / n_slices))
+    return with_count_below(rows, SLICE, constant(cuts, "array<double>"), column, len(cuts))
 
 
 def with_count_below(
@@ -57,39 +64,45 @@ def running_aggregates(
 ) -> DataFrame:
     """Aggregate columns over each row's predecessors in its group, and over the whole group.
 
-    ``rows`` carries a ``SLICE`` column that never decreases along ``order``, an SQL sort list.
-    ``measures`` maps columns to ``sum``, ``min`` or ``max``. Each gains ``<column>_before`` (0
-    or, for the extremes, null in a group's first row) and ``<column>_total``.
+    ``order`` is an SQL sort list, along which the ``SLICE`` column never decreases; a table that
+    is known to be small may lack it. ``measures`` maps columns to ``sum``, ``min`` or ``max``.
+    Each gains ``<column>_before`` (0 or, for the extremes, null in a group's first row) and
+    ``<column>_total``.
 
     Every slice is opened by one extra row that holds the aggregate of the earlier slices, like a
     balance carried forward, so a single window within the slices finishes the work.
     """
-    group = [quoted(name) for name in by]
+    group, own = [quoted(name) for name in by], [quoted(name) for name in rows.columns]
     in_group = f"PARTITION BY {', '.join(group)}" if group else ""
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    across = f"{in_group} ORDER BY {SLICE} {earlier}"
-    within = f"PARTITION BY {', '.join([*group, SLICE])} ORDER BY _opening DESC, {order} {earlier}"
-
-    per_slice = rows.groupBy(*group, SLICE).agg(
-        *(F.expr(f"{function}({column}) AS {column}") for column, function in measures.items())
+    totals = [f"{f}({column}) OVER ({in_group}) AS {column}_total" for column, f in measures.items()]
+    if SLICE not in rows.columns:
+        return rows.selectExpr(*own, *_before(measures, f"{in_group} ORDER BY {order}"), *totals)
+
+    carried = _before(measures, f"{in_group} ORDER BY {SLICE}", suffix="")
+    openings = (
+        rows.groupBy(*group, SLICE)
+        .agg(*(F.expr(f"{f}({column}) AS {column}") for column, f in measures.items()))
+        .selectExpr(*group, SLICE, "true AS _opening", *carried, *totals)
     )
-    carried, running = [], []
-    for column, function in measures.items():
-        start = "0" if function == "sum" else "NULL"
-        carried.append(f"{function}({column}) OVER ({across}) AS {column}")
-        carried.append(f"{function}({column}) OVER ({in_group}) AS {column}_total")
-        running.append(f"nvl({function}({column}) OVER ({within}), {start}) AS {column}_before")
-        running.append(f"first({column}_total) OVER ({within}) AS {column}_total")
-    openings = per_slice.selectExpr(*group, SLICE, "true AS _opening", *carried)
+    in_slice = f"PARTITION BY {', '.join([*group, SLICE])} ORDER BY _opening DESC, {order}"
+    copied = (f"first({c}_total) OVER ({in_slice} {_EARLIER}) AS {c}_total" for c in measures)
     return (
         rows.selectExpr("*", "false AS _opening")
         .unionByName(openings, allowMissingColumns=True)
-        .selectExpr(*map(quoted, rows.columns), "_opening", *running)
+        .selectExpr(*own, "_opening", *_before(measures, in_slice), *copied)
         .where("NOT _opening")
         .drop("_opening")
     )
 
 
+def _before(measures: Mapping[str, str], window: str, suffix: str = "_before") -> list[str]:
+    return [
+        f"nvl({f}({column}) OVER ({window} {_EARLIER}), {'0' if f == 'sum' else 'NULL'}) "
+        f"AS {column}{suffix}"
+        for column, f in measures.items()
+    ]
+
+
 def with_sum_before(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], column: str
 ) -> DataFrame:

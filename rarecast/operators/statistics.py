@@ -9,14 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.functions.values import array_of, finite, name_at, named, quoted
+from rarecast.functions.values import array_of, constant_table, finite, name_at, named, quoted
 from rarecast.operators.ordering import running_aggregates, slice_by_value
 from rarecast.sources.scratch import checkpoint
 
 STATISTICS = ("n_values", "mean", "std", "min_value", "p25", "p50", "p75", "max_value")
 
-# The rank of an approximate quartile is off by at most the row count divided by this.
-SKETCH_ACCURACY = 5000
+# The size of the quantile sketches. It keeps ranks within about 0.01% of the row count.
+SKETCH_SIZE = 2**15
+
+# Sketches are merged in two stages, so that no task receives one from every other.
+_SKETCHES_PER_MERGE = 256
 
 
 def numeric_values(columns: Sequence[str]) -> str:
@@ -79,16 +82,40 @@ def _quantile(share: float) -> str:
 
 def approximate_describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``STATISTICS`` per feature in one pass: exact moments and sketched quartiles."""
-    summaries = (
-        f"struct(count({value}) AS n_values, avg({value}) AS mean, "
-        f"{sample_deviation(value)} AS std, min({value}) AS min_value, max({value}) AS max_value, "
-        f"percentile_approx({value}, array(0.25, 0.5, 0.75), {SKETCH_ACCURACY}) AS quartiles)"
-        for value in map(finite, columns)
-    )
+    numbers = ({"feature_no": number} for number in range(len(columns)))
+    placeholders = constant_table(rows.sparkSession, numbers, "feature_no int")
+    parts = {
+        "n": "count(value)",
+        "center": "avg(value)",
+        "variance": "var_pop(value)",
+        "low": "min(value)",
+        "high": "max(value)",
+        "sketch": f"kll_sketch_agg_double(value, {SKETCH_SIZE})",
+    }
+    whole = "OVER (PARTITION BY feature_no)"
+    squares = "if(min(low) = max(high), 0D, sum(n * (variance + pow(center - pooled, 2))))"
+    quartiles = {
+        f"p{percent}": f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, 0.{percent}D), NULL)"
+        for percent in (25, 50, 75)
+    }
     return (
-        rows.selectExpr(f"array({', '.join(summaries)}) AS summaries")
-        .selectExpr("posexplode(summaries) AS (feature_no, summary)")
-        .select(name_at(columns, "feature_no").alias("feature"), "summary.*")
-        .select("*", *named(p25="quartiles[0]", p50="quartiles[1]", p75="quartiles[2]"))
+        rows.selectExpr(numeric_values(columns))
+        .unionByName(placeholders, allowMissingColumns=True)
+        .withColumn("lane", F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}"))
+        .groupBy("feature_no", "lane")
+        .agg(*named(**parts))
+        .withColumn("pooled", F.expr(f"try_divide(sum(n * center) {whole}, sum(n) {whole})"))
+        .groupBy("feature_no")
+        .agg(
+            *named(
+                n_values="sum(n)",
+                mean="first(pooled)",
+                std=f"sqrt(try_divide({squares}, sum(n) - 1))",
+                min_value="min(low)",
+                max_value="max(high)",
+                sketch=f"kll_merge_agg_double(sketch, {SKETCH_SIZE})",
+            )
+        )
+        .select("*", name_at(columns, "feature_no").alias("feature"), *named(**quartiles))
         .select("feature", *STATISTICS)
     )

@@ -30,7 +30,7 @@ def run_all(
         splits = ingest_folder(spark, raw, workspace, dataset, settings, force)
     else:
         splits = ingest_lines(raw, workspace, dataset, settings, force)
-    explore(splits.train.unionByName(splits.test), workspace, dataset)
+    explore(splits.all_rows, workspace, dataset)
     winner = train(splits.train, workspace, roles, settings).where("is_best")
     trials = tune(splits.train, load_fold_results(spark, workspace), workspace, roles, settings)
     tested = evaluate(splits.test, load_model(spark, workspace), workspace, settings)

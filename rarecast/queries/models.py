@@ -8,7 +8,7 @@ from rarecast.learning import candidates
 from rarecast.learning.linear import score_with_each
 from rarecast.learning.training import Model, fit_model
 from rarecast.operators import importance
-from rarecast.operators.curves import threshold_steps, usable_scores
+from rarecast.operators.curves import labelled_scores, threshold_steps
 from rarecast.operators.metrics import ranking_metrics
 from rarecast.operators.ordering import with_place_among_few
 from rarecast.settings import DEFAULTS
@@ -67,7 +67,7 @@ def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = models.models_from_terms(read_table(spark, data_dir, "model_terms"), ROLES)
     holdout = read_table(spark, data_dir, "holdout")
     scored = score_with_each(holdout, ROLES, [list(saved.values())], F.lit(0))
-    steps = threshold_steps(usable_scores(scored, ROLES.target), ["model_no"])
+    steps = threshold_steps(labelled_scores(scored, ROLES.target), ["model_no"])
     measured = ranking_metrics(steps, ["model_no"]).select(
         name_at(list(saved), "model_no").alias("stage"),
         "n_rows",

@@ -4,10 +4,11 @@ WITH counted AS (
         unnest(range(13))::INT AS column_pos,
         count(*) AS n_rows,
         count(*) - unnest([
-            count(age), count(gender), count(nullif(daily_social_media_hours, 'NaN')),
-            count(platform_usage), count(nullif(sleep_hours, 'NaN')),
-            count(nullif(screen_time_before_sleep, 'NaN')),
-            count(nullif(academic_performance, 'NaN')), count(nullif(physical_activity, 'NaN')),
+            count(age), count(gender), count(*) FILTER (NOT isnan(daily_social_media_hours)),
+            count(platform_usage), count(*) FILTER (NOT isnan(sleep_hours)),
+            count(*) FILTER (NOT isnan(screen_time_before_sleep)),
+            count(*) FILTER (NOT isnan(academic_performance)),
+            count(*) FILTER (NOT isnan(physical_activity)),
             count(social_interaction_level), count(stress_level), count(anxiety_level),
             count(addiction_level), count(depression_label)
         ]) AS n_missing

@@ -32,6 +32,8 @@ class ColumnRoles:
             raise ValueError("at least one feature is needed")
         if len(set(names)) < len(names):
             raise ValueError(f"a column may have only one role: {names}")
+        if not (self.key.isidentifier() and self.target.isidentifier()):
+            raise ValueError("the names of key and target may hold only letters, digits and '_'")
         if reserved := RESERVED_NAMES.intersection(names):
             raise ValueError(f"these column names are reserved: {sorted(reserved)}")
 

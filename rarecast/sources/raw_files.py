@@ -22,7 +22,7 @@ def read_lines(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
     the lines of the file's earlier blocks, so the lines themselves are never sorted.
     """
     located = named(
-        file_path="_metadata.file_path",
+        file_path="url_decode(replace(_metadata.file_path, '+', '%2B'))",
         block="_metadata.file_block_start",
         serial="monotonically_increasing_id()",
         line_text="value",
