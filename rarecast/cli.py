@@ -56,7 +56,9 @@ class Commands:
 
     def ingest(self, raw_dir: str, force: bool) -> DataFrame:
         """Read the raw CSV files, quarantine unusable lines and store a train/test split."""
-        splits = ingest_folder(self.spark, raw_dir, self.workspace, self.dataset, self.settings, force)
+        splits = ingest_folder(
+            self.spark, raw_dir, self.workspace, self.dataset, self.settings, force
+        )
         return destination_counts(splits, self.dataset.roles.target)
 
     def split(self, table: str, force: bool) -> DataFrame:
@@ -88,7 +90,8 @@ class Commands:
     def tune(self) -> DataFrame:
         """Search the winner's parameters and save the final model."""
         results = load_fold_results(self.spark, self.workspace)
-        return tune(self._splits().train, results, self.workspace, self.dataset.roles, self.settings)
+        rows = self._splits().train
+        return tune(rows, results, self.workspace, self.dataset.roles, self.settings)
 
     def evaluate(self) -> DataFrame:
         """Store the saved model's test metrics, diagnostic tables and model card."""
@@ -129,7 +132,8 @@ class Commands:
                 model = load_model(self.spark, workspace).model
                 tables = [intake.submission_scores(feed("submissions"), workspace, model)]
             case "labels":
-                tables = [intake.paired_forms(feed("submissions"), feed("outcomes"), workspace, roles)]
+                feeds = feed("submissions"), feed("outcomes")
+                tables = [intake.paired_forms(*feeds, workspace, roles)]
             case "profile":
                 tables = [monitoring.daily_profile(feed("submissions"), workspace, roles)]
             case "confusion":

@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from statistics import median
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,9 @@ MAX_NEWTON_WIDTH = 256
 # A fit ends with the step that is predicted to lower its objective by less than this share.
 _TOLERANCE = 1e-9
 
+# More strengths than this start from the solution for the middle one, which halves their steps.
+_FEW_STRENGTHS = 10
+
 # A block stays in the processor's cache while all models of its fit work through it.
 _BLOCK_BYTES = 2**18
 _BLOCK_FIELDS = "fit_no bigint, block binary"
@@ -81,16 +85,17 @@ class LogisticProblem:
 
     def solve(self, strengths: Sequence[float]) -> list[list[np.ndarray]]:
         """The coefficients, intercept last, for each fit and each value of ``c``."""
-        descents = [
-            _Descent(fit_no, c, np.zeros(width + 1))
-            for fit_no, width in enumerate(self._widths)
-            for c in strengths
-        ]
+        starts = [np.zeros(width + 1) for width in self._widths]
+        if len(strengths) > _FEW_STRENGTHS and not self._is_wide:
+            starts = [found for (found,) in self.solve([median(strengths)])]
+        descents = [_Descent(no, c, start) for no, start in enumerate(starts) for c in strengths]
         if self._is_wide:
-            found = in_parallel(self._stored.sparkSession, partial(_fit_wide, self._stored), descents)
+            fit_one = partial(_fit_wide, self._stored)
+            found = in_parallel(self._stored.sparkSession, fit_one, descents)
         else:
             found = _descend_together(self._stored, descents)
-        return [found[first : first + len(strengths)] for first in range(0, len(found), len(strengths))]
+        per_fit = len(strengths)
+        return [found[first : first + per_fit] for first in range(0, len(found), per_fit)]
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

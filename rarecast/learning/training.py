@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.concurrency import in_parallel
+from rarecast.functions.values import quoted
 from rarecast.learning.candidates import DEPTHWISE_BOOSTING, LOGREG, Learner
 from rarecast.learning.linear import LinearModel
 from rarecast.learning.logistic import LogisticProblem
 from rarecast.learning.trees import TreeModel, tree_estimator
+from rarecast.operators.combining import spread
 from rarecast.operators.encoding import Encoder, as_single_fit, encode_training_rows, fit_encoders
 from rarecast.operators.imbalance import (
     balanced_weight,
@@ -37,10 +39,12 @@ _VALUES_PER_PARTITION = 2**24
 class TrainingSets:
     """The encoded rows of one or more fits. Fit ``i`` has seen nothing of the rows of fold ``i``.
 
-    They depend on neither the candidate nor its parameters, so all of those share them.
+    ``folded`` holds the raw rows that they were made from. The sets depend on neither the
+    candidate nor its parameters, so all of those share them.
     """
 
     roles: ColumnRoles
+    folded: DataFrame
     encoders: Sequence[Encoder]
     sizes: Sequence[ClassSizes]
     rows: DataFrame
@@ -49,9 +53,11 @@ class TrainingSets:
     @classmethod
     def of_folds(cls, folded: DataFrame, roles: ColumnRoles, n_fits: int) -> "TrainingSets":
         """One set for each of the first ``n_fits`` folds of labelled rows."""
-        encoders = fit_encoders(folded, roles, n_fits)
+        folded = folded.select(roles.key, "fold", *map(quoted, roles.answers_of(folded)))
         sizes = training_sizes(folded, roles.target, n_fits)
-        return cls(roles, encoders, sizes, encode_training_rows(folded, roles, encoders))
+        folded = spread(folded, roles.key, sum(sizes[0]))
+        encoders = fit_encoders(folded, roles, n_fits)
+        return cls(roles, folded, encoders, sizes, encode_training_rows(folded, roles, encoders))
 
     @classmethod
     def of_all(cls, train: DataFrame, roles: ColumnRoles) -> "TrainingSets":
@@ -106,7 +112,7 @@ class TrainingSets:
         return LogisticProblem(rows, [len(encoder.terms) for encoder in self.encoders])
 
     def _weight(self, candidate: str) -> Column:
-        """Under class weights, depthwise boosting uses a fixed weight and the rest balanced ones."""
+        """Class weights are balanced, except that depthwise boosting uses a fixed weight."""
         if not self.weighted:
             return F.lit(1.0)
         return fixed_weight() if candidate == DEPTHWISE_BOOSTING else balanced_weight(self.sizes)

@@ -85,10 +85,11 @@ def divide_into_cells(points: DataFrame, cell_rows: int) -> Cells:
 def _divided(boxes: DataFrame) -> DataFrame:
     """Each ``cell`` that was cut and its two ``halves``, with their extents along that axis."""
     extent = named(low="low[last_axis]", high="high[last_axis]")
+    halves = F.collect_list(F.struct("cell", "low", "high")).alias("halves")
     return (
-        boxes.select("cell", *named(whole="left(cell, length(cell) - 1)", axis="last_axis"), *extent)
-        .groupBy("whole", "axis")
-        .agg(*named(low="min(low)", high="max(high)", halves="collect_list(struct(cell, low, high))"))
+        boxes.select("*", *extent)
+        .groupBy(*named(whole="left(cell, length(cell) - 1)", axis="last_axis"))
+        .agg(*named(low="min(low)", high="max(high)"), halves)
         .withColumnRenamed("whole", "cell")
     )
 

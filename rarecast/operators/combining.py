@@ -1,4 +1,4 @@
-"""Stacking tables, keeping each key's latest row, and joining lookups of unknown size."""
+"""Stacking and spreading tables, keeping each key's latest row, and joining lookups of any size."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -11,12 +11,26 @@ from rarecast.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+_MIN_ROWS_PER_TASK = 2**14
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables, matched by column name; absent columns are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def spread(rows: DataFrame, key: str, n_results: int) -> DataFrame:
+    """Prepare a table from which ``n_results`` costly rows will be made.
+
+    If it has so few partitions that most cores would idle, it is stored in more.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = min(cores, n_results // _MIN_ROWS_PER_TASK)
+    if wanted < 2 or 2 * rows.rdd.getNumPartitions() > wanted:
+        return rows
+    return checkpoint(rows.repartition(wanted, key))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``.
 

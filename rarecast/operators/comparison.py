@@ -76,7 +76,7 @@ def overlap_with_training(train: DataFrame, test: DataFrame, roles: ColumnRoles)
 def unseen_categories(
     train: DataFrame, sources: Mapping[str, DataFrame], roles: ColumnRoles
 ) -> DataFrame:
-    """Per named source, the categories that no labelled training row has, and how common they are."""
+    """Per named source, the categories that no labelled training row has, and their frequency."""
     rows = stack(
         source.select(F.lit(name).alias("_source"), roles.key, *map(quoted, roles.categorical))
         for name, source in sources.items()

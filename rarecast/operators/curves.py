@@ -27,6 +27,7 @@ HISTOGRAM_BINS = 30
 
 CLASS_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(label = 0)"}
 
+_ROWS_WORTH_MERGING = 2**19
 _MERGING_CELLS = 16
 
 
@@ -54,14 +55,14 @@ def threshold_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return _steps(scored.groupBy(*by, "score").agg(*named(**CLASS_COUNTS)), by)
 
 
-def merged_steps(scored: DataFrame, by: Sequence[str], n_positive: int) -> DataFrame:
+def merged_steps(scored: DataFrame, by: Sequence[str], n_rows: int, n_positive: int) -> DataFrame:
     """Fewer steps that have exactly the same ``metrics.scorer_values``.
 
     Negatives with no positive between them can share a step. With a rare positive class, that
     lets most rows be counted before the shuffle. It takes a copy of the positives' scores in
-    every task, so it is done only while the ``n_positive`` rows labelled 1 are few enough.
+    every task, so it is done only if the rows are many and those labelled 1 are few enough.
     """
-    if not can_broadcast(8 * n_positive):
+    if n_rows < _ROWS_WORTH_MERGING or not can_broadcast(8 * n_positive):
         return threshold_steps(scored, by)
     celled = scored.select(*by, "label", "score", *named(cell=score_cell(_MERGING_CELLS)))
     marks = checkpoint(
@@ -140,7 +141,7 @@ def calibration_curve(
     An edge lies below a score exactly if its position is among the rows that score less, so the
     edges themselves are never needed.
     """
-    edges_below = (f"int({edge} * ({ROWS} - 1) DIV {n_bins} < fn + tn)" for edge in range(1, n_bins))
+    edges_below = (f"int({k} * ({ROWS} - 1) DIV {n_bins} < fn + tn)" for k in range(1, n_bins))
     return (
         steps.select("*", *named(bin=" + ".join(edges_below), size="positives + negatives"))
         .groupBy(*by, "bin")
@@ -168,7 +169,7 @@ def score_histogram(steps: DataFrame, by: Sequence[str], n_bins: int = HISTOGRAM
         .agg(*named(threshold=f"{BEST_F1_STEP}.threshold", spans=f"array({spans})"))
         .select(*by, "threshold", F.inline("spans"))
         .where("lowest IS NOT NULL")
-        .select(*by, "label", *named(lo=f"lowest - {margin}", hi=f"highest + {margin}"), "threshold")
+        .selectExpr(*by, "label", f"lowest - {margin} lo", f"highest + {margin} hi", "threshold")
     )
     bin_no = f"least({n_bins - 1}, int(floor({n_bins} * (score - lo) / (hi - lo) + {TOLERANCE})))"
     return (

@@ -26,6 +26,7 @@ from rarecast.operators.ordering import with_row_number
 from rarecast.operators.profile import categories_of
 from rarecast.operators.statistics import describe, value_counts
 from rarecast.roles import ColumnRoles
+from rarecast.sources.scratch import checkpoint
 
 # The fold of rows that every fit learns from.
 NO_FOLD = -1
@@ -34,7 +35,7 @@ NO_FOLD = -1
 # ``sparse_one_hot``, which keeps its vocabulary in a table, is practical.
 MAX_DENSE_COLUMNS = 50_000
 
-# One expression per column is fastest, until the generated code is too large for the JVM to compile.
+# One expression per column is fastest, until the JVM finds the generated code too large to compile.
 MAX_SPELLED_OUT_COLUMNS = 48
 
 _TERM_COLUMNS = ("feature", "category", "fill_value", "center", "spread")
@@ -145,7 +146,7 @@ def _numeric_terms(rows: DataFrame, columns: Sequence[str], n_fits: int) -> Data
 
 def _indicator_terms(rows: DataFrame, columns: Sequence[str], n_fits: int) -> DataFrame:
     per_fold = categories_of(rows, columns, ["fold"]).groupBy("fold", "feature", "category").count()
-    counts = (
+    counts = checkpoint(
         _for_each_fit(per_fold, n_fits)
         .groupBy("fit_no", "feature", "category")
         .agg(*named(n="sum(count)"))
@@ -254,8 +255,8 @@ def standardise(rows: DataFrame, train: DataFrame, roles: ColumnRoles) -> DataFr
     )
     fitted = roles.labelled(train).selectExpr(*moments).first()
     scaled = {
-        name: "double(NULL)" if mean is None else f"({finite(name)} - {double(mean)}) / {double(std)}"
-        for name, (mean, std) in zip(roles.numeric, fitted)
+        name: "double(NULL)" if std is None else f"({finite(name)} - {double(avg)}) / {double(std)}"
+        for name, (avg, std) in zip(roles.numeric, fitted)
     }
     return rows.select(roles.key, *named(**scaled))
 
@@ -263,7 +264,7 @@ def standardise(rows: DataFrame, train: DataFrame, roles: ColumnRoles) -> DataFr
 def sparse_one_hot(
     rows: DataFrame, train: DataFrame, roles: ColumnRoles, columns: Sequence[str]
 ) -> DataFrame:
-    """One-hot encode columns with any number of values: the ``width`` and each row's ``active`` set.
+    """One-hot encode columns with any number of values, as ``width`` and each row's ``active`` set.
 
     Values of the labelled training rows are numbered column by column in their natural order.
     The vocabulary stays a table; each column's part is broadcast only if it is measured as small.

@@ -24,7 +24,8 @@ STRATEGIES = ("smote", "approximate_smote", "class_weight", "none")
 NEIGHBOURS = 3
 POSITIVE_WEIGHT = 10.0
 
-_DRAWS_PER_TASK = 2**19
+# The number of tasks and the draws in each both grow with the square root of all draws.
+_DRAW_TASK_SCALE = 64
 
 
 def check_strategy(strategy: str) -> None:
@@ -112,7 +113,7 @@ def _numbered_links(minority: DataFrame, reach: float) -> DataFrame:
 
 def _draws(spark: SparkSession, fit_no: int, fit: ClassSizes, links: range, seed: int) -> DataFrame:
     """One row per synthetic row that the fit lacks, with the link and the step that it draws."""
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(fit.excess / _DRAWS_PER_TASK))
+    n_tasks = 1 + math.isqrt(fit.excess) // _DRAW_TASK_SCALE
     link = random_below(len(links), seed, "link", str(fit_no), "id")
     return spark.range(1, fit.excess + 1, numPartitions=n_tasks).select(
         *named(
@@ -126,7 +127,7 @@ def _draws(spark: SparkSession, fit_no: int, fit: ClassSizes, links: range, seed
 
 
 def synthetic_origins(folded: DataFrame, balanced: DataFrame, key: str, n_fits: int) -> DataFrame:
-    """Per row and ``left_out`` fold, the synthetic rows based on it and the neighbours they used."""
+    """Per row and ``left_out`` fold, the synthetic rows based on it and the neighbours used."""
     made = (
         balanced.where("synthetic")
         .groupBy(*named(**{key: "base_id"}, left_out="fit_no"), "neighbour_id")

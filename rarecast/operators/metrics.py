@@ -44,7 +44,7 @@ def check_scoring(scoring: str) -> None:
 
 
 def ranking_metrics(steps: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's size, average precision (0 without positives) and ROC-AUC (null if one class)."""
+    """Group sizes, average precision (0 without positives) and ROC-AUC (null with one class)."""
     return steps.groupBy(*by).agg(*named(**RANKING))
 
 

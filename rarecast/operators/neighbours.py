@@ -90,14 +90,17 @@ def _improve_abroad(
         "key",
         "features",
         *named(
-            home="cell", radius=radius, reach=f"{radius} * {double(reach**2)} + {double(_TIE_MARGIN)}"
+            home="cell",
+            radius=radius,
+            reach=f"{radius} * {double(reach**2)} + {double(_TIE_MARGIN)}",
         ),
     )
     visits = cells.within_reach(probes).where("cell != home").drop("home", "reach")
     n_lanes = f"int(ceil(count(*) / {_VISITORS_PER_ROW * cell_rows}))"
     lanes = measured_lookup(visits.groupBy("cell").agg(*named(n_lanes=n_lanes)))
     visitors = visits.join(lanes, "cell").withColumn("lane", F.expr("pmod(hash(key), n_lanes)"))
-    hosts = cells.points.join(lanes, "cell").selectExpr("*", "explode(sequence(0, n_lanes - 1)) lane")
+    every_lane = F.expr("explode(sequence(0, n_lanes - 1))")
+    hosts = cells.points.join(lanes, "cell").withColumn("lane", every_lane)
     abroad = _search(visitors, hosts, ["cell", "lane"], ["fit_no", "key"], wanted)
 
     closest_first = Window.partitionBy("fit_no", "key").orderBy("other")

@@ -74,7 +74,7 @@ def running_aggregates(
     """
     group, own = [quoted(name) for name in by], [quoted(name) for name in rows.columns]
     in_group = f"PARTITION BY {', '.join(group)}" if group else ""
-    totals = [f"{f}({column}) OVER ({in_group}) AS {column}_total" for column, f in measures.items()]
+    totals = [f"{f}({name}) OVER ({in_group}) AS {name}_total" for name, f in measures.items()]
     if SLICE not in rows.columns:
         return rows.selectExpr(*own, *_before(measures, f"{in_group} ORDER BY {order}"), *totals)
 

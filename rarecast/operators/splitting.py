@@ -132,7 +132,7 @@ def _deal(
     draw: str,
     part_sizes: Callable[[ClassSizes], Sequence[ClassSizes]],
 ) -> str:
-    """An expression for each row's part, numbered from 0, that gives the parts the planned sizes."""
+    """An expression for each row's part, numbered from 0, that yields the planned sizes."""
     target = quoted(roles.target)
     draws = labelled.select(*named(label=f"int({target})", draw=draw))
     shift = 64 - _BITS_PER_PASS
@@ -153,7 +153,7 @@ def _deal(
         prefixes = ", ".join(str(boundary.prefix) for boundary in boundaries)
         counts = _prefix_counts(draws.where(f"(draw >> {shift}) IN ({prefixes})"), shift - bits)
         boundaries = [
-            _narrow(at, [(prefix, n) for prefix, n in counts[at.label] if prefix >> bits == at.prefix])
+            _narrow(at, [(p, n) for p, n in counts[at.label] if p >> bits == at.prefix])
             for at in boundaries
         ]
         shift -= bits

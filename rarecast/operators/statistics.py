@@ -95,8 +95,8 @@ def approximate_describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     whole = "OVER (PARTITION BY feature_no)"
     squares = "if(min(low) = max(high), 0D, sum(n * (variance + pow(center - pooled, 2))))"
     quartiles = {
-        f"p{percent}": f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, 0.{percent}D), NULL)"
-        for percent in (25, 50, 75)
+        f"p{rank}": f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, 0.{rank}D), NULL)"
+        for rank in (25, 50, 75)
     }
     return (
         rows.selectExpr(numeric_values(columns))

@@ -60,7 +60,8 @@ def load_features_and_labels(spark: SparkSession, workspace: str, roles: ColumnR
         return features.join(labels, roles.key).select(F.lit(name).alias("data_split"), "*")
 
     tables = Files(spark).names_in(folder)
-    return stack(paired(name.removesuffix("_labels")) for name in tables if name.endswith("_labels"))
+    names = (table.removesuffix("_labels") for table in tables if table.endswith("_labels"))
+    return stack(map(paired, names))
 
 
 def _read_encoder(spark: SparkSession, folder: str) -> Encoder:

@@ -20,7 +20,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """The public functions of this package's modules, by name."""
-    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    modules = (import_module(f"{__name__}.{own.name}") for own in pkgutil.iter_modules(__path__))
     return {
         name: function
         for module in modules

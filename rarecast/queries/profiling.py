@@ -78,8 +78,6 @@ def holdout_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers in the holdout and in new submissions that the encoding would turn into zeros."""
     submissions = read_table(spark, data_dir, "submissions")
-    sources = {
-        "holdout": read_table(spark, data_dir, "holdout"),
-        "submissions": submissions.select("submission_id", ROLES.key, *ROLES.categorical).distinct(),
-    }
+    answers = submissions.select("submission_id", ROLES.key, *ROLES.categorical)
+    sources = {"holdout": read_table(spark, data_dir, "holdout"), "submissions": answers.distinct()}
     return comparison.unseen_categories(read_table(spark, data_dir, "responses"), sources, ROLES)

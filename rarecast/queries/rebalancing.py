@@ -40,8 +40,8 @@ def smote_within_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each fold's synthetic rows came from, which shows that no left-out form is used."""
     responses = read_table(spark, data_dir, "responses")
     validation = Validation.by_folds(responses, ROLES, DEFAULTS.cv_folds, DEFAULTS.seed)
-    balanced = validation.rebalanced("smote").sets.rows
-    return imbalance.synthetic_origins(validation.folded, balanced, ROLES.key, DEFAULTS.cv_folds)
+    sets = validation.rebalanced("smote").sets
+    return imbalance.synthetic_origins(sets.folded, sets.rows, ROLES.key, DEFAULTS.cv_folds)
 
 
 def imbalance_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ class KeyedTable:
     def _merged(self, newest_first: Sequence[DataFrame]) -> DataFrame:
         if len(newest_first) == 1:
             return newest_first[0]
-        aged = stack(part.withColumn("_recency", F.lit(-age)) for age, part in enumerate(newest_first))
+        aged = stack(rows.withColumn("_recency", F.lit(-n)) for n, rows in enumerate(newest_first))
         return latest_per_key(aged, self.keys, ["_recency"]).select(*self.rows.columns)
 
 

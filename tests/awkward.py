@@ -44,7 +44,7 @@ def awkward_rows(seed: int = 1) -> dict[str, list[dict]]:
     responses = [_form(random, key) for key in range(-20, 280)]
     repeated = [{**row, "response_id": 900 + no} for no, row in enumerate(responses[:30] * 2)]
     blank = [{"response_id": 2000 + n, "submitted_at": _time(random)} for n in range(3)]
-    blank += [{**row, "response_id": 3000 + n, "depression_label": 1} for n, row in enumerate(blank * 2)]
+    blank += [{**blank[0], "response_id": 3000 + n, "depression_label": 1} for n in range(6)]
     new = [{**_form(random, key), "gender": f"new {key % 2}"} for key in range(400, 404)]
     tables = {
         "responses": responses + repeated + blank,
@@ -134,7 +134,8 @@ def _csv_lines(random: Random) -> list[dict]:
     for path, first in files.items():
         texts = [first, "", header, " ", "1,2,3"]
         for _ in range(60):
-            pools = (bad if random.random() < 0.04 else good[kind] for kind in FORM_COLUMNS.values())
+            kinds = FORM_COLUMNS.values()
+            pools = (bad if random.random() < 0.04 else good[kind] for kind in kinds)
             texts.append(",".join(map(random.choice, pools)))
         numbered = ((no, text) for no, text in enumerate(texts, start=1) if text is not None)
         lines += [{"file_path": path, "line_no": no, "line_text": text} for no, text in numbered]

@@ -72,7 +72,8 @@ def fit_encoding(train: Rows) -> Callable[[Rows], np.ndarray]:
                 median = np.nanmedian(seen)
                 seen = np.nan_to_num(seen, nan=median)
                 spread = seen.std() if np.ptp(seen) else 1.0
-                columns.append((np.nan_to_num(numbers(rows, name), nan=median) - seen.mean()) / spread)
+                filled = np.nan_to_num(numbers(rows, name), nan=median)
+                columns.append((filled - seen.mean()) / spread)
         for name in ROLES.categorical:
             counts = Counter(row[name] for row in train if row[name] is not None)
             mode = max(sorted(counts), key=counts.get, default=None)
@@ -83,7 +84,7 @@ def fit_encoding(train: Rows) -> Callable[[Rows], np.ndarray]:
     return encode
 
 
-def nearest(keys: np.ndarray, vectors: np.ndarray, count: int) -> dict[int, list[tuple[int, float]]]:
+def nearest(keys: np.ndarray, vectors: np.ndarray, count: int) -> dict[int, list[tuple]]:
     """Each key's nearest other keys with their distances, from all pairs."""
     found = {}
     for key, vector in zip(keys.tolist(), vectors):

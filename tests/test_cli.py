@@ -18,9 +18,15 @@ fixed_params = { trees = 3, depth = 3 }
 
 [dataset]
 file_name = "machines [new].csv"
-columns = { value = "double", "temp. °C" = "bigint", "key" = "string", "a`b.c" = "string", label = "bigint" }
 scatter_plots = { wear = ["value", "temp. °C"] }
 
+[dataset.columns]
+value = "double"
+"temp. °C" = "bigint"
+key = "string"
+"a`b.c" = "string"
+label = "bigint"
+
 [roles]
 key = "id"
 target = "label"
@@ -63,7 +69,8 @@ def test_wrong_settings_are_refused(wrong):
 
 
 @pytest.mark.parametrize(
-    "options", [["--cv-folds", "1"], ["--numeric", "height"], ["--target", "age"], ["--config", "x"]]
+    "options",
+    [["--cv-folds", "1"], ["--numeric", "height"], ["--target", "age"], ["--config", "absent"]],
 )
 def test_nothing_runs_with_wrong_options(options, tmp_path, workspace):
     with pytest.raises(SystemExit):
@@ -90,7 +97,8 @@ def test_stages_run_one_by_one_on_another_dataset(spark, tmp_path, workspace):
 
     metrics = json.loads(Path(stored(spark, workspace, "evaluation", "metrics.json")).read_text())
     assert metrics["stage"] == "final" and metrics["roc_auc"] > 0.9
-    importances = spark.read.parquet(stored(spark, workspace, "evaluation", "permutation_importance"))
+    path = stored(spark, workspace, "evaluation", "permutation_importance")
+    importances = spark.read.parquet(path)
     assert importances.where("place = 4").first().feature == "value"
     assert spark.read.parquet(stored(spark, workspace, "scores", "scores")).count() == 80
 

@@ -46,7 +46,8 @@ def test_merging_negatives_changes_no_scorer(spark):
         .checkpoint()
     )
     by = ["shape"]
-    exact, merged = threshold_steps(scored, by), merged_steps(scored, by, n_positive=1000)
+    exact = threshold_steps(scored, by)
+    merged = merged_steps(scored, by, n_rows=10**9, n_positive=1000)
     assert merged.where("shape = 0").count() < exact.where("shape = 0").count() / 5
     assert_same_rows(records(scorer_values(merged, by)), records(scorer_values(exact, by)))
 
@@ -96,7 +97,8 @@ def test_importance_is_the_drop_expected_from_shuffling(spark, scoring):
 
 
 def test_features_without_terms_have_no_importance(spark, awkward_dir):
-    scores = dict(jobs.batch_scoring_job(spark, awkward_dir).select("response_id", "score").collect())
+    scored = jobs.batch_scoring_job(spark, awkward_dir)
+    scores = dict(scored.select("response_id", "score").collect())
     forms = labelled(awkward_dir, "holdout")
     base_score = brute_force.average_precision(
         column(forms, "depression_label"), np.array([scores[f["response_id"]] for f in forms])

@@ -33,7 +33,8 @@ def stored_files(workspace):
 
 def test_lines_are_numbered_across_the_blocks_of_large_files(spark, tmp_path):
     texts = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 500)]
-    for name, ending in [("a/deep/survey.csv", "\n"), ("b=1/survey.csv", "\r\n"), ("a/x.csv", "\n")]:
+    endings = {"a/deep/survey.csv": "\n", "b=1/survey.csv": "\r\n", "a/x.csv": "\n"}
+    for name, ending in endings.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(ending.join(texts).encode())
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
@@ -42,7 +43,7 @@ def test_lines_are_numbered_across_the_blocks_of_large_files(spark, tmp_path):
     assert numbered == list(enumerate(texts, start=1)) * 2
 
 
-def test_real_files_are_ingested_like_the_table_of_their_lines(spark, small_dir, tmp_path, workspace):
+def test_real_files_are_ingested_like_a_table_of_lines(spark, small_dir, tmp_path, workspace):
     raw_dir = write_raw_files(small_dir, tmp_path / "download")
     splits = ingest_folder(spark, raw_dir, workspace, WELLBEING, DEFAULTS)
     counts = records(destination_counts(splits, ROLES.target))
@@ -73,7 +74,7 @@ def test_splits_of_other_input_or_settings_are_never_served(responses, workspace
     reseeded = replace(DEFAULTS, seed=7)
     resized = replace(reseeded, test_share=0.5)
     corrected = responses.replace("male", "Male")
-    calls = [(responses, DEFAULTS), (responses, reseeded), (responses, resized), (corrected, resized)]
+    calls = zip([responses] * 3 + [corrected], [DEFAULTS, reseeded, resized, resized])
     for rows, settings in calls:
         assert not split_table(rows, workspace, ROLES, settings).reused
     assert not split_table(corrected, workspace, ROLES, resized, force=True).reused

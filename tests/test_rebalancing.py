@@ -33,7 +33,7 @@ def encoded_positives(forms):
 
 def encoded_classes(spark, n_negative, n_positive):
     return spark.range(n_negative + n_positive).selectExpr(
-        "0 AS fit_no", "id AS key", f"int(id < {n_positive}) AS label", "array(sqrt(id)) AS features"
+        "0 AS fit_no", "id AS key", f"int(id < {n_positive}) AS label", "array(sqrt(id)) features"
     )
 
 
@@ -80,9 +80,10 @@ def test_synthetic_rows_lie_between_a_minority_row_and_its_neighbour(spark, smal
     assert column(made, "row_id").tolist() == list(range(1, len(made) + 1))
 
     keys, vectors = encoded_positives(forms)
-    links = {(key, other) for key, others in nearest(keys, vectors, 3).items() for other, _ in others}
+    links = {(key, other) for key, near in nearest(keys, vectors, 3).items() for other, _ in near}
     assert {(row["base_id"], row["neighbour_id"]) for row in made} == links
-    base, other = (vectors[keys.searchsorted(column(made, end))] for end in ("base_id", "neighbour_id"))
+    base = vectors[keys.searchsorted(column(made, "base_id"))]
+    other = vectors[keys.searchsorted(column(made, "neighbour_id"))]
     steps = column(made, "step")
     between = base + steps[:, None] * (other - base)
     np.testing.assert_allclose(column(made, "features"), between, atol=1e-9)
@@ -105,7 +106,9 @@ def test_no_left_out_row_contributes_to_its_folds_synthetic_rows(spark, awkward_
 @pytest.mark.parametrize("classes", [(5, 5), (1, 1), (0, 0), (4, 9), (9, 4)])
 def test_the_rarer_class_is_raised_to_the_size_of_the_other(spark, classes):
     balanced = oversample(encoded_classes(spark, *classes), [ClassSizes(*classes)], seed=1)
-    assert sorted(row.label for row in balanced.collect()) == [0] * max(classes) + [1] * max(classes)
+    assert dict(balanced.groupBy("label").count().collect()) == {
+        label: max(classes) for label in (0, 1) if max(classes)
+    }
 
 
 def test_oversampling_depends_on_neither_layout_nor_join_strategy(spark, monkeypatch):

@@ -111,7 +111,7 @@ def test_too_few_or_too_many_folds_are_refused(spark, n_folds):
     ("query", "name", "shares"),
     [
         (preparation.stratified_split, "data_split", {"train": 0.8, "test": 0.2}),
-        (preparation.validation_split, "data_split", {"train": 0.72, "validation": 0.08, "test": 0.2}),
+        (preparation.validation_split, "data_split", dict(train=0.72, validation=0.08, test=0.2)),
         (preparation.stratified_folds, "fold", dict.fromkeys(range(5), 0.2)),
     ],
 )
