@@ -3,28 +3,22 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rarecast.dataset import Dataset
 from rarecast.functions.confusion import DEFAULT_THRESHOLD
-from rarecast.plans.evaluate import evaluate
-from rarecast.plans.explore import explore
-from rarecast.plans.ingest import destination_counts, ingest_folder, split_table
+from rarecast.plans.ingest import destination_counts, split_table
 from rarecast.plans.preprocess import export_features_and_labels, preprocess
 from rarecast.plans.records import merge_submissions
-from rarecast.plans.run_all import run_all
 from rarecast.plans.score import score_table
-from rarecast.plans.train import load_fold_results, train
-from rarecast.plans.tune import tune
+from rarecast.plans.stages import Stages
 from rarecast.queries import all_queries
 from rarecast.session import create_session
 from rarecast.settings import Settings, read_config
 from rarecast.sources.models import load_model
 from rarecast.sources.published import publish_table
-from rarecast.sources.splits import Splits, load_splits
 from rarecast.sources.tables import read_table, stream_table
 from rarecast.streaming import intake, monitoring, sinks
 
@@ -45,21 +39,8 @@ _ROLE_OPTIONS = {"key": {}, "target": {}, "numeric": {"nargs": "*"}, "categorica
 _STREAMS = ("lines", "scores", "labels", "profile", "confusion")
 
 
-@dataclass(frozen=True)
-class Commands:
-    """Each public method is a command. The table that it returns, if any, is shown in part."""
-
-    spark: SparkSession
-    workspace: str
-    dataset: Dataset
-    settings: Settings
-
-    def ingest(self, raw_dir: str, force: bool) -> DataFrame:
-        """Read the raw CSV files, quarantine unusable lines and store a train/test split."""
-        splits = ingest_folder(
-            self.spark, raw_dir, self.workspace, self.dataset, self.settings, force
-        )
-        return destination_counts(splits, self.dataset.roles.target)
+class Commands(Stages):
+    """The stages and the other commands. The table that one returns, if any, is shown in part."""
 
     def split(self, table: str, force: bool) -> DataFrame:
         """Store a train/test split of a Parquet table, in place of ingesting raw files."""
@@ -67,41 +48,17 @@ class Commands:
         splits = split_table(rows, self.workspace, roles, self.settings, force)
         return destination_counts(splits, roles.target)
 
-    def explore(self, table: str | None) -> DataFrame:
-        """Store a summary and the data of all charts, of the ingested rows or of another table."""
-        rows = self.spark.read.parquet(table) if table else self._splits().all_rows
-        return explore(rows, self.workspace, self.dataset)["summary"]
-
     def preprocess(self) -> DataFrame:
         """Fit the encoding on the training rows and store the test rows' feature matrix."""
-        splits = self._splits()
+        splits = self.splits()
         return preprocess(splits.train, splits.test, self.workspace, self.dataset.roles)
 
     def export(self) -> None:
         """Store the features and the labels of both splits as four separate tables."""
-        splits = self._splits()
+        splits = self.splits()
         sides = {"train": splits.train, "test": splits.test}
         export_features_and_labels(sides, self.workspace, self.dataset.roles)
 
-    def train(self) -> DataFrame:
-        """Cross-validate the candidates and save the winner as the baseline model."""
-        return train(self._splits().train, self.workspace, self.dataset.roles, self.settings)
-
-    def tune(self) -> DataFrame:
-        """Search the winner's parameters and save the final model."""
-        results = load_fold_results(self.spark, self.workspace)
-        rows = self._splits().train
-        return tune(rows, results, self.workspace, self.dataset.roles, self.settings)
-
-    def evaluate(self) -> DataFrame:
-        """Store the saved model's test metrics, diagnostic tables and model card."""
-        saved = load_model(self.spark, self.workspace)
-        return evaluate(self._splits().test, saved, self.workspace, self.settings)
-
-    def all(self, raw_dir: str, force: bool) -> DataFrame:
-        """Ingest, explore, train, tune and evaluate."""
-        return run_all(self.spark, raw_dir, self.workspace, self.dataset, self.settings, force)
-
     def score(self, table: str, threshold: float) -> DataFrame:
         """Store the saved model's score and predicted class for every row of a Parquet table."""
         saved = load_model(self.spark, self.workspace)
@@ -140,9 +97,6 @@ class Commands:
                 tables = [monitoring.daily_confusion(feed("predictions"), workspace, roles.target)]
         sinks.run(tables, every)
 
-    def _splits(self) -> Splits:
-        return load_splits(self.spark, self.workspace)
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Check the settings, and only then start Spark and run the command."""
@@ -177,7 +131,7 @@ def _parser() -> ArgumentParser:
     for name, details in {**_SETTING_OPTIONS, **_ROLE_OPTIONS}.items():
         shared.add_argument(f"--{name.replace('_', '-')}", **details)
 
-    raw_dir = {"raw_dir": {"help": "the folder under which the raw files lie, at any depth"}}
+    raw_dir = {"raw": {"help": "the folder under which the raw files lie, at any depth"}}
     force = {"--force": {"action": "store_true", "help": "rebuild the splits even if current"}}
     table = {"help": "the path of a Parquet table"}
     data_dir = {"data_dir": {"help": "the folder with the Parquet tables"}}

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,8 @@ from rarecast.sources.scratch import checkpoint
 Model = LinearModel | TreeModel
 
 _NEIGHBOUR_REACH = {"smote": 1.0, "approximate_smote": APPROXIMATE_REACH}
-_VALUES_PER_PARTITION = 2**24
+_PARTITION_SCALE = 48
+_VALUES_PER_PARTITION = 2**23
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class TrainingSets:
     weighted: bool = False
 
     @classmethod
-    def of_folds(cls, folded: DataFrame, roles: ColumnRoles, n_fits: int) -> "TrainingSets":
+    def of_folds(cls, folded: DataFrame, roles: ColumnRoles, n_fits: int) -> Self:
         """One set for each of the first ``n_fits`` folds of labelled rows."""
         folded = folded.select(roles.key, "fold", *map(quoted, roles.answers_of(folded)))
         sizes = training_sizes(folded, roles.target, n_fits)
@@ -60,11 +62,11 @@ class TrainingSets:
         return cls(roles, folded, encoders, sizes, encode_training_rows(folded, roles, encoders))
 
     @classmethod
-    def of_all(cls, train: DataFrame, roles: ColumnRoles) -> "TrainingSets":
+    def of_all(cls, train: DataFrame, roles: ColumnRoles) -> Self:
         """A single set of all labelled rows."""
         return cls.of_folds(as_single_fit(roles.labelled(train)), roles, 1)
 
-    def rebalanced(self, strategy: str, seed: int) -> "TrainingSets":
+    def rebalanced(self, strategy: str, seed: int) -> Self:
         """The sets under an imbalance strategy; fails unless each has both classes."""
         check_strategy(strategy)
         if any(fit.n_classes < 2 for fit in self.sizes):
@@ -93,15 +95,15 @@ class TrainingSets:
     def _vector_table(self, fit_no: int) -> DataFrame:
         """Tree learners sample rows by position, so the layout must depend on the rows alone.
 
-        They also run a job for every level of every tree. Small sets get few partitions, since
-        the tasks would cost more than their work.
+        They also run a job for every level of every tree. Small sets that are fitted side by side
+        get few partitions, since the tasks would cost more than their work.
         """
         n_rows = sum(self.sizes[fit_no])
-        n_values = n_rows * len(self.encoders[fit_no].terms)
-        n_partitions = math.ceil(max(math.sqrt(n_rows) / 64, n_values / _VALUES_PER_PARTITION))
+        for_speed = math.sqrt(n_rows / len(self.sizes)) / _PARTITION_SCALE
+        for_memory = n_rows * len(self.encoders[fit_no].terms) / _VALUES_PER_PARTITION
         return checkpoint(
             self.rows.where(f"fit_no = {fit_no}")
-            .repartition(n_partitions, "key")
+            .repartition(math.ceil(max(for_speed, for_memory)), "key")
             .sortWithinPartitions("key", "label", "features")
             .select("fit_no", "label", array_to_vector(F.col("features")).alias("_features"))
         )

@@ -20,7 +20,8 @@ from rarecast.roles import ColumnRoles
 # The deepest tree that Spark ML can grow.
 MAX_DEPTH = 30
 
-_SPLIT_CANDIDATES = 64
+# Boosted trees have few nodes, so they can afford twice as many split points as Spark's default.
+_BOOSTING_BINS = 64
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,6 @@ def tree_estimator(learner: Learner, seed: int) -> GBTClassifier | RandomForestC
         "weightCol": "weight",
         "predictionCol": "",
         "maxDepth": _depth(params),
-        "maxBins": _SPLIT_CANDIDATES,
         "minInstancesPerNode": _leaf_rows(params),
         "seed": seed,
     }
@@ -65,6 +65,7 @@ def tree_estimator(learner: Learner, seed: int) -> GBTClassifier | RandomForestC
     else:
         estimator = GBTClassifier(
             maxIter=params["trees"],
+            maxBins=_BOOSTING_BINS,
             stepSize=params["rate"],
             subsamplingRate=params.get("row_share", 1.0),
             featureSubsetStrategy=str(float(params.get("column_share", 1.0))),

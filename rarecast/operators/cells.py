@@ -87,7 +87,7 @@ def _divided(boxes: DataFrame) -> DataFrame:
     extent = named(low="low[last_axis]", high="high[last_axis]")
     halves = F.collect_list(F.struct("cell", "low", "high")).alias("halves")
     return (
-        boxes.select("*", *extent)
+        boxes.select("cell", "last_axis", *extent)
         .groupBy(*named(whole="left(cell, length(cell) - 1)", axis="last_axis"))
         .agg(*named(low="min(low)", high="max(high)"), halves)
         .withColumnRenamed("whole", "cell")

@@ -51,16 +51,19 @@ class Files:
         self.write_text(path, json.dumps(document, indent=2, ensure_ascii=False) + "\n")
 
     @contextmanager
-    def new_folder(self, prefix: str) -> Iterator[str]:
-        """Make a folder with a unique name, and remove that folder again if the block fails."""
+    def new_folder(self, prefix: str, keep: bool = True) -> Iterator[str]:
+        """Make a uniquely named folder; remove it again if the block fails or it is not kept."""
         folder = f"{prefix}-{uuid4().hex[:12]}"
         system, location = self._locate(folder)
         system.mkdirs(location)
         try:
             yield folder
         except Exception:
-            system.delete(location, True)
+            keep = False
             raise
+        finally:
+            if not keep:
+                system.delete(location, True)
 
     def _locate(self, path: str) -> tuple[Any, Any]:
         location = self._path_class(path)

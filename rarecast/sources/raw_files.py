@@ -1,5 +1,8 @@
 """Raw text files, found by name at any depth under a folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +18,9 @@ def list_files(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
     return files.select("path", "length", "modificationTime")
 
 
-def read_lines(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
-    """The files' lines as ``file_path``, ``line_no`` (from 1) and ``line_text``.
+@contextmanager
+def open_lines(spark: SparkSession, folder: str, file_name: str) -> Iterator[DataFrame]:
+    """The files' lines as ``file_path``, ``line_no`` (from 1) and ``line_text``, while in use.
 
     A large file is read in blocks by many tasks. A line's number is its place in its block plus
     the lines of the file's earlier blocks, so the lines themselves are never sorted.
@@ -27,13 +31,16 @@ def read_lines(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
         serial="monotonically_increasing_id()",
         line_text="value",
     )
-    lines = scratch_table(_finding(spark, file_name).text(folder).select(*located), "raw-lines")
-    blocks = lines.groupBy("file_path", "block").agg(*named(size="count(*)", last="max(serial)"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("block"))
-    shifts = blocks.select("file_path", "block", (last_line_no - F.col("last")).alias("shift"))
-    return lines.join(measured_lookup(shifts), ["file_path", "block"]).select(
-        "file_path", *named(line_no="serial + shift"), "line_text"
-    )
+    texts = _finding(spark, file_name).text(folder)
+    with scratch_table(texts.select(*located), "raw-lines") as lines:
+        shifts = (
+            lines.groupBy("file_path", "block")
+            .agg(*named(size="count(*)", last="max(serial)"))
+            .select("file_path", "block", (last_line_no - F.col("last")).alias("shift"))
+        )
+        shifted = lines.join(measured_lookup(shifts), ["file_path", "block"])
+        yield shifted.select("file_path", *named(line_no="serial + shift"), "line_text")
 
 
 def _finding(spark: SparkSession, file_name: str) -> DataFrameReader:

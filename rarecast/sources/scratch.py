@@ -2,10 +2,14 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rarecast.sources.files import Files
+
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
@@ -16,17 +20,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, name: str) -> DataFrame:
-    """Compute the rows once into Parquet. Suits wide tables of which readers need only a part."""
+@contextmanager
+def scratch_table(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Hold the rows as Parquet during the block. Suits wide tables that are read only in part."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, name)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with Files(spark).new_folder(f"{_shared_folder(spark)}/{name}", keep=False) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """The path of a new folder that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/{name}-{uuid4().hex}"
+    return f"{_shared_folder(spark)}/{name}-{uuid4().hex}"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -41,4 +46,4 @@ def _shared_folder(spark: SparkSession) -> str:
             folder = tempfile.mkdtemp(prefix="rarecast-")
         if not in_use:
             context.setCheckpointDir(folder)
-        return folder
+        return folder.rstrip("/")

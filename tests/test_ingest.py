@@ -9,7 +9,7 @@ from rarecast.plans.ingest import destination_counts, ingest_folder, split_table
 from rarecast.queries import jobs
 from rarecast.session import session_options
 from rarecast.settings import DEFAULTS
-from rarecast.sources.raw_files import read_lines
+from rarecast.sources.raw_files import open_lines
 from rarecast.sources.splits import fingerprint, load_splits
 from rarecast.wellbeing import ROLES, WELLBEING
 from tests.brute_force import assert_same_rows, records
@@ -37,9 +37,11 @@ def test_lines_are_numbered_across_the_blocks_of_large_files(spark, tmp_path):
     for name, ending in endings.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(ending.join(texts).encode())
-    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        found = read_lines(spark, str(tmp_path), "survey.csv").orderBy("file_path", "line_no")
-        numbered = [(row.line_no, row.line_text) for row in found.collect()]
+    with (
+        session_options(spark, {"spark.sql.files.maxPartitionBytes": "700"}),
+        open_lines(spark, str(tmp_path), "survey.csv") as lines,
+    ):
+        numbered = [(row.line_no, row.line_text) for row in sorted(lines.collect())]
     assert numbered == list(enumerate(texts, start=1)) * 2
 
 

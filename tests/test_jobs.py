@@ -12,7 +12,7 @@ from rarecast.plans import evaluate as evaluation
 from rarecast.plans.explore import explore
 from rarecast.plans.preprocess import load_encoder, preprocess
 from rarecast.plans.records import merge_submissions, write_model_cards
-from rarecast.plans.run_all import run_all
+from rarecast.plans.stages import Stages
 from rarecast.plans.train import load_fold_results, train
 from rarecast.plans.tune import tune
 from rarecast.queries import jobs
@@ -135,12 +135,12 @@ def test_evaluation_survives_failing_importances(spark, small_dir, holdout, work
 def test_whole_run_stops_at_a_failure_and_resumes_from_its_splits(spark, small_dir, workspace):
     lines = read_table(spark, small_dir, "csv_lines")
     with pytest.raises(ValueError, match="cannot deal"):
-        run_all(spark, lines, workspace, WELLBEING, Settings(cv_folds=10**6))
+        Stages(spark, workspace, settings=Settings(cv_folds=10**6)).all(lines)
     assert {path.name for path in Path(workspace).iterdir()} == {"splits", "profile"}
     splits = published(spark, workspace, "splits")
 
     settings = replace(BRIEF, candidates=["gradient_boosting"])
-    (run,) = run_all(spark, lines, workspace, WELLBEING, settings).collect()
+    (run,) = Stages(spark, workspace, settings=settings).all(lines).collect()
     assert published(spark, workspace, "splits") == splits
     counts = {row.destination: row for row in jobs.ingest_job(spark, small_dir).collect()}
     sizes = [counts[name].n_rows for name in ("quarantine", "train", "test")]

@@ -3,8 +3,10 @@ import pytest
 
 from rarecast.learning import logistic
 from rarecast.learning.candidates import DEFAULT_PARAMS, Learner
+from rarecast.learning.linear import LinearModel
 from rarecast.learning.training import fit_model
 from rarecast.learning.trees import tree_estimator
+from rarecast.operators.encoding import Encoder
 from rarecast.queries import models
 from rarecast.sources.models import BASELINE, FINAL, load_model, model_output, save_model
 from rarecast.sources.published import publishing
@@ -96,6 +98,16 @@ def test_final_model_is_preferred_to_the_baseline(spark, responses, workspace):
         assert load_model(spark, workspace).stage == served
 
 
+def test_model_of_other_splits_is_passed_over(spark, workspace):
+    model = LinearModel(ROLES, Encoder(()), ())
+    for stage, seed in [(FINAL, 1), (BASELINE, 2)]:
+        with publishing(spark, model_output(workspace, stage)) as folder:
+            save_model(spark, folder, model, {}, origin={"seed": seed})
+    assert load_model(spark, workspace, {"seed": 2}).stage == BASELINE
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, workspace, {"seed": 3})
+
+
 @pytest.mark.parametrize(("leaves", "depth"), [(15, 3), (16, 4), (31, 4), (127, 6)])
 def test_limit_on_leaves_is_kept(spark, leaves, depth):
     learner = Learner.default("leafwise_boosting", {"leaves": leaves})
