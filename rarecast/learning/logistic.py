@@ -40,7 +40,7 @@ _FEW_STRENGTHS = 10
 
 # A block stays in the processor's cache while all models of its fit work through it.
 _BLOCK_BYTES = 2**18
-_BLOCK_FIELDS = "fit_no bigint, block binary"
+_BLOCK_FIELDS = "fit_no bigint, n_bytes bigint, packed binary"
 
 
 @dataclass
@@ -99,7 +99,7 @@ class LogisticProblem:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows into matrices of label, weight, features and a 1, which passes read as they are."""
+    """Turn rows into compressed matrices of label, weight, features and a 1 for the intercept."""
     for batch in batches:
         fit_nos = batch["fit_no"].to_numpy()
         for fit_no in np.unique(fit_nos).tolist():
@@ -107,8 +107,13 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = own["label"], own["weight"], as_matrix(own["features"]), np.ones(len(own))
             matrix = np.column_stack(columns)
             blocks = np.array_split(matrix, math.ceil(matrix.nbytes / _BLOCK_BYTES))
-            packed = [block.tobytes() for block in blocks]
-            yield pa.record_batch({"fit_no": [fit_no] * len(packed), "block": packed})
+            yield pa.record_batch(
+                {
+                    "fit_no": [fit_no] * len(blocks),
+                    "n_bytes": [block.nbytes for block in blocks],
+                    "packed": [pa.compress(block.tobytes(), asbytes=True) for block in blocks],
+                }
+            )
 
 
 def _descend_together(blocks: DataFrame, descents: Sequence[_Descent]) -> list[np.ndarray]:
@@ -134,10 +139,11 @@ def _loss_sums(blocks: DataFrame, asked: Mapping[int, Mapping[int, np.ndarray]])
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(float)
         for batch in batches:
-            for fit_no, block in zip(batch["fit_no"].to_pylist(), batch["block"]):
-                values = np.frombuffer(block.as_buffer())
-                for model_no, coefficients in asked.get(fit_no, {}).items():
-                    totals[model_no] += _derivatives(values, coefficients)
+            for block in batch.to_pylist():
+                if models := asked.get(block["fit_no"]):
+                    values = np.frombuffer(pa.decompress(block["packed"], block["n_bytes"]))
+                    for model_no, coefficients in models.items():
+                        totals[model_no] += _derivatives(values, coefficients)
         if totals:
             yield pa.record_batch({"model_no": list(totals), "sums": list(totals.values())})
 

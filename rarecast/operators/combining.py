@@ -48,11 +48,17 @@ def can_broadcast(n_bytes: int) -> bool:
 
 
 def broadcast_if_small(lookup: DataFrame, n_bytes: int) -> DataFrame:
-    """Mark a join side of known size for broadcast, or for a shuffle join if it is too large.
+    """Mark a join side of known size for broadcast, or for a shuffle join if it is too large."""
+    return F.broadcast(lookup) if can_broadcast(n_bytes) else never_broadcast(lookup)
 
-    In the shuffle join, adaptive execution splits the other side's hot keys over several tasks.
+
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Mark a join for a shuffle, in which adaptive execution splits hot keys over several tasks.
+
+    Left to itself, Spark guesses sizes from the input files, which is far too low for tables of
+    vectors or of generated rows.
     """
-    return F.broadcast(lookup) if can_broadcast(n_bytes) else lookup.hint("merge")
+    return side.hint("merge")
 
 
 def measured_lookup(lookup: DataFrame) -> DataFrame:

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.draws import random_below, random_fraction
 from rarecast.functions.values import constant, double, named, quoted
-from rarecast.operators.combining import broadcast_if_small, measured_bytes, measured_lookup, stack
+from rarecast.operators.combining import (
+    broadcast_if_small,
+    measured_bytes,
+    measured_lookup,
+    never_broadcast,
+    stack,
+)
 from rarecast.operators.neighbours import nearest_neighbours
 from rarecast.operators.ordering import with_row_number
 from rarecast.operators.splitting import ClassSizes
@@ -104,7 +110,7 @@ def _numbered_links(minority: DataFrame, reach: float) -> DataFrame:
     partners = minority.select("fit_no", *named(neighbour_id="key", neighbour="features"))
     links = (
         nearest_neighbours(minority, NEIGHBOURS, reach)
-        .join(partners, ["fit_no", "neighbour_id"])
+        .join(never_broadcast(partners), ["fit_no", "neighbour_id"])
         .select("fit_no", *named(base_id="key", base="features"), "neighbour_id", "neighbour")
     )
     numbered = with_row_number(links, "link_no", ["fit_no", "base_id", "neighbour_id"])

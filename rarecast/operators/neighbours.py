@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rarecast.functions.matrices import as_matrix
 from rarecast.functions.values import double, named
 from rarecast.operators.cells import Cells, divide_into_cells
-from rarecast.operators.combining import measured_lookup, stack
+from rarecast.operators.combining import measured_lookup, never_broadcast, stack
 from rarecast.sources.scratch import checkpoint
 
 CELL_ROWS = 4096
@@ -61,9 +61,10 @@ def nearest_neighbours(
         answers = _improve_abroad(checkpoint(answers), cells, wanted, reach, cell_rows)
 
     others = f"slice(filter(found, item -> item.neighbour_id != key), 1, {count})"
+    by_vector = _with_digest(answers).select(*_SAME_VECTOR, "found")
     return (
         _with_digest(points)
-        .join(_with_digest(answers).select(*_SAME_VECTOR, "found"), _SAME_VECTOR)
+        .join(never_broadcast(by_vector), _SAME_VECTOR)
         .selectExpr("fit_no", "key", "features", f"posexplode({others}) AS (position, other)")
         .selectExpr(
             "fit_no",
@@ -112,7 +113,7 @@ def _improve_abroad(
         .groupBy("fit_no", "key")
         .agg(*named(found="sort_array(collect_list(other))"))
     )
-    return at_home.drop("found").join(merged, ["fit_no", "key"])
+    return at_home.drop("found").join(never_broadcast(merged), ["fit_no", "key"])
 
 
 def _search(

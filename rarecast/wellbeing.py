@@ -1,5 +1,6 @@
 """The wellbeing survey: its form, the tables kept about it and the names used in its charts."""
 
+from rarecast import schemas
 from rarecast.dataset import Dataset
 from rarecast.roles import ColumnRoles
 
@@ -51,7 +52,7 @@ _FORM_FIELDS = (
 TABLE_SCHEMAS = {
     "responses": _FORM_FIELDS,
     "holdout": _FORM_FIELDS,
-    "csv_lines": "file_path string, line_no bigint, line_text string",
+    "csv_lines": schemas.RAW_LINES,
     "submissions": (
         "submission_id bigint, response_id bigint, site_id bigint, submitted_at timestamp_ntz, "
         f"received_at timestamp_ntz, {_FEATURE_FIELDS}"
@@ -63,21 +64,8 @@ TABLE_SCHEMAS = {
         "response_id bigint, model_name string, data_split string, fold int, "
         "scored_at timestamp_ntz, score double, depression_label bigint"
     ),
-    "model_terms": (
-        "term_id bigint, stage string, feature string, category string, fill_value double, "
-        "center double, spread double, weight double"
-    ),
-    "cv_results": (
-        "run_id bigint, candidate_pos int, candidate string, scoring string, "
-        "imbalance_strategy string, per_fold array<double>, fit_seconds array<double>, "
-        "finished_at timestamp_ntz"
-    ),
-    "trials": (
-        "run_id bigint, trial_no int, candidate string, direction string, trial_state string, "
-        "objective double, params string, started_at timestamp_ntz, duration_s double"
-    ),
-    "run_log": (
-        "entry_id bigint, run_id bigint, run_name string, kind string, entry_name string, "
-        "entry_value string, logged_at timestamp_ntz"
-    ),
+    "model_terms": schemas.MODEL_TERMS,
+    "cv_results": schemas.CV_RESULTS,
+    "trials": schemas.TRIALS,
+    "run_log": schemas.RUN_LOG,
 }

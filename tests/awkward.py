@@ -72,6 +72,30 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         write_table(folder / f"{name}.parquet", name, rows)
 
 
+def write_learnable_tables(folder: Path) -> None:
+    """Equally odd forms, of which those with high anxiety and a high age are positive."""
+    random, tables = Random(2), awkward_rows()
+    forms = [_form(random, key) for key in range(900)]
+    for form in forms:
+        if form["depression_label"] in (0, 1):
+            at_risk = (form["anxiety_level"] or 0) > 7 and (form["age"] or 0) > 16
+            form["depression_label"] = int(at_risk)
+    copies = [{**forms[-1], "response_id": -n, "site_id": n, "depression_label": 9} for n in (1, 2)]
+    new = [{**form, "depression_label": None} for form in tables["holdout"]]
+    tables["responses"] = forms[:600]
+    tables["holdout"] = forms[600:] + copies + new
+    tables["csv_lines"] = [
+        {"file_path": "survey.csv", "line_no": line_no, "line_text": _as_line(form)}
+        for line_no, form in enumerate(forms, start=1)
+    ]
+    for name, rows in tables.items():
+        write_table(folder / f"{name}.parquet", name, rows)
+
+
+def _as_line(form: Mapping) -> str:
+    return ",".join('"{}"'.format(str(form[name]).replace('"', '""')) for name in FORM_COLUMNS)
+
+
 def _time(random: Random) -> datetime:
     shift = timedelta(days=random.randrange(4), microseconds=random.choice([0, -1]))
     return datetime(2025, 3, 30) + shift

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from rarecast.operators import combining, encoding, ordering
 from rarecast.session import SESSION_OPTIONS
 from rarecast.sources.tables import read_table
-from tests.awkward import write_awkward_tables
+from tests.awkward import write_awkward_tables, write_learnable_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +41,13 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("learnable")
+    write_learnable_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Make the operators take the plans that they choose for very large or very wide tables."""

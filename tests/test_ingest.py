@@ -58,6 +58,11 @@ def test_real_files_are_ingested_like_a_table_of_lines(spark, small_dir, tmp_pat
     assert grown.all_rows.count() == splits.all_rows.count() + 1
 
 
+def test_ingestion_leaves_no_copy_of_the_lines_behind(spark, awkward_dir):
+    jobs.ingest_job(spark, awkward_dir)
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*-lines-*"))
+
+
 def test_folder_without_data_files_is_refused(spark, tmp_path, workspace):
     (tmp_path / "survey.csv.bak").write_text("1\n")
     with pytest.raises(FileNotFoundError, match="survey.csv"):

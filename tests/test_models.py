@@ -66,9 +66,22 @@ def test_oversampled_regression_finds_held_out_positives(spark, medium_dir):
     assert scores[labels == 1].mean() >= 0.7
 
 
-@pytest.mark.parametrize("candidate", DEFAULT_PARAMS)
-def test_candidate_learns_and_scores_alike_after_reloading(spark, medium_dir, workspace, candidate):
-    responses, holdout = (read_table(spark, medium_dir, name) for name in ("responses", "holdout"))
+@pytest.mark.parametrize("candidate", [name for name in DEFAULT_PARAMS if name != "logreg"])
+def test_small_ensemble_scores_every_odd_row_and_finds_the_rule(
+    spark, learnable_dir, monkeypatch, candidate
+):
+    monkeypatch.setitem(DEFAULT_PARAMS[candidate], "trees", 10)
+    found = getattr(models, f"{candidate}_scores")(spark, learnable_dir)
+    scores = dict(found.collect())
+    assert len(scores) == read_table(spark, learnable_dir, "holdout").count()
+    assert all(0 <= score <= 1 for score in scores.values())
+    assert scores[-1] == scores[-2] == scores[899]
+    assert brute_force.roc_auc(*labels_and_scores(found, learnable_dir)) >= 0.95
+
+
+@pytest.mark.parametrize("candidate", ["logreg", "random_forest", "gradient_boosting"])
+def test_model_scores_alike_after_reloading(spark, learnable_dir, workspace, candidate):
+    responses, holdout = (read_table(spark, learnable_dir, t) for t in ("responses", "holdout"))
     learner = Learner.default(candidate, {"trees": 15, "rate": 0.3})
     model = fit_model(responses, ROLES, learner, "class_weight", seed=42)
     with publishing(spark, model_output(workspace, BASELINE)) as folder:
@@ -76,7 +89,7 @@ def test_candidate_learns_and_scores_alike_after_reloading(spark, medium_dir, wo
     reloaded = load_model(spark, workspace).model.score(holdout.drop("depression_label"))
     expected = records(model.score(holdout).select("response_id", "score"))
     assert_same_rows(records(reloaded.select("response_id", "score")), expected)
-    assert brute_force.roc_auc(*labels_and_scores(reloaded, medium_dir)) >= 0.9
+    assert brute_force.roc_auc(*labels_and_scores(reloaded, learnable_dir)) >= 0.9
 
 
 def test_forest_does_not_depend_on_the_layout_of_the_rows(responses, holdout):

@@ -49,6 +49,14 @@ def test_result_depends_on_neither_batches_nor_restarts(
     assert_same_rows(records(found), expected.to_pylist())
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir, workspace):
+    before = spark.conf.getAll
+    distinct = stream_table(spark, awkward_dir, "outcomes").dropDuplicates(["outcome_id"])
+    run([AppendedTable(distinct, workspace)])
+    assert "RocksDB" in Path(workspace, "progress/offsets/0").read_text()
+    assert spark.conf.getAll == before
+
+
 def test_keyed_table_is_compacted_without_losing_keys(spark, workspace):
     schema = "key int, value int"
     table = KeyedTable(spark.createDataFrame([], schema), workspace, ["key"], max_pending=2)
