@@ -121,7 +121,10 @@ def _configuration(options: Namespace) -> tuple[Dataset, Settings]:
     roles = {name: given[name] for name in _ROLE_OPTIONS if name in given}
     overrides = {name: given[name] for name in _SETTING_OPTIONS if name in given}
     text = options.config.read_text("utf-8") if options.config else ""
-    return read_config(text, roles=roles, **overrides)
+    dataset, settings = read_config(text, roles=roles, **overrides)
+    if "raw" in given:
+        dataset.check_layout()
+    return dataset, settings
 
 
 def _parser() -> ArgumentParser:

@@ -74,6 +74,11 @@ def tree_estimator(learner: Learner, seed: int) -> GBTClassifier | RandomForestC
     return estimator.setRawPredictionCol("").setProbabilityCol("_chances")
 
 
+def tree_levels(params: Params) -> int:
+    """The levels of all trees together, a rough measure of what a fit costs; 0 without trees."""
+    return params.get("trees", 0) * _depth(params)
+
+
 def _depth(params: Params) -> int:
     """Spark ML grows whole levels, so a limit on leaves is the greatest depth that keeps it."""
     if "leaves" in params:

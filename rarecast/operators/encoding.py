@@ -6,11 +6,13 @@ learns from the rows whose ``fold`` is not ``i``, which is what cross-validation
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from rarecast.concurrency import side_by_side
 from rarecast.functions.values import (
     array_of,
     constant,
@@ -121,8 +123,9 @@ def as_single_fit(rows: DataFrame) -> DataFrame:
 def fit_terms(rows: DataFrame, roles: ColumnRoles, n_fits: int) -> DataFrame:
     """The terms of every ``fit_no``, in no order. A feature without usable values has none."""
     rows = rows.select("fold", *map(quoted, roles.features_of(rows)))
-    numeric = _numeric_terms(rows, roles.numeric, n_fits)
-    return numeric.unionByName(_indicator_terms(rows, roles.categorical, n_fits))
+    numeric = partial(_numeric_terms, rows, roles.numeric, n_fits)
+    indicators = partial(_indicator_terms, rows, roles.categorical, n_fits)
+    return stack(side_by_side(rows.sparkSession, numeric, indicators))
 
 
 def _numeric_terms(rows: DataFrame, columns: Sequence[str], n_fits: int) -> DataFrame:

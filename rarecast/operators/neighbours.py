@@ -19,8 +19,8 @@ from rarecast.sources.scratch import checkpoint
 
 CELL_ROWS = 4096
 
-# Visiting only the cells within this share of the radius finds well over 90% of the neighbours.
-APPROXIMATE_REACH = 0.5
+# Visiting only the cells within this share of the radius finds about 98% of the neighbours.
+APPROXIMATE_REACH = 0.65
 
 # Squared distances that agree to this many decimals tie, and the smaller key wins.
 _DECIMALS = 9

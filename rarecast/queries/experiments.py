@@ -6,7 +6,7 @@ from rarecast.functions.values import named
 from rarecast.operators import benchmarks, trials
 from rarecast.plans.records import export_summaries
 from rarecast.settings import DEFAULTS
-from rarecast.sources.run_log import append_missing
+from rarecast.sources import run_log
 from rarecast.sources.scratch import scratch_folder
 from rarecast.sources.tables import read_table
 
@@ -19,22 +19,24 @@ def benchmark_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ranking and winner, read back from its exported JSON summary."""
     cv_results = read_table(spark, data_dir, "cv_results")
-    return export_summaries(cv_results, scratch_folder(spark, "workspace")).select(
+    return export_summaries(cv_results, scratch_folder(spark, "workspace")).selectExpr(
         "run_id",
-        *named(ranking="candidates.name", best_candidate="best.name"),
+        "candidates.name AS ranking",
+        "best.name AS best_candidate",
         "scoring",
         "imbalance_strategy",
-        *named(best_per_fold="best.per_fold", best_mean="best.mean_score"),
-        *named(best_std="best.std_score"),
+        "best.per_fold AS best_per_fold",
+        "best.mean_score AS best_mean",
+        "best.std_score AS best_std",
     )
 
 
 def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark metrics that the log lacked, as appended to a copy of it."""
     path = scratch_folder(spark, "run-log")
-    read_table(spark, data_dir, "run_log").write.parquet(path)
+    run_log.append(read_table(spark, data_dir, "run_log"), path)
     entries = benchmarks.metric_entries(read_table(spark, data_dir, "cv_results"))
-    appended = append_missing(entries, path)
+    appended = run_log.append_missing(entries, path)
     return appended.select("run_id", "entry_name", *named(metric_value="double(entry_value)"))
 
 

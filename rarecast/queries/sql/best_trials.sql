@@ -1,7 +1,8 @@
 WITH $tried,
 runs AS (
     SELECT
-        run_id, arg_min(candidate, trial_no) AS candidate, arg_min(direction, trial_no) AS direction,
+        run_id,
+        arg_min(candidate, trial_no) AS candidate, arg_min(direction, trial_no) AS direction,
         count(*) AS n_trials, count(value) AS n_usable
     FROM tried
     GROUP BY run_id

@@ -11,7 +11,7 @@ grid AS (
         feature, depression_label, std * pow(n_values, -0.2) AS h, point_no::INT AS point_no,
         min_value - 3 * h + point_no * (max_value - min_value + 6 * h) / 199 AS x
     FROM
-        (SELECT feature, depression_label, $described FROM chosen GROUP BY feature, depression_label),
+        (SELECT feature, depression_label, $described FROM chosen GROUP BY ALL),
         range(200) AS points(point_no)
     WHERE min_value < max_value
 )

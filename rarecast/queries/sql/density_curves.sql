@@ -8,7 +8,8 @@ grid AS (
 )
 SELECT
     feature, point_no, x, bandwidth,
-    sum(n * exp(-pow((x - value) / bandwidth, 2) / 2)) / sum(n) / bandwidth / sqrt(2 * pi()) AS density
+    sum(n * exp(-pow((x - value) / bandwidth, 2) / 2))
+        / sum(n) / bandwidth / sqrt(2 * pi()) AS density
 FROM grid
 JOIN (SELECT feature, value, count(*) AS n FROM answers WHERE value IS NOT NULL GROUP BY ALL)
     USING (feature)

@@ -1,5 +1,7 @@
 WITH $answers, $top_features,
-classes AS (SELECT depression_label::DOUBLE AS value FROM responses WHERE depression_label IN (0, 1)),
+classes AS (
+    SELECT depression_label::DOUBLE AS value FROM responses WHERE depression_label IN (0, 1)
+),
 described AS (
     SELECT feature, $described FROM answers GROUP BY feature
     UNION ALL

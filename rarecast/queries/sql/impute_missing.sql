@@ -12,7 +12,8 @@ texts AS (
         response_id, list(coalesce(category, commonest) ORDER BY feature_no) AS text,
         count(commonest) FILTER (category IS NULL) AS n_texts
     FROM (SELECT response_id, $categorical_pairs FROM responses)
-    LEFT JOIN (SELECT feature, category AS commonest FROM terms WHERE fill_value = 1) USING (feature)
+    LEFT JOIN (SELECT feature, category AS commonest FROM terms WHERE fill_value = 1)
+        USING (feature)
     GROUP BY response_id
 )
 SELECT

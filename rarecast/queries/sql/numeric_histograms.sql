@@ -16,7 +16,8 @@ layouts AS (
     WHERE n_values > 0
 ),
 filled AS (
-    SELECT feature, least(floor((value - low) / width + 1e-9), n_bins - 1)::INT AS bin, count(*) AS n
+    SELECT
+        feature, least(floor((value - low) / width + 1e-9), n_bins - 1)::INT AS bin, count(*) AS n
     FROM answers
     JOIN layouts USING (feature)
     WHERE value IS NOT NULL

@@ -2,7 +2,8 @@ WITH $results,
 metrics AS (
     SELECT
         run_id, candidate_pos,
-        candidate || '__' || unnest([scoring || '_mean', scoring || '_std', 'fit_time_s']) AS entry_name,
+        candidate || '__' || unnest([scoring || '_mean', scoring || '_std', 'fit_time_s'])
+            AS entry_name,
         unnest([mean_score, std_score, fit_time_s]) AS value
     FROM results
     WHERE scores IS NOT NULL

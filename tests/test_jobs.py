@@ -163,8 +163,11 @@ def test_merging_the_same_submissions_again_changes_nothing(spark, awkward_dir,
 
 def test_log_is_completed_after_a_stop_and_never_doubled(spark, awkward_dir, workspace):
     original = read_table(spark, awkward_dir, "run_log")
-    original.write.parquet(workspace)
+    run_log.append(original, workspace)
     entries = metric_entries(read_table(spark, awkward_dir, "cv_results"))
+    with pytest.raises(KeyboardInterrupt), publishing(spark, workspace) as unfinished:
+        entries.write.parquet(f"{unfinished}/entries")
+        raise KeyboardInterrupt
     attempts = [entries.where("run_id < 9"), entries, entries]
     added = [run_log.append_missing(some, workspace).count() for some in attempts]
     assert added[0] > 0 and added[1] > 0 and added[2] == 0
