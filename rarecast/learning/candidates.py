@@ -1,12 +1,14 @@
 """The candidate classifiers, their benchmark parameters and the ranges in which they are tuned."""
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 logger = logging.getLogger(__name__)
 
-Params = Mapping[str, int | float | str]
+Value = int | float | str
+Params = Mapping[str, Value]
 
 LOGREG = "logreg"
 RANDOM_FOREST = "random_forest"
@@ -28,6 +30,17 @@ class Range:
     log: bool = False
     choices: tuple[str, ...] | None = None
 
+    def nearest(self, value: Value) -> Value:
+        """The value, moved to the closer bound if it lies outside."""
+        return value if self.choices else min(max(value, self.low), self.high)
+
+    def position_of(self, value: Value) -> float:
+        """How far along the range a value lies, from 0 to 1."""
+        if self.choices:
+            return (self.choices.index(value) + 0.5) / len(self.choices)
+        scale = math.log if self.log else float
+        return (scale(value) - scale(self.low)) / (scale(self.high) - scale(self.low))
+
 
 # The parameters with which each candidate enters the benchmark, in the order that breaks ties.
 DEFAULT_PARAMS: Mapping[str, Params] = {
@@ -38,6 +51,16 @@ DEFAULT_PARAMS: Mapping[str, Params] = {
     LEAFWISE_BOOSTING: {"trees": 400, "leaves": 31, "rate": 0.05},
 }
 
+# What a tree parameter is when it is left out. A depth of 30 is the most that Spark ML allows.
+UNCONSTRAINED: Params = {
+    "depth": 30,
+    "min_split": 2,
+    "min_leaf": 1,
+    "row_share": 1.0,
+    "column_share": 1.0,
+    "l2": 0.0,
+}
+
 # The ranges in which each candidate's parameters are searched. Bounds are inclusive.
 _RATE = Range(0.001, 0.3, log=True)
 _SHARE = Range(0.6, 1.0)

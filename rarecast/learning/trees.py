@@ -13,13 +13,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.learning.candidates import RANDOM_FOREST, Learner, Params
+from rarecast.learning.candidates import RANDOM_FOREST, UNCONSTRAINED, Learner, Params
 from rarecast.operators.encoding import Encoder
 from rarecast.roles import ColumnRoles
 
-# The deepest tree that Spark ML can grow.
-MAX_DEPTH = 30
-
 # Boosted trees have few nodes, so they can afford twice as many split points as Spark's default.
 _BOOSTING_BINS = 64
 
@@ -45,7 +42,7 @@ class TreeModel:
 
 def tree_estimator(learner: Learner, seed: int) -> GBTClassifier | RandomForestClassifier:
     """The estimator for rows with a ``label``, a ``weight`` and the vector ``_features``."""
-    params = learner.params
+    params = {**UNCONSTRAINED, **learner.params}
     shared = {
         "featuresCol": "_features",
         "weightCol": "weight",
@@ -67,8 +64,8 @@ def tree_estimator(learner: Learner, seed: int) -> GBTClassifier | RandomForestC
             maxIter=params["trees"],
             maxBins=_BOOSTING_BINS,
             stepSize=params["rate"],
-            subsamplingRate=params.get("row_share", 1.0),
-            featureSubsetStrategy=str(float(params.get("column_share", 1.0))),
+            subsamplingRate=params["row_share"],
+            featureSubsetStrategy=str(float(params["column_share"])),
             **shared,
         )
     return estimator.setRawPredictionCol("").setProbabilityCol("_chances")
@@ -76,14 +73,14 @@ def tree_estimator(learner: Learner, seed: int) -> GBTClassifier | RandomForestC
 
 def tree_levels(params: Params) -> int:
     """The levels of all trees together, a rough measure of what a fit costs; 0 without trees."""
-    return params.get("trees", 0) * _depth(params)
+    return params.get("trees", 0) * _depth({**UNCONSTRAINED, **params})
 
 
 def _depth(params: Params) -> int:
     """Spark ML grows whole levels, so a limit on leaves is the greatest depth that keeps it."""
     if "leaves" in params:
         return int(math.log2(params["leaves"]))
-    return params.get("depth", MAX_DEPTH)
+    return params["depth"]
 
 
 def _leaf_rows(params: Params) -> int:
@@ -93,5 +90,4 @@ def _leaf_rows(params: Params) -> int:
     of ``l2`` would take over half the value of any leaf with fewer than ``4 * l2`` rows, since a
     row adds at most 1/4 to the curvature of the log loss; such leaves are not grown.
     """
-    limits = params.get("min_leaf", 1), params.get("min_split", 2) / 2, 4 * params.get("l2", 0)
-    return math.ceil(max(limits))
+    return math.ceil(max(params["min_leaf"], params["min_split"] / 2, 4 * params["l2"]))

@@ -20,8 +20,8 @@ class Settings:
     """How to split, validate and tune.
 
     Trials are judged by cross-validation or, without ``tune_by_folds``, on ``validation_share``
-    of the training rows. The first ``warm_up_trials`` are drawn uniformly and later ones are
-    steered. ``fixed_params`` are held at the given values in every candidate that has them.
+    of the training rows. Trials after the first ``warm_up_trials`` are steered by earlier
+    results. ``fixed_params`` are held at the given values in every candidate that has them.
     """
 
     seed: int = 42
