@@ -36,6 +36,17 @@ _BLOCKS = (_FURNITURE | _CONTAINERS | _PROSE) | set(
     "ul".split()
 )
 
+# Elements whose end tag may be left out, and the start tags that then end them.
+_ENDED_BY = {
+    "p": _BLOCKS - {"br"},
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
+
 # Words in a class, id or ARIA role that mark what surrounds the content.
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
@@ -139,9 +150,8 @@ class _LineReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._end_line()
-            current = self._blocks[-1].tag
-            if tag != "br" and (current == "p" or current == tag in ("dd", "dt", "li", "td", "th")):
-                self._close(current)
+            while tag in _ENDED_BY.get(self._blocks[-1].tag, ()):
+                self._close(self._blocks[-1].tag)
         self._n_tags += 1
         if tag in _VOID:
             return
