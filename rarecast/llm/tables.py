@@ -1,13 +1,20 @@
-"""The Parquet tables of a corpus folder.
+"""The Parquet tables of a corpus folder, and the tokenizer that goes with them.
 
 ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text),
 ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text). Each may have
 further columns.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` in ``data_dir``, be it one file or a folder of files."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
+    """The path of a tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
