@@ -4,11 +4,25 @@ Each takes a session and the folder that holds the tables. Where SQL can state a
 ``sql`` holds that statement for DuckDB, and the tests compare the two.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.llm import chat, decontamination, html_text, simhash, spotsigs, url_filter
-from rarecast.llm.tables import read_corpus_table
+from rarecast.llm.columns import in_fold
+from rarecast.llm.joins import row_identity
+from rarecast.llm.language import fit_languages, with_language
+from rarecast.llm.packing import pack_pieces
+from rarecast.llm.ppm import PpmModel
+from rarecast.llm.sampling import labelled_documents
+from rarecast.llm.tables import read_corpus_table, tokenizer_file
+from rarecast.llm.tokens import token_pieces, with_checksum
+from rarecast.llm.toxicity import THRESHOLD, fit_toxicity, with_toxicity
+from rarecast.llm.unigrams import UnigramModel
+from rarecast.operators.combining import never_broadcast
+
+BENCHMARK_LEAKS_SQL = (files(__package__) / "sql" / "benchmark_leaks.sql").read_text("utf-8")
 
 URL_RULES = {
     "net/": url_filter.BLOCK,
@@ -26,6 +40,16 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. The labels of a quarter are held out from the fit."""
+    documents, labels = (read_corpus_table(spark, data_dir, t) for t in ("documents", "labels"))
+    held_out = in_fold("doc_id", 4, 2)
+    model = fit_toxicity(labelled_documents(documents, labels.where(~held_out), "toxic"))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    scored = with_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of texts whose spot signatures have a similarity of 0.8 or more."""
     return spotsigs.signature_classes(read_corpus_table(spark, data_dir, "documents"))
@@ -43,6 +67,35 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under byte-level PPM and under a word unigram baseline.
+
+    Both models learn from all documents but a held-out seventh.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold("doc_id", 7, 2)
+    training = documents.where(~held_out)
+    keyed = documents.select(F.struct("doc_id", row_identity("doc_id", "text")).alias("key"), "text")
+    unigrams = UnigramModel.fit(training)
+    baseline = unigrams.score(keyed, "key").dropDuplicates(["key"])
+    scores = PpmModel.fit(training, fold_case=True).score(keyed, "key")
+    return (
+        scores.join(never_broadcast(baseline), "key")
+        .withColumn("doc_id", F.col("key.doc_id"))
+        .select(
+            *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
+            F.lit(unigrams.n_tokens).cast("bigint").alias("train_tokens"),
+            *("base_score", "score", "bits_per_byte"),
+        )
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes in sequences of 2048 tokens, with its ids' CRC-32."""
+    pieces = token_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_file())
+    return pack_pieces(with_checksum(pieces))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     pages = html_text.with_main_text(read_corpus_table(spark, data_dir, "pages"))
@@ -62,3 +115,11 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation rendered once for each participant as the assistant, with loss masks."""
     examples = chat.rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
     return chat.with_rendering(examples)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language. A fifth of the documents is held out from the fit."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold("doc_id", 5, 0)
+    identified = with_language(documents, fit_languages(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -1,7 +1,6 @@
 """Made-up texts and plain single-machine versions of shared steps."""
 
 import random
-from importlib.resources import files
 from itertools import combinations
 from string import ascii_lowercase
 
@@ -38,9 +37,8 @@ def tuples(rows):
     return sorted(map(tuple, rows.collect()), key=repr)
 
 
-def sql_result(name, folder, *tables):
+def sql_result(statement, folder, *tables):
     with duckdb.connect() as connection:
         for table in tables:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        statement = (files("rarecast.llm") / "sql" / f"{name}.sql").read_text("utf-8")
         return sorted(connection.sql(statement).fetchall(), key=repr)

@@ -5,7 +5,7 @@ import pytest
 
 from rarecast.llm import decontamination
 from rarecast.llm.decontamination import drop_contaminated, find_leaks
-from rarecast.llm.queries import benchmark_leaks
+from rarecast.llm.queries import BENCHMARK_LEAKS_SQL, benchmark_leaks
 from tests.llm.helpers import DOCUMENTS, made_up_text, sql_result, tuples, with_clashes
 
 ITEMS = "item_id bigint, text string"
@@ -59,7 +59,7 @@ def test_leaks_agree_with_trying_every_place(spark, request, monkeypatch, contai
 
 def test_query_agrees_with_sql(spark, small_dir):
     result = tuples(benchmark_leaks(spark, small_dir))
-    assert result == sql_result("benchmark_leaks", small_dir, "documents", "benchmark")
+    assert result == sql_result(BENCHMARK_LEAKS_SQL, small_dir, "documents", "benchmark")
     assert any(row[-1] for row in result)
 
 
