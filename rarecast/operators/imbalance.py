@@ -50,12 +50,21 @@ def training_sizes(folded: DataFrame, target: str, n_fits: int) -> list[ClassSiz
     return [ClassSizes(size(fit_no, 0), size(fit_no, 1)) for fit_no in range(n_fits)]
 
 
-def balanced_weight(sizes: Sequence[ClassSizes]) -> Column:
-    """The weight, by ``fit_no`` and ``label``, that gives a fit's classes equal total weight."""
-    weights = [
+def balancing_weights(sizes: Sequence[ClassSizes]) -> list[list[float | None]]:
+    """Per fit and class, the weight that gives the fit's classes equal total weight."""
+    return [
         [sum(fit) / (fit.n_classes * count) if count else None for count in fit] for fit in sizes
     ]
-    return F.get(F.get(constant(weights, "array<array<double>>"), "fit_no"), "label")
+
+
+def by_fit_and_label(numbers: Sequence[Sequence[float | None]]) -> Column:
+    """The number that belongs to a row's ``fit_no`` and ``label``."""
+    return F.get(F.get(constant(numbers, "array<array<double>>"), "fit_no"), "label")
+
+
+def balanced_weight(sizes: Sequence[ClassSizes]) -> Column:
+    """Each row's weight under ``balancing_weights``."""
+    return by_fit_and_label(balancing_weights(sizes))
 
 
 def fixed_weight(positive_weight: float = POSITIVE_WEIGHT) -> Column:
@@ -86,14 +95,16 @@ def oversample(
             f"but there are only {min(map(min, sizes))}"
         )
     links = _numbered_links(minority_rows(encoded, sizes), reach)
-    n_links = [min(fit) * min(NEIGHBOURS, min(fit) - 1) for fit in sizes]
+    counted = dict(links.groupBy("fit_no").count().collect())
+    n_links = [counted.get(fit_no, 0) for fit_no in range(len(sizes))]
     first_links = accumulate(n_links, initial=0)
     draws = stack(
         _draws(encoded.sparkSession, fit_no, fit, range(first, first + count), seed)
         for fit_no, (fit, first, count) in enumerate(zip(sizes, first_links, n_links))
     )
     between = "zip_with(base, neighbour, (start, finish) -> start + step * (finish - start))"
-    synthetic = draws.join(links, "link_no").select(
+    lookup = broadcast_if_small(links, measured_bytes(links))
+    synthetic = draws.join(lookup, ["fit_no", "link_no"]).select(
         "fit_no",
         "key",
         "label",
@@ -106,15 +117,14 @@ def oversample(
 
 
 def _numbered_links(minority: DataFrame, reach: float) -> DataFrame:
-    """The links with the features of both ends, numbered fit after fit and marked for a join."""
+    """The links with the features of both ends, numbered fit after fit."""
     partners = minority.select("fit_no", *named(neighbour_id="key", neighbour="features"))
     links = (
         nearest_neighbours(minority, NEIGHBOURS, reach)
         .join(never_broadcast(partners), ["fit_no", "neighbour_id"])
         .select("fit_no", *named(base_id="key", base="features"), "neighbour_id", "neighbour")
     )
-    numbered = with_row_number(links, "link_no", ["fit_no", "base_id", "neighbour_id"])
-    return broadcast_if_small(numbered.drop("fit_no"), measured_bytes(numbered))
+    return with_row_number(links, "link_no", ["fit_no", "base_id", "neighbour_id"])
 
 
 def _draws(spark: SparkSession, fit_no: int, fit: ClassSizes, links: range, seed: int) -> DataFrame:

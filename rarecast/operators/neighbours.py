@@ -28,6 +28,7 @@ _TIE_MARGIN = 2 * 10.0**-_DECIMALS
 
 # A cell's visitors are spread over tasks of about this many times the cell size.
 _VISITORS_PER_ROW = 8
+_CENSUS_STEP = 16
 _BLOCK_ROWS = 128
 _RUNS_PER_NEIGHBOUR = 4
 
@@ -84,8 +85,12 @@ def _with_digest(points: DataFrame) -> DataFrame:
 def _improve_abroad(
     at_home: DataFrame, cells: Cells, wanted: int, reach: float, cell_rows: int
 ) -> DataFrame:
-    """Merge what each asker found in its own cell with anything closer in other cells."""
+    """Merge what each asker found in its own cell with anything closer in other cells.
+
+    The reach is shortened only for askers that have found enough at home, so none ends up short.
+    """
     radius = f"least(radius, get(found, {wanted - 1}).squared)"
+    shortening = f"if(size(found) < {wanted}, 1D, {double(reach**2)})"
     probes = at_home.select(
         "fit_no",
         "key",
@@ -93,15 +98,18 @@ def _improve_abroad(
         *named(
             home="cell",
             radius=radius,
-            reach=f"{radius} * {double(reach**2)} + {double(_TIE_MARGIN)}",
+            reach=f"{radius} * {shortening} + {double(_TIE_MARGIN)}",
         ),
     )
+    # A few of the askers tell how busy each cell will be. That affects only the tasks' balance.
+    census = cells.within_reach(probes.where(f"xxhash64(key) % {_CENSUS_STEP} = 0"))
+    n_lanes = f"int(ceil(count(*) * {_CENSUS_STEP} / {_VISITORS_PER_ROW * cell_rows}))"
+    lanes = measured_lookup(census.groupBy("cell").agg(*named(n_lanes=n_lanes)))
     visits = cells.within_reach(probes).where("cell != home").drop("home", "reach")
-    n_lanes = f"int(ceil(count(*) / {_VISITORS_PER_ROW * cell_rows}))"
-    lanes = measured_lookup(visits.groupBy("cell").agg(*named(n_lanes=n_lanes)))
-    visitors = visits.join(lanes, "cell").withColumn("lane", F.expr("pmod(hash(key), n_lanes)"))
-    every_lane = F.expr("explode(sequence(0, n_lanes - 1))")
-    hosts = cells.points.join(lanes, "cell").withColumn("lane", every_lane)
+    own_lane = F.expr("pmod(hash(key), nvl(n_lanes, 1))")
+    every_lane = F.expr("explode(sequence(0, nvl(n_lanes, 1) - 1))")
+    visitors = visits.join(lanes, "cell", "left").withColumn("lane", own_lane)
+    hosts = cells.points.join(lanes, "cell", "left").withColumn("lane", every_lane)
     abroad = _search(visitors, hosts, ["cell", "lane"], ["fit_no", "key"], wanted)
 
     closest_first = Window.partitionBy("fit_no", "key").orderBy("other")

@@ -1,7 +1,9 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
-from rarecast.operators import combining
+from rarecast.operators import combining, imbalance
 from rarecast.operators.imbalance import oversample
 from rarecast.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from rarecast.operators.splitting import ClassSizes
@@ -63,6 +65,22 @@ def test_approximate_search_finds_nine_in_ten_neighbours(spark):
     assert np.mean([row["distance"] <= true[row["key"]][2][1] + 1e-9 for row in found]) > 0.9
 
 
+def test_an_outlier_alone_in_its_cell_keeps_its_neighbours_and_its_fit(spark, monkeypatch):
+    """Each fit has keys of its own here, so a link that strays into another fit would show."""
+    monkeypatch.setattr(imbalance, "nearest_neighbours", partial(nearest_neighbours, cell_rows=16))
+    rows = spark.range(4000, numPartitions=2).selectExpr(
+        "int(id DIV 2000) AS fit_no",
+        "id AS key",
+        "int(id % 2000 < 24) AS label",
+        "array(if(id % 2000 = 0, 2e7, sin(id)), cos(id)) AS features",
+    )
+    balanced = oversample(rows, [ClassSizes(1976, 24)] * 2, 1, APPROXIMATE_REACH).toPandas()
+    assert balanced.groupby(["fit_no", "label"]).size().tolist() == [1976] * 4
+    made = balanced[balanced.synthetic]
+    assert made.groupby("base_id").neighbour_id.nunique().tolist() == [3] * 48
+    assert ((made.base_id // 2000 == made.fit_no) & (made.neighbour_id // 2000 == made.fit_no)).all()
+
+
 @pytest.mark.parametrize(
     "query", [rebalancing.minority_neighbours, rebalancing.approx_minority_neighbours]
 )
