@@ -29,6 +29,7 @@ CLASS_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(label
 
 _ROWS_WORTH_MERGING = 2**19
 _MERGING_CELLS = 16
+_POSITIVES_PER_RANGE = 2**10
 
 
 def usable_scores(rows: DataFrame, target: str) -> DataFrame:
@@ -59,14 +60,22 @@ def merged_steps(scored: DataFrame, by: Sequence[str], n_rows: int, n_positive:
     """Fewer steps that have exactly the same ``metrics.scorer_values``.
 
     Negatives with no positive between them can share a step. With a rare positive class, that
-    lets most rows be counted before the shuffle. It takes a copy of the positives' scores in
-    every task, so it is done only if the rows are many and those labelled 1 are few enough.
+    lets most rows be counted before the shuffle, given a copy of the positives' scores in every
+    task. If those are too many to copy, the rows meet them by range of scores instead. Either way
+    the steps that are stored follow the number of positives, not that of all rows.
     """
-    if n_rows < _ROWS_WORTH_MERGING or not can_broadcast(8 * n_positive):
+    if n_rows < _ROWS_WORTH_MERGING:
         return threshold_steps(scored, by)
-    celled = scored.select(*by, "label", "score", *named(cell=score_cell(_MERGING_CELLS)))
+    if can_broadcast(8 * n_positive):
+        cells_per_unit = _MERGING_CELLS
+        counted = scored.select(*by, "score", *named(positives="label", negatives="1 - label"))
+    else:
+        # Counting equal scores first, and finer ranges, keep any one range from growing hot.
+        cells_per_unit = max(_MERGING_CELLS, n_positive // _POSITIVES_PER_RANGE)
+        counted = scored.groupBy(*by, "score").agg(*named(**CLASS_COUNTS))
+    celled = counted.select("*", *named(cell=score_cell(cells_per_unit)))
     marks = checkpoint(
-        celled.where("label = 1")
+        celled.where("positives > 0")
         .groupBy(*by, "cell")
         .agg(*named(marks="sort_array(collect_set(score))"))
     )
@@ -75,7 +84,7 @@ def merged_steps(scored: DataFrame, by: Sequence[str], n_rows: int, n_positive:
     counts = (
         with_count_below(marked, "passed", F.col("marks"), "score", longest)
         .groupBy(*by, "cell", "passed", F.expr("get(marks, passed) <=> score"))
-        .agg(*named(score="min(score)", **CLASS_COUNTS))
+        .agg(*named(score="min(score)", positives="sum(positives)", negatives="sum(negatives)"))
     )
     return _steps(counts.select(*by, "score", *CLASS_COUNTS), by)
 

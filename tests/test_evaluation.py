@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rarecast.functions.confusion import BEST_F1_STEP
+from rarecast.operators import combining, curves, importance
 from rarecast.operators.curves import merged_steps, threshold_steps
 from rarecast.operators.estimates import approximate_ranking_metrics
 from rarecast.operators.importance import permutation_importance
@@ -96,6 +97,32 @@ def test_importance_is_the_drop_expected_from_shuffling(spark, scoring):
         assert (len(row.drops), row.std_drop) == (10, pytest.approx(np.std(row.drops)))
 
 
+@pytest.mark.parametrize(("limit", "n_batches"), [(800, 2), (0, 1)])
+def test_importance_on_large_data_stores_few_steps(spark, monkeypatch, limit, n_batches):
+    rows = spark.range(4000, numPartitions=2).selectExpr(
+        "id", "int(id < 40) AS y", "sin(id) - id / 900 AS a", "cos(id) AS b"
+    )
+
+    def drops():
+        def score(table):
+            return table.withColumn("score", F.expr("1 / (1 + exp(-(a + b) / 9))"))
+
+        roles = ColumnRoles("id", "y", ["a", "b"], [])
+        return records(permutation_importance(rows, roles, score, "average_precision", 1, repeats=2))
+
+    def recording(*arguments):
+        stored.append(merged_steps(*arguments))
+        return stored[-1]
+
+    expected, stored = drops(), []
+    monkeypatch.setattr(combining, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(curves, "_ROWS_WORTH_MERGING", 0)
+    monkeypatch.setattr(importance, "merged_steps", recording)
+    assert_same_rows(drops(), expected)
+    assert len(stored) == n_batches
+    assert sum(steps.count() for steps in stored) < 4 * 3 * 40
+
+
 def test_features_without_terms_have_no_importance(spark, awkward_dir):
     scored = jobs.batch_scoring_job(spark, awkward_dir)
     scores = dict(scored.select("response_id", "score").collect())
