@@ -28,6 +28,23 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def find(self, folder: str, name: str) -> Iterator[str]:
+        """The addresses of all files of this name, at any depth and in hidden folders too."""
+        system, location = self._locate(folder)
+        waiting = [location] if system.exists(location) else []
+        while waiting:
+            for status in system.listStatus(waiting.pop()):
+                path = status.getPath()
+                if status.isDirectory():
+                    waiting.append(path)
+                elif path.getName() == name:
+                    yield path.toString()
+
+    def absolute_path(self, path: str) -> str:
+        """The path from the root of its file system, without scheme and host."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().getPath()
+
     def size_of(self, folder: str) -> int | None:
         """The bytes stored under a folder, or None if it does not exist."""
         system, location = self._locate(folder)

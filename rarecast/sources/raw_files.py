@@ -2,46 +2,62 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarecast.functions.values import named
 from rarecast.operators.combining import measured_lookup
-from rarecast.sources.files import literal_glob
+from rarecast.sources.files import Files, literal_glob
 from rarecast.sources.scratch import scratch_table
 
-
-def list_files(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
-    """The path, length and modification time of the files, without reading their content."""
-    files = _finding(spark, file_name).format("binaryFile").load(folder)
-    return files.select("path", "length", "modificationTime")
-
-
-@contextmanager
-def open_lines(spark: SparkSession, folder: str, file_name: str) -> Iterator[DataFrame]:
-    """The files' lines as ``file_path``, ``line_no`` (from 1) and ``line_text``, while in use.
-
-    A large file is read in blocks by many tasks. A line's number is its place in its block plus
-    the lines of the file's earlier blocks, so the lines themselves are never sorted.
-    """
-    located = named(
-        file_path="url_decode(replace(_metadata.file_path, '+', '%2B'))",
-        block="_metadata.file_block_start",
-        serial="monotonically_increasing_id()",
-        line_text="value",
-    )
-    last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("block"))
-    texts = _finding(spark, file_name).text(folder)
-    with scratch_table(texts.select(*located), "raw-lines") as lines:
-        shifts = (
-            lines.groupBy("file_path", "block")
-            .agg(*named(size="count(*)", last="max(serial)"))
-            .select("file_path", "block", (last_line_no - F.col("last")).alias("shift"))
+# The part of a file's address that follows the scheme and the host, without escapes.
+_PATH = "url_decode(replace(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
+
+
+@dataclass(frozen=True)
+class RawFiles:
+    """The files of one name under the ``root`` path, each as a pattern that matches only itself."""
+
+    spark: SparkSession
+    root: str
+    patterns: list[str]
+
+    @classmethod
+    def find(cls, spark: SparkSession, folder: str, file_name: str) -> "RawFiles":
+        """Search all folders, also those like ``_late`` or ``.sync`` that Spark's listing hides."""
+        files = Files(spark)
+        patterns = [literal_glob(path) for path in files.find(folder, file_name)]
+        if not patterns:
+            raise FileNotFoundError(f"the raw folder holds no file named {file_name!r}")
+        return cls(spark, files.absolute_path(folder).rstrip("/"), patterns)
+
+    def listing(self) -> DataFrame:
+        """The path, length and modification time of the files, without reading their content."""
+        files = self.spark.read.format("binaryFile").load(self.patterns)
+        return files.select("path", "length", "modificationTime")
+
+    @contextmanager
+    def open_lines(self) -> Iterator[DataFrame]:
+        """The lines as relative ``file_path``, ``line_no`` (from 1) and ``line_text``, while in use.
+
+        A large file is read in blocks by many tasks. A line's number is its place in its block plus
+        the lines of the file's earlier blocks, so the lines themselves are never sorted.
+        """
+        located = named(
+            file_path=f"substring({_PATH}, {len(self.root) + 2})",
+            block="_metadata.file_block_start",
+            serial="monotonically_increasing_id()",
+            line_text="value",
         )
-        shifted = lines.join(measured_lookup(shifts), ["file_path", "block"])
-        yield shifted.select("file_path", *named(line_no="serial + shift"), "line_text")
-
-
-def _finding(spark: SparkSession, file_name: str) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=literal_glob(file_name))
+        last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("block"))
+        texts = self.spark.read.text(self.patterns)
+        with scratch_table(texts.select(*located), "raw-lines") as lines:
+            shifts = (
+                lines.groupBy("file_path", "block")
+                .agg(*named(size="count(*)", last="max(serial)"))
+                .select("file_path", "block", (last_line_no - F.col("last")).alias("shift"))
+            )
+            shifted = lines.join(measured_lookup(shifts), ["file_path", "block"])
+            yield shifted.select("file_path", *named(line_no="serial + shift"), "line_text")

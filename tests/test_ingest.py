@@ -9,7 +9,7 @@ from rarecast.plans.ingest import destination_counts, ingest_folder, split_table
 from rarecast.queries import jobs
 from rarecast.session import session_options
 from rarecast.settings import DEFAULTS
-from rarecast.sources.raw_files import open_lines
+from rarecast.sources.raw_files import RawFiles
 from rarecast.sources.splits import fingerprint, load_splits
 from rarecast.wellbeing import ROLES, WELLBEING
 from tests.brute_force import assert_same_rows, records
@@ -39,7 +39,7 @@ def test_lines_are_numbered_across_the_blocks_of_large_files(spark, tmp_path):
         (tmp_path / name).write_bytes(ending.join(texts).encode())
     with (
         session_options(spark, {"spark.sql.files.maxPartitionBytes": "700"}),
-        open_lines(spark, str(tmp_path), "survey.csv") as lines,
+        RawFiles.find(spark, str(tmp_path), "survey.csv").open_lines() as lines,
     ):
         numbered = [(row.line_no, row.line_text) for row in sorted(lines.collect())]
     assert numbered == list(enumerate(texts, start=1)) * 2
@@ -58,6 +58,23 @@ def test_real_files_are_ingested_like_a_table_of_lines(spark, small_dir, tmp_pat
     assert grown.all_rows.count() == splits.all_rows.count() + 1
 
 
+def test_growing_folder_loses_no_file_and_keeps_its_keys(spark, tmp_path, workspace, caplog):
+    def ingest_with(*folders, header=",".join(WELLBEING.columns)):
+        for folder in folders:
+            (tmp_path / "raw" / folder).mkdir(parents=True)
+            (tmp_path / "raw" / folder / "survey.csv").write_text(f"{header}\n" + "1," * 12 + "1\n")
+        splits = ingest_folder(spark, str(tmp_path / "raw"), workspace, WELLBEING, DEFAULTS)
+        return splits, dict(splits.all_rows.select("file_path", ROLES.key).collect())
+
+    folders = ["m", "_x", ".x", "é [1] 5%+{a}"]
+    _, before = ingest_with(*folders)
+    assert before.keys() == {f"{folder}/survey.csv" for folder in folders}
+    grown, after = ingest_with("!first", header="gender,age")
+    assert before.items() < after.items() and len(set(after.values())) == 5
+    (marked,) = grown.tables["files"].where("NOT header_ok").collect()
+    assert marked.file_path == "!first/survey.csv" and marked.file_path in caplog.text
+
+
 def test_ingestion_leaves_no_copy_of_the_lines_behind(spark, awkward_dir):
     jobs.ingest_job(spark, awkward_dir)
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*-lines-*"))
