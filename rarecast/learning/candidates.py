@@ -5,6 +5,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from rarecast.learning.growing import TreeRule
+
 logger = logging.getLogger(__name__)
 
 Value = int | float | str
@@ -51,9 +53,9 @@ DEFAULT_PARAMS: Mapping[str, Params] = {
     LEAFWISE_BOOSTING: {"trees": 400, "leaves": 31, "rate": 0.05},
 }
 
-# What a tree parameter is when it is left out. A depth of 30 is the most that Spark ML allows.
+# What a tree parameter is when it is left out.
 UNCONSTRAINED: Params = {
-    "depth": 30,
+    "depth": 2**16,
     "min_split": 2,
     "min_leaf": 1,
     "row_share": 1.0,
@@ -118,6 +120,9 @@ class Learner:
         own = {name: fixed[name] for name in SEARCH_SPACES[self.candidate] if name in fixed}
         return Learner(self.candidate, {**self.params, **own})
 
+    def tree_rule(self) -> TreeRule:
+        return TreeRule(**{**UNCONSTRAINED, **self.params})
+
 
 def known_candidates(names: Sequence[str]) -> list[str]:
     """The names that are candidates, each once. Others are skipped with a warning."""

@@ -4,7 +4,8 @@ Each minimises ``c`` times the weighted sum of log losses plus half the squared
 intercept is not penalised. Spark ML fits one model at a time in about a hundred passes, so five
 folds of thirty strengths would read the rows some 15,000 times. Here one aggregation yields the
 gradients and Hessians of all of them, and Newton's method needs about ten such aggregations.
-Hessians grow with the square of the width, so wide encodings are left to Spark ML.
+Hessians grow with the square of the width, so for very wide encodings Spark ML's L-BFGS can be
+chosen instead. The solver never changes by itself.
 """
 
 import logging
@@ -29,8 +30,9 @@ from rarecast.sources.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 
+NEWTON, LBFGS = "newton", "lbfgs"
 MAX_ITERATIONS = 2000
-MAX_NEWTON_WIDTH = 256
+MAX_NEWTON_WIDTH = 1024
 
 # A fit ends with the step that is predicted to lower its objective by less than this share.
 _TOLERANCE = 1e-9
@@ -40,9 +42,16 @@ _FEW_STRENGTHS = 10
 
 # A block stays in the processor's cache while all models of its fit work through it.
 _BLOCK_BYTES = 2**18
+_BYTES_PER_TASK = 2**28
 _BLOCK_FIELDS = "fit_no bigint, n_bytes bigint, packed binary"
 
 
+def check_solver(solver: str) -> None:
+    """Refuse a name that is not one of the two solvers."""
+    if solver not in (NEWTON, LBFGS):
+        raise ValueError(f"unknown solver {solver!r}; choose {NEWTON!r} or {LBFGS!r}")
+
+
 @dataclass
 class _Descent:
     """One model on its way to the minimum. ``position`` holds the coefficients, intercept last."""
@@ -77,20 +86,22 @@ class LogisticProblem:
     each fit's features.
     """
 
-    def __init__(self, rows: DataFrame, widths: Sequence[int]) -> None:
-        self._widths = widths
-        self._is_wide = max(widths) > MAX_NEWTON_WIDTH
+    def __init__(self, rows: DataFrame, widths: Sequence[int], solver: str = NEWTON) -> None:
+        check_solver(solver)
+        if solver == NEWTON and max(widths) > MAX_NEWTON_WIDTH:
+            raise ValueError(f"{max(widths)} columns need the solver {LBFGS!r}")
+        self._widths, self._by_newton = widths, solver == NEWTON
         rows = rows.select("fit_no", "label", "weight", "features")
-        self._stored = checkpoint(rows if self._is_wide else rows.mapInArrow(_pack, _BLOCK_FIELDS))
+        self._stored = _packed(rows) if self._by_newton else checkpoint(rows)
 
     def solve(self, strengths: Sequence[float]) -> list[list[np.ndarray]]:
         """The coefficients, intercept last, for each fit and each value of ``c``."""
         starts = [np.zeros(width + 1) for width in self._widths]
-        if len(strengths) > _FEW_STRENGTHS and not self._is_wide:
+        if len(strengths) > _FEW_STRENGTHS and self._by_newton:
             starts = [found for (found,) in self.solve([median(strengths)])]
         descents = [_Descent(no, c, start) for no, start in enumerate(starts) for c in strengths]
-        if self._is_wide:
-            fit_one = partial(_fit_wide, self._stored)
+        if not self._by_newton:
+            fit_one = partial(_fit_by_lbfgs, self._stored)
             found = in_parallel(self._stored.sparkSession, fit_one, descents)
         else:
             found = _descend_together(self._stored, descents)
@@ -98,6 +109,13 @@ class LogisticProblem:
         return [found[first : first + per_fit] for first in range(0, len(found), per_fit)]
 
 
+def _packed(rows: DataFrame) -> DataFrame:
+    """Stored blocks of rows. Every task sends a set of sums per model, so small ones are merged."""
+    blocks = checkpoint(rows.mapInArrow(_pack, _BLOCK_FIELDS))
+    for_size = blocks.selectExpr(f"nvl(sum(n_bytes), 0) DIV {_BYTES_PER_TASK}").first()[0]
+    return blocks.coalesce(max(for_size, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn rows into compressed matrices of label, weight, features and a 1 for the intercept."""
     for batch in batches:
@@ -117,8 +135,6 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _descend_together(blocks: DataFrame, descents: Sequence[_Descent]) -> list[np.ndarray]:
-    # Every task sends one set of sums per model, so there is only one task per core.
-    blocks = blocks.coalesce(blocks.sparkSession.sparkContext.defaultParallelism)
     for _ in range(MAX_ITERATIONS):
         asked = defaultdict(dict)
         for model_no, descent in enumerate(descents):
@@ -164,7 +180,7 @@ def _derivatives(block: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     return np.concatenate([[loss], gradient, (scaled.T @ scaled).ravel()])
 
 
-def _fit_wide(rows: DataFrame, wanted: _Descent) -> np.ndarray:
+def _fit_by_lbfgs(rows: DataFrame, wanted: _Descent) -> np.ndarray:
     """Spark ML averages the loss, so its penalty is divided by the total weight."""
     own = rows.where(f"fit_no = {wanted.fit_no}")
     total_weight = own.selectExpr("sum(weight)").first()[0]

@@ -1,40 +1,39 @@
 """Fitting a candidate: encode the training rows, treat the imbalance, run the learner."""
 
-import math
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import chain
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from rarecast.concurrency import in_parallel
 from rarecast.functions.values import quoted
+from rarecast.learning.binning import fit_binnings
 from rarecast.learning.candidates import DEPTHWISE_BOOSTING, LOGREG, Learner
+from rarecast.learning.ensembles import Ensemble, fit_together
 from rarecast.learning.linear import LinearModel
-from rarecast.learning.logistic import LogisticProblem
-from rarecast.learning.trees import TreeModel, tree_estimator
+from rarecast.learning.logistic import NEWTON, LogisticProblem
+from rarecast.learning.shards import Shards, deal_into_shards
+from rarecast.learning.trees import TreeModel
 from rarecast.operators.combining import spread
 from rarecast.operators.encoding import Encoder, as_single_fit, encode_training_rows, fit_encoders
 from rarecast.operators.imbalance import (
-    balanced_weight,
+    POSITIVE_WEIGHT,
+    balancing_weights,
+    by_fit_and_label,
     check_strategy,
-    fixed_weight,
     oversample,
     training_sizes,
 )
 from rarecast.operators.neighbours import APPROXIMATE_REACH
 from rarecast.operators.splitting import ClassSizes
 from rarecast.roles import ColumnRoles
-from rarecast.sources.scratch import checkpoint
 
 Model = LinearModel | TreeModel
 
 _NEIGHBOUR_REACH = {"smote": 1.0, "approximate_smote": APPROXIMATE_REACH}
-_PARTITION_SCALE = 48
-_VALUES_PER_PARTITION = 2**23
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,7 @@ class TrainingSets:
     """The encoded rows of one or more fits. Fit ``i`` has seen nothing of the rows of fold ``i``.
 
     ``folded`` holds the raw rows that they were made from. The sets depend on neither the
-    candidate nor its parameters, so all of those share them.
+    candidate nor its parameters, so all of those share them, and the ``seconds`` that they took.
     """
 
     roles: ColumnRoles
@@ -50,16 +49,21 @@ class TrainingSets:
     encoders: Sequence[Encoder]
     sizes: Sequence[ClassSizes]
     rows: DataFrame
+    seconds: float
     weighted: bool = False
+    oversampled: bool = False
+    solver: str = NEWTON
 
     @classmethod
     def of_folds(cls, folded: DataFrame, roles: ColumnRoles, n_fits: int) -> Self:
         """One set for each of the first ``n_fits`` folds of labelled rows."""
+        started = time.monotonic()
         folded = folded.select(roles.key, "fold", *map(quoted, roles.answers_of(folded)))
         sizes = training_sizes(folded, roles.target, n_fits)
         folded = spread(folded, roles.key, sum(sizes[0]))
         encoders = fit_encoders(folded, roles, n_fits)
-        return cls(roles, folded, encoders, sizes, encode_training_rows(folded, roles, encoders))
+        rows = encode_training_rows(folded, roles, encoders)
+        return cls(roles, folded, encoders, sizes, rows, time.monotonic() - started)
 
     @classmethod
     def of_all(cls, train: DataFrame, roles: ColumnRoles) -> Self:
@@ -72,7 +76,10 @@ class TrainingSets:
         if any(fit.n_classes < 2 for fit in self.sizes):
             raise ValueError(f"training needs rows of both classes, but has {list(self.sizes)}")
         if reach := _NEIGHBOUR_REACH.get(strategy):
-            return replace(self, rows=oversample(self.rows, self.sizes, seed, reach))
+            started = time.monotonic()
+            rows = oversample(self.rows, self.sizes, seed, reach)
+            seconds = self.seconds + time.monotonic() - started
+            return replace(self, rows=rows, seconds=seconds, oversampled=True)
         return replace(self, weighted=strategy == "class_weight")
 
     def fit_linear(self, strengths: Sequence[float]) -> list[list[LinearModel]]:
@@ -82,50 +89,63 @@ class TrainingSets:
             for encoder, fitted in zip(self.encoders, self._logistic_problem.solve(strengths))
         ]
 
-    def fit_trees(self, learner: Learner, fit_no: int, seed: int) -> TreeModel:
-        """A tree candidate's model for one fit."""
-        rows = self.vector_tables[fit_no].withColumn("weight", self._weight(learner.candidate))
-        return TreeModel(self.roles, self.encoders[fit_no], tree_estimator(learner, seed).fit(rows))
+    def fit_trees(
+        self, learners: Sequence[Learner], seed: int, exact_leaves: bool = False
+    ) -> list[list[tuple[TreeModel, float]]]:
+        """Per fit, each tree learner's model and the seconds that tasks spent on it."""
+        ensembles = [
+            [
+                Ensemble(fit_no, learner.tree_rule(), self._class_weights(learner.candidate)[fit_no])
+                for learner in learners
+            ]
+            for fit_no in range(len(self.encoders))
+        ]
+        fit_together(self._shards, list(chain.from_iterable(ensembles)), seed, exact_leaves)
+
+        def fitted(own: Ensemble) -> tuple[TreeModel, float]:
+            encoding = self.encoders[own.fit_no], self._shards.binnings[own.fit_no]
+            return TreeModel(self.roles, *encoding, own.groves, own.rule.is_boosted), own.task_seconds
+
+        return [list(map(fitted, of_fit)) for of_fit in ensembles]
+
+    def fit(self, learner: Learner, seed: int, exact_leaves: bool = False) -> Model:
+        """The learner's model of the first set."""
+        if learner.candidate == LOGREG:
+            return self.fit_linear([learner.params["c"]])[0][0]
+        model, _ = self.fit_trees([learner], seed, exact_leaves)[0][0]
+        return model
 
     @cached_property
-    def vector_tables(self) -> list[DataFrame]:
-        """Each fit's rows as Spark ML takes them, computed once."""
-        return in_parallel(self.rows.sparkSession, self._vector_table, range(len(self.encoders)))
-
-    def _vector_table(self, fit_no: int) -> DataFrame:
-        """Tree learners sample rows by position, so the layout must depend on the rows alone.
-
-        They also run a job for every level of every tree. Small sets that are fitted side by side
-        get few partitions, since the tasks would cost more than their work.
-        """
-        n_rows = sum(self.sizes[fit_no])
-        for_speed = math.sqrt(n_rows / len(self.sizes)) / _PARTITION_SCALE
-        for_memory = n_rows * len(self.encoders[fit_no].terms) / _VALUES_PER_PARTITION
-        return checkpoint(
-            self.rows.where(f"fit_no = {fit_no}")
-            .repartition(math.ceil(max(for_speed, for_memory)), "key")
-            .sortWithinPartitions("key", "label", "features")
-            .select("fit_no", "label", array_to_vector(F.col("features")).alias("_features"))
-        )
+    def _shards(self) -> Shards:
+        real = encode_training_rows(self.folded, self.roles, self.encoders)
+        n_rows = max(2 * max(fit) if self.oversampled else sum(fit) for fit in self.sizes)
+        return deal_into_shards(self.rows, fit_binnings(real, self.encoders, self.sizes), n_rows)
 
     @cached_property
     def _logistic_problem(self) -> LogisticProblem:
-        rows = self.rows.withColumn("weight", self._weight(LOGREG))
-        return LogisticProblem(rows, [len(encoder.terms) for encoder in self.encoders])
+        rows = self.rows.withColumn("weight", by_fit_and_label(self._class_weights(LOGREG)))
+        return LogisticProblem(rows, [len(encoder.terms) for encoder in self.encoders], self.solver)
 
-    def _weight(self, candidate: str) -> Column:
+    def _class_weights(self, candidate: str) -> list[list[float]]:
         """Class weights are balanced, except that depthwise boosting uses a fixed weight."""
-        if not self.weighted:
-            return F.lit(1.0)
-        return fixed_weight() if candidate == DEPTHWISE_BOOSTING else balanced_weight(self.sizes)
+        if self.weighted and candidate != DEPTHWISE_BOOSTING:
+            return balancing_weights(self.sizes)
+        return [[1.0, POSITIVE_WEIGHT if self.weighted else 1.0]] * len(self.sizes)
 
 
 def fit_model(
-    train: DataFrame, roles: ColumnRoles, learner: Learner, strategy: str, seed: int
+    train: DataFrame,
+    roles: ColumnRoles,
+    learner: Learner,
+    strategy: str,
+    seed: int,
+    solver: str = NEWTON,
+    exact_leaves: bool = False,
 ) -> Model:
-    """Fit encoding and learner on the labelled rows. Rebalancing is no part of the model."""
+    """Fit encoding and learner on the labelled rows. Rebalancing is no part of the model.
+
+    ``solver`` is for logistic regression. ``exact_leaves`` is for boosting; see ``fit_together``.
+    """
     check_strategy(strategy)
     sets = TrainingSets.of_all(train, roles).rebalanced(strategy, seed)
-    if learner.candidate == LOGREG:
-        return sets.fit_linear([learner.params["c"]])[0][0]
-    return sets.fit_trees(learner, 0, seed)
+    return replace(sets, solver=solver).fit(learner, seed, exact_leaves)

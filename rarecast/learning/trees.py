@@ -1,93 +1,115 @@
-"""The tree candidates as Spark ML estimators, and fitted ensembles that score raw rows."""
+"""Fitted tree ensembles: scoring raw rows with them, and their trees as tables."""
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarecast.learning.candidates import RANDOM_FOREST, UNCONSTRAINED, Learner, Params
+from rarecast.functions.matrices import as_matrix
+from rarecast.functions.values import constant
+from rarecast.learning.binning import Binning
+from rarecast.learning.groves import Grove, Router, as_rows
+from rarecast.learning.growing import LEAF
 from rarecast.operators.encoding import Encoder
 from rarecast.roles import ColumnRoles
 
-# Boosted trees have few nodes, so they can afford twice as many split points as Spark's default.
-_BOOSTING_BINS = 64
+# Trees are copied to every executor. Their size depends on that of a shard, not of the table.
+MAX_MODEL_BYTES = 2**29
+
+_TREE_FIELDS = (
+    "grove_no int, tree_no int, splits array<int>, values array<double>, n_rows array<bigint>"
+)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TreeModel:
-    """An ensemble together with the encoding that it was trained on."""
+    """Trees with their encoding. Boosted leaves add up to log-odds; a forest's are averaged."""
 
     roles: ColumnRoles
     encoder: Encoder
-    ensemble: GBTClassificationModel | RandomForestClassificationModel
+    binning: Binning
+    groves: Sequence[Grove]
+    is_boosted: bool
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each raw row's chance of label 1 as ``score``."""
         self.roles.features_of(rows)
-        encoded = rows.withColumn("_features", array_to_vector(self.encoder.vector()))
+        return rows.withColumn("score", scores_of_each([self])[0])
+
+    def tree_table(self, spark: SparkSession) -> DataFrame:
+        """One row per tree, with its nodes in lists; ``read_groves`` takes it back."""
+        trees = []
+        for grove_no, grove in enumerate(self.groves):
+            for splits, values, n_rows in zip(*grove):
+                used = slice(2 * np.count_nonzero(splits != LEAF) + 1)
+                trees.append((grove_no, len(trees), splits[used], values[used], n_rows[used]))
+        names = [field.split()[0] for field in _TREE_FIELDS.split(",")]
+        return spark.createDataFrame(pa.table(list(map(list, zip(*trees))), names), _TREE_FIELDS)
+
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """One row per node, in raw units.
+
+        A row goes to ``left_no`` if its filled ``feature`` is at most the ``threshold`` or differs
+        from the ``category``, and else to ``right_no``. ``n_rows`` counts the training rows there.
+        """
+        tests = []
+        for term_no, cut in self.binning.splits[["term", "threshold"]].tolist():
+            term = self.encoder.terms[term_no]
+            threshold = cut * term.spread + term.center if term.category is None else None
+            tests.append({"feature": term.feature, "threshold": threshold, "category": term.category})
+        described = constant(tests, "array<struct<feature string, threshold double, category string>>")
+        is_split = f"node.splits != {LEAF}"
+        splits_so_far = f"count_if({is_split}) OVER (PARTITION BY tree_no ORDER BY node_no)"
         return (
-            self.ensemble.transform(encoded)
-            .withColumn("score", vector_to_array(F.col("_chances"))[1])
-            .drop("_features", "_chances")
+            self.tree_table(spark)
+            .selectExpr("tree_no", "posexplode(arrays_zip(splits, values, n_rows)) AS (node_no, node)")
+            .withColumn("test", F.get(described, "node.splits"))
+            .withColumn("right_no", F.expr(f"if({is_split}, int(2 * {splits_so_far}), NULL)"))
+            .selectExpr(
+                *("tree_no", "node_no", "test.*", "right_no - 1 AS left_no", "right_no"),
+                "node.n_rows",
+                f"if({is_split}, NULL, node.values) AS leaf_value",
+            )
         )
 
 
-def tree_estimator(learner: Learner, seed: int) -> GBTClassifier | RandomForestClassifier:
-    """The estimator for rows with a ``label``, a ``weight`` and the vector ``_features``."""
-    params = {**UNCONSTRAINED, **learner.params}
-    shared = {
-        "featuresCol": "_features",
-        "weightCol": "weight",
-        "predictionCol": "",
-        "maxDepth": _depth(params),
-        "minInstancesPerNode": _leaf_rows(params),
-        "seed": seed,
-    }
-    if learner.candidate == RANDOM_FOREST:
-        # Cached node ids keep the growing trees from being sent to the tasks at every level.
-        estimator = RandomForestClassifier(
-            numTrees=params["trees"],
-            featureSubsetStrategy=params["features"],
-            cacheNodeIds=True,
-            **shared,
-        )
-    else:
-        estimator = GBTClassifier(
-            maxIter=params["trees"],
-            maxBins=_BOOSTING_BINS,
-            stepSize=params["rate"],
-            subsamplingRate=params["row_share"],
-            featureSubsetStrategy=str(float(params["column_share"])),
-            **shared,
-        )
-    return estimator.setRawPredictionCol("").setProbabilityCol("_chances")
-
+def read_groves(spark: SparkSession, path: str) -> list[Grove]:
+    """The trees of a stored ``tree_table``."""
+    stored = spark.read.schema(_TREE_FIELDS).parquet(path).toArrow().sort_by("tree_no")
+    groves = []
+    for _, trees in groupby(stored.to_pandas().itertuples(index=False), key=lambda tree: tree[0]):
+        _, _, splits, values, n_rows = zip(*trees)
+        groves.append(Grove(as_rows(splits, LEAF, np.int32), as_rows(values, 0, float), as_rows(n_rows, 0, int)))
+    return groves
 
-def tree_levels(params: Params) -> int:
-    """The levels of all trees together, a rough measure of what a fit costs; 0 without trees."""
-    return params.get("trees", 0) * _depth({**UNCONSTRAINED, **params})
 
+def scores_of_each(models: Sequence[TreeModel]) -> Column:
+    """A raw row's scores under models of the same fit, as an array."""
+    n_bytes = sum(grove.n_bytes for model in models for grove in model.groves)
+    if n_bytes > MAX_MODEL_BYTES:
+        raise ValueError(
+            f"the trees take {n_bytes >> 20} MiB, too much to copy to every executor; "
+            "lower trees or depth, or raise min_leaf"
+        )
+    binning, ensembles = models[0].binning, [(model.groves, model.is_boosted) for model in models]
 
-def _depth(params: Params) -> int:
-    """Spark ML grows whole levels, so a limit on leaves is the greatest depth that keeps it."""
-    if "leaves" in params:
-        return int(math.log2(params["leaves"]))
-    return params["depth"]
+    def score(vectors: pa.Array) -> pa.Array:
+        return _scores(vectors, binning, ensembles)
 
+    return F.arrow_udf(score, "array<double>")(models[0].encoder.vector())
 
-def _leaf_rows(params: Params) -> int:
-    """The fewest rows in a leaf, which also stands in for two limits that Spark ML lacks.
 
-    A node with fewer than ``min_split`` rows cannot fill two leaves of half that size. A penalty
-    of ``l2`` would take over half the value of any leaf with fewer than ``4 * l2`` rows, since a
-    row adds at most 1/4 to the curvature of the log loss; such leaves are not grown.
-    """
-    return math.ceil(max(params["min_leaf"], params["min_split"] / 2, 4 * params["l2"]))
+def _scores(
+    vectors: pa.Array, binning: Binning, ensembles: Sequence[tuple[Sequence[Grove], bool]]
+) -> pa.Array:
+    router, scores = Router(binning.bins_of(as_matrix(vectors)), binning), []
+    for groves, is_boosted in ensembles:
+        total = sum(map(router.total, groves))
+        n_trees = sum(len(grove.splits) for grove in groves)
+        scores.append(np.exp(-np.logaddexp(0, -total)) if is_boosted else total / n_trees)
+    offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(scores)
+    return pa.ListArray.from_arrays(offsets, np.column_stack(scores).clip(0, 1).ravel())

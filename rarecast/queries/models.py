@@ -13,7 +13,6 @@ from rarecast.operators.metrics import ranking_metrics
 from rarecast.operators.ordering import with_place_among_few
 from rarecast.settings import DEFAULTS
 from rarecast.sources import models
-from rarecast.sources.published import publishing
 from rarecast.sources.scratch import scratch_folder
 from rarecast.sources.tables import read_table
 from rarecast.wellbeing import ROLES
@@ -34,11 +33,7 @@ def weighted_logreg_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_logreg_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout scores of an oversampled logistic regression, after saving and reloading it."""
-    workspace = scratch_folder(spark, "workspace")
-    fitted = _fitted(spark, data_dir, candidates.LOGREG, "smote")
-    with publishing(spark, models.model_output(workspace, models.BASELINE)) as folder:
-        models.save_model(spark, folder, fitted, {"imbalance_strategy": "smote"})
-    reloaded = models.load_model(spark, workspace).model
+    reloaded = _saved_and_reloaded(spark, _fitted(spark, data_dir, candidates.LOGREG, "smote"))
     return reloaded.score(read_table(spark, data_dir, "holdout")).select(ROLES.key, "score")
 
 
@@ -62,6 +57,23 @@ def leafwise_boosting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout_scores(spark, data_dir, candidates.LEAFWISE_BOOSTING, "class_weight")
 
 
+def boosted_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of saved boosted trees of up to 31 penalised leaves with at least 20 rows each."""
+    responses = read_table(spark, data_dir, "responses")
+    learner = candidates.Learner.default(candidates.LEAFWISE_BOOSTING, {"min_leaf": 20, "l2": 1.0})
+    model = fit_model(responses, ROLES, learner, "class_weight", DEFAULTS.seed, exact_leaves=True)
+    return _saved_and_reloaded(spark, model).nodes(spark)
+
+
+def forest_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of a saved forest with separate limits on depth, split size and leaf size."""
+    responses = read_table(spark, data_dir, "responses")
+    limits = {"depth": 20, "min_split": 20, "min_leaf": 5}
+    learner = candidates.Learner.default(candidates.RANDOM_FOREST, limits)
+    model = fit_model(responses, ROLES, learner, "none", DEFAULTS.seed)
+    return _saved_and_reloaded(spark, model).nodes(spark)
+
+
 def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved models, placed by their average precision on the holdout."""
     saved = models.models_from_terms(read_table(spark, data_dir, "model_terms"), ROLES)
@@ -92,6 +104,12 @@ def _fitted(spark: SparkSession, data_dir: str, candidate: str, strategy: str) -
     return fit_model(responses, ROLES, learner, strategy, DEFAULTS.seed)
 
 
+def _saved_and_reloaded(spark: SparkSession, model: Model) -> Model:
+    workspace = scratch_folder(spark, "workspace")
+    models.publish_model(spark, workspace, models.BASELINE, model, {})
+    return models.load_model(spark, workspace).model
+
+
 def _holdout_scores(spark: SparkSession, data_dir: str, candidate: str, strategy: str) -> DataFrame:
     model = _fitted(spark, data_dir, candidate, strategy)
     return model.score(read_table(spark, data_dir, "holdout")).select(ROLES.key, "score")

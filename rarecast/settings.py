@@ -7,6 +7,7 @@ from typing import Any
 
 from rarecast.dataset import Dataset
 from rarecast.learning.candidates import DEFAULT_PARAMS, SEARCH_SPACES, Params
+from rarecast.learning.logistic import NEWTON, check_solver
 from rarecast.operators.imbalance import check_strategy
 from rarecast.operators.metrics import check_scoring
 from rarecast.operators.splitting import check_fold_count, check_share
@@ -21,7 +22,8 @@ class Settings:
 
     Trials are judged by cross-validation or, without ``tune_by_folds``, on ``validation_share``
     of the training rows. Trials after the first ``warm_up_trials`` are steered by earlier
-    results. ``fixed_params`` are held at the given values in every candidate that has them.
+    results; ``trials_at_once`` of them start together and share their passes over the rows.
+    ``fixed_params`` are held at the given values in every candidate that has them.
     """
 
     seed: int = 42
@@ -31,10 +33,12 @@ class Settings:
     scoring: str = "average_precision"
     imbalance_strategy: str = "smote"
     candidates: Sequence[str] = tuple(DEFAULT_PARAMS)
+    logreg_solver: str = NEWTON
     n_trials: int = 30
     timeout_seconds: float = 300.0
     direction: str = "maximize"
     warm_up_trials: int = 10
+    trials_at_once: int = 10
     tune_by_folds: bool = True
     fixed_params: Params = field(default_factory=dict)
 
@@ -44,9 +48,10 @@ class Settings:
         check_fold_count(self.cv_folds)
         check_scoring(self.scoring)
         check_strategy(self.imbalance_strategy)
+        check_solver(self.logreg_solver)
         if not any(name in DEFAULT_PARAMS for name in self.candidates):
             raise ValueError(f"no known candidate is left; choose from {[*DEFAULT_PARAMS]}")
-        for budget in ("n_trials", "timeout_seconds", "warm_up_trials"):
+        for budget in ("n_trials", "timeout_seconds", "warm_up_trials", "trials_at_once"):
             if not getattr(self, budget) >= 1:
                 raise ValueError(f"{budget} must be at least 1, not {getattr(self, budget)}")
         if self.direction not in DIRECTIONS:

@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from rarecast.learning.prepared import Prepared
 from rarecast.operators.benchmarks import compare_runs, metric_entries
 from rarecast.operators.curves import usable_scores
 from rarecast.operators.trials import best_trials
@@ -23,7 +24,7 @@ from rarecast.sources.published import current_version, publishing
 from rarecast.sources.splits import fingerprint
 from rarecast.sources.tables import read_table
 from rarecast.wellbeing import ROLES, WELLBEING
-from tests.brute_force import column, records
+from tests.brute_force import column, labelled, records, roc_auc
 
 # Small ensembles and budgets: these tests are about what the jobs store, not how well they learn.
 BRIEF = Settings(cv_folds=2, n_trials=2, fixed_params={"trees": 3})
@@ -80,7 +81,8 @@ def test_training_and_tuning_store_models_summaries_and_log(spark, responses, wo
     with pytest.raises(FileNotFoundError):
         load_fold_results(spark, workspace)
     settings = replace(BRIEF, candidates=["svm", *DEFAULTS.candidates])
-    board = train(responses, workspace, ROLES, settings).orderBy("place").collect()
+    prepared = Prepared(responses, ROLES, settings)
+    board = train(prepared, workspace).orderBy("place").collect()
     assert "Skipping 'svm'" in caplog.text
     assert sorted(row.candidate for row in board) == sorted(DEFAULTS.candidates)
     means = [row.mean_score for row in board]
@@ -89,7 +91,7 @@ def test_training_and_tuning_store_models_summaries_and_log(spark, responses, wo
     assert [entry["name"] for entry in benchmark["candidates"]] == [row.candidate for row in board]
     assert load_model(spark, workspace).setup["candidate"] == benchmark["best"]["name"]
 
-    trials = tune(responses, load_fold_results(spark, workspace), workspace, ROLES, settings)
+    trials = tune(prepared, load_fold_results(spark, workspace), workspace)
     (best,) = best_trials(trials).collect()
     assert document(spark, workspace, "models/final", "tuning.json") == {
         "candidate": board[0].candidate,
@@ -188,8 +190,27 @@ def test_every_logged_model_gets_its_own_card(spark, awkward_dir, workspace):
         assert "chosen on the test rows" in card and "| weighted avg |" in card
 
 
-@pytest.mark.slow
 def test_full_size_benchmark_separates_the_classes(spark, medium_dir):
     for row in jobs.train_job(spark, medium_dir).collect():
         assert len(row.per_fold) == 5
         assert (0.3 if row.candidate == "logreg" else 0.55) <= row.mean_score < 0.95
+
+
+def test_reloaded_trees_are_evaluated_from_their_own_scores(spark, medium_dir):
+    found = jobs.tree_evaluate_job(spark, medium_dir).toPandas().set_index(["section", "subject"]).value
+    forms = labelled(medium_dir, "holdout")
+    labels = column(forms, "depression_label")
+    scores = found["score"][column(forms, "response_id").astype(str)].to_numpy()
+    assert len(found) == len(forms) + 11 + 2 * 12
+    assert found["metric", "roc_auc"] == pytest.approx(roc_auc(labels, scores))
+    assert found["metric", "tp"] == labels[scores >= found["metric", "threshold"]].sum()
+    assert found["metric", "roc_auc"] >= 0.93 and 0.55 <= found["metric", "pr_auc"] <= 0.95
+    important = {feature for feature, drop in found["mean_drop"].items() if drop > 0.2}
+    assert important == {"sleep_hours", "daily_social_media_hours", "stress_level", "anxiety_level"}
+
+
+def test_whole_run_with_the_default_settings_reaches_steered_trials(spark, small_dir):
+    (run,) = jobs.run_all_job(spark, small_dir).collect()
+    assert run.winner in DEFAULTS.candidates
+    assert run.n_trials > DEFAULTS.warm_up_trials
+    assert run.roc_auc > 0.5

@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -5,7 +7,6 @@ from rarecast.learning import logistic
 from rarecast.learning.candidates import DEFAULT_PARAMS, Learner
 from rarecast.learning.linear import LinearModel
 from rarecast.learning.training import fit_model
-from rarecast.learning.trees import tree_estimator
 from rarecast.operators.encoding import Encoder
 from rarecast.queries import models
 from rarecast.sources.models import BASELINE, FINAL, load_model, model_output, save_model
@@ -34,11 +35,11 @@ def test_coefficients_minimise_the_penalised_log_loss(spark, request, tables):
     np.testing.assert_allclose(column(found, "coefficient"), np.roll(expected, 1), atol=1e-6)
 
 
-@pytest.mark.parametrize(("newton_width", "tolerance"), [(256, 1e-7), (0, 1e-3)])
+@pytest.mark.parametrize(("solver", "tolerance"), [("newton", 1e-7), ("lbfgs", 1e-3)])
 def test_weighted_scores_are_those_of_the_exact_minimiser(
-    spark, small_dir, monkeypatch, newton_width, tolerance
+    spark, small_dir, monkeypatch, solver, tolerance
 ):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_WIDTH", newton_width)
+    monkeypatch.setattr(models, "fit_model", partial(fit_model, solver=solver))
     forms = labelled(small_dir)
     encode, labels = fit_encoding(forms), column(forms, "depression_label")
     exact = brute_force.fit_logistic(encode(forms), labels, brute_force.balanced_weights(labels))
@@ -121,12 +122,6 @@ def test_model_of_other_splits_is_passed_over(spark, workspace):
         load_model(spark, workspace, {"seed": 3})
 
 
-@pytest.mark.parametrize(("leaves", "depth"), [(15, 3), (16, 4), (31, 4), (127, 6)])
-def test_limit_on_leaves_is_kept(spark, leaves, depth):
-    learner = Learner.default("leafwise_boosting", {"leaves": leaves})
-    assert tree_estimator(learner, seed=1).getMaxDepth() == depth
-
-
 def test_training_refuses_one_class_or_an_unknown_strategy(responses):
     learner = Learner.default("logreg")
     with pytest.raises(ValueError, match="both classes"):
@@ -135,7 +130,6 @@ def test_training_refuses_one_class_or_an_unknown_strategy(responses):
         fit_model(responses, ROLES, learner, "undersample", seed=42)
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize(
     "query",
     [
