@@ -24,13 +24,24 @@ def bounded_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
         start = stop
 
 
+def in_steps(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
+    """A batch in runs of about ``max_bytes``.
+
+    Arrow would keep the memory that a run has freed, also while the worker idles between stages,
+    so it is handed back after each.
+    """
+    for run in bounded_slices(texts, max_bytes):
+        yield texts[run]
+        pa.default_memory_pool().release_unused()
+
+
 def map_texts(
     text: Column, compute: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int
 ) -> Column:
     """Apply a function from non-null texts to values, giving it about ``max_bytes`` at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[run]) for run in bounded_slices(texts, max_bytes)])
+        return pa.concat_arrays([compute(some) for some in in_steps(texts, max_bytes)])
 
     return F.arrow_udf(apply, returns)(text)
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.llm.batches import bounded_slices, code_points, count_distinct
+from rarecast.llm.batches import code_points, count_distinct, in_steps
 
 MAX_LENGTH = 3
 BUCKET_BITS = 18
@@ -57,8 +57,8 @@ def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     counts = np.zeros(N_BUCKETS + 1, np.int64)
     for batch in batches:
         counts[-1] += len(batch)
-        for run in bounded_slices(batch[0], BYTES_PER_STEP):
-            np.add.at(counts, ngram_counts(batch[0][run].to_pylist()).buckets, 1)
+        for texts in in_steps(batch[0], BYTES_PER_STEP):
+            np.add.at(counts, ngram_counts(texts.to_pylist()).buckets, 1)
     used = np.flatnonzero(counts)
     yield pa.record_batch({"bucket": used, "count": counts[used]})
 

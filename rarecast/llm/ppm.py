@@ -28,7 +28,7 @@ ALPHABET = 256
 # UTF-8 never uses this byte, so it can stand for the end of a text and for what precedes it.
 BOUNDARY = b"\xff"
 
-_BYTES_PER_STEP = 2**22
+_BYTES_PER_STEP = 2**21
 
 
 @dataclass(frozen=True)

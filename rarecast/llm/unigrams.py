@@ -24,7 +24,7 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
     yield words, np.searchsorted(text_no, np.arange(len(texts)))
 
 
-_TOKENS = Units("string", _tokens, 2**23)
+_TOKENS = Units("string", _tokens, 6 * 2**20)
 
 
 @dataclass(frozen=True)

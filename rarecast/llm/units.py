@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.llm.batches import bounded_slices, map_texts
+from rarecast.llm.batches import in_steps, map_texts
 from rarecast.llm.joins import Lookup
 from rarecast.operators.combining import measured_bytes, never_broadcast
 from rarecast.sources.scratch import checkpoint, scratch_table
@@ -113,8 +113,8 @@ def _greatest_magnitude_left_out(values: DataFrame) -> int:
 def _count_in_task(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
-        for run in bounded_slices(batch[0], units.bytes_per_step):
-            for chunk, _ in units.split(batch[0][run]):
+        for texts in in_steps(batch[0], units.bytes_per_step):
+            for chunk, _ in units.split(texts):
                 counted = pa.table(pc.value_counts(chunk).flatten(), names=["unit", "count"])
                 by_unit = pa.concat_tables([*held, counted]).group_by("unit", use_threads=False)
                 held = [by_unit.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})]
