@@ -7,12 +7,14 @@ and the sums over all rows set the leaves' values and enforce the limits on thei
 and every learner advances in each pass, so 400 trees take nine passes, however many models grow.
 """
 
+import math
 import pickle
 import time
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,9 @@ from rarecast.learning.growing import TreeRule
 from rarecast.learning.shards import SHARD_FIELDS, Job, Shard, Shards, leaf_values
 from rarecast.sources.scratch import checkpoint
 
-TREES_PER_PASS = 50
+# A model's trees are grown in this many turns, unless a turn would then leave these bounds.
+TURNS = 8
+MIN_TREES_PER_TURN, MAX_TREES_PER_TURN = 20, 100
 
 _TOLERANCE = 1e-8
 _PASS_FIELDS = f"{SHARD_FIELDS}, model_no bigint, sums array<double>, grown binary"
@@ -48,6 +52,10 @@ class Ensemble:
     unmeasured: np.ndarray | None = None
     task_seconds: float = 0.0
 
+    def n_trees_in(self, turn: int) -> int:
+        each = min(max(math.ceil(self.rule.trees / TURNS), MIN_TREES_PER_TURN), MAX_TREES_PER_TURN)
+        return min(max(self.rule.trees - turn * each, 0), each)
+
 
 def fit_together(shards: Shards, ensembles: Sequence[Ensemble], seed: int, exact: bool) -> None:
     """Grow all trees of the ensembles.
@@ -56,11 +64,11 @@ def fit_together(shards: Shards, ensembles: Sequence[Ensemble], seed: int, exact
     own Newton steps. With ``exact``, further passes correct that until every boosted leaf holds the
     step over all rows that follows from the final values of all earlier trees.
     """
-    table, n_trees = shards.table, max(ensemble.rule.trees for ensemble in ensembles)
-    for pass_no, n_grown in enumerate(range(0, n_trees + TREES_PER_PASS, TREES_PER_PASS)):
+    table = shards.table
+    for pass_no in count():
         jobs = {}
         for model_no, own in enumerate(ensembles):
-            n_new = min(max(own.rule.trees - n_grown, 0), TREES_PER_PASS)
+            n_new = own.n_trees_in(pass_no)
             if n_new or own.unmeasured is not None:
                 jobs[model_no] = Job(
                     own.fit_no,
@@ -72,6 +80,8 @@ def fit_together(shards: Shards, ensembles: Sequence[Ensemble], seed: int, exact
                     n_new=n_new,
                     grower=(pass_no + model_no) % shards.n_shards,
                 )
+        if not jobs:
+            return
         results = checkpoint(_one_pass(table, jobs, shards.binnings))
         table, found = results.where("model_no IS NULL"), _totals(results)
         for model_no, (sums, grown) in found.items():

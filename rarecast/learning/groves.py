@@ -8,7 +8,7 @@ import numpy as np
 from rarecast.learning.binning import Binning
 from rarecast.learning.growing import LEAF, TreeRule
 
-_WORDS_PER_STEP = 2**17
+_WORDS_PER_STEP = 2**19
 
 
 class Grove(NamedTuple):
@@ -74,17 +74,29 @@ class Router:
 
     def total(self, grove: Grove) -> np.ndarray:
         """Each row's sum of leaf values."""
-        return sum(own.take(ends) for own, ends in zip(grove.values, self.leaves(grove.splits)))
+        total = np.zeros(self._n_rows)
+        for values, ends in zip(grove.values, self.leaves(grove.splits)):
+            total += values[ends]
+        return total
 
     def _leaves_of_few(self, splits: np.ndarray) -> np.ndarray:
-        rows_at = np.zeros((*splits.shape, self._goes_right.shape[1]), np.uint64)
-        rows_at[:, 0] = ~np.uint64(0)
-        for tree, node, left in _levels(splits):
-            arrived = rows_at[tree, node]
-            rows_at[tree, left + 1] = right = arrived & self._goes_right[splits[tree, node]]
-            rows_at[tree, left], rows_at[tree, node] = arrived ^ right, 0
+        n_words, flat_splits = self._goes_right.shape[1], splits.ravel()
+        nodes = np.arange(0, splits.size, splits.shape[1])
+        lefts = (2 * (splits != LEAF).cumsum(axis=1) + (nodes - 1)[:, None]).ravel()
+        rows_at = np.zeros((splits.size, n_words), np.uint64)
+        arrived = np.full((len(nodes), n_words), ~np.uint64(0))
+        while len(nodes):
+            is_leaf = flat_splits[nodes] == LEAF
+            ending, passing = is_leaf.nonzero()[0], (~is_leaf).nonzero()[0]
+            rows_at[nodes[ending]] = arrived.take(ending, 0)
+            nodes, arrived = nodes[passing], arrived.take(np.concatenate([passing, passing]), 0)
+            left, right = arrived[: len(nodes)], arrived[len(nodes) :]
+            right &= self._goes_right.take(flat_splits[nodes], 0)
+            left ^= right
+            nodes = np.concatenate([lefts[nodes], lefts[nodes] + 1])
+        rows_at = rows_at.reshape(*splits.shape, n_words)
         # Each bit of a row's node number tells whether it is in the upper half of what is left.
-        ends = np.zeros((len(splits), 64 * rows_at.shape[2]), np.min_scalar_type(splits.shape[1]))
+        ends = np.zeros((len(splits), 64 * n_words), np.min_scalar_type(splits.shape[1]))
         for bit in reversed(range((splits.shape[1] - 1).bit_length())):
             rows_at, upper = rows_at[:, : 2**bit], rows_at[:, 2**bit :]
             ends += ends

@@ -1,8 +1,9 @@
 """Training rows dealt at random into shards of bounded size, and what a task does with one."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -108,45 +109,52 @@ class Shard:
 
     def work(self, job: Job, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
         """Update the margins; return the sums by tree and leaf, and new trees if it is its turn."""
-        rule, is_boosted = job.rule, job.rule.is_boosted
-        random = np.random.default_rng([*job.seed, self._number])
-        weights = np.take(job.class_weights, self.labels)
-        if job.finished and is_boosted:
+        rule, random = job.rule, np.random.default_rng([*job.seed, self._number])
+        if job.finished and rule.is_boosted:
             margins += self._router.total(job.finished)
-        ahead, measured, grown = margins.copy(), np.empty(0), []
+        # Single precision is twice as fast, and fine while the shard follows its own steps.
+        ahead = margins.astype(np.float32 if job.assumed is None else np.float64)
+        row_sums = self._row_sums(ahead, job, random)
+        measured, grown = np.empty(0), []
         if job.measure is not None:
             measured = np.empty((3, *job.measure.shape))
             for tree_no, leaves in enumerate(self._router.leaves(job.measure)):
-                sums = self._row_sums(ahead, weights, rule, random)
-                measured[:, tree_no] = [np.bincount(leaves, own, measured.shape[2]) for own in sums]
-                own_steps = leaf_values(measured[:, tree_no], rule)
-                ahead += (own_steps if job.assumed is None else job.assumed[tree_no]).take(leaves)
-        for _ in range(job.n_new if job.grower == self._number else 0):
-            sums = self._row_sums(ahead, weights, rule, random)
-            drawn, drawn_sums = _draw_by_gradient(sums, random) if is_boosted else _in_bag(sums)
-            grown.append(grow_tree(self._bins[drawn], drawn_sums, self._binning, rule, random))
-            if is_boosted:
+                by_leaf = measured[:, tree_no]
+                by_leaf[:] = [np.bincount(leaves, own, by_leaf.shape[1]) for own in next(row_sums)]
+                values = leaf_values(by_leaf, rule) if job.assumed is None else job.assumed[tree_no]
+                ahead += values.astype(ahead.dtype)[leaves]
+        for sums in islice(row_sums, job.n_new if job.grower == self._number else 0):
+            drawn, own_sums = _draw_by_gradient(sums, random) if rule.is_boosted else _in_bag(sums)
+            grown.append(grow_tree(self._bins.take(drawn, 0), own_sums, self._binning, rule, random))
+            if rule.is_boosted:
                 (leaves,) = self._router.leaves(grown[-1][None])
-                ahead += leaf_values([np.bincount(leaves, own) for own in sums[:2]], rule)[leaves]
+                values = leaf_values([np.bincount(leaves, own) for own in sums[:2]], rule)
+                ahead += values.astype(ahead.dtype)[leaves]
         return measured, as_rows(grown, LEAF, np.int32) if grown else None
 
     def _row_sums(
-        self, margins: np.ndarray, weights: np.ndarray, rule: TreeRule, random: np.random.Generator
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every row's pull, weight and count for the next tree; all 0 if that leaves it out."""
-        if not rule.is_boosted:
+        self, margins: np.ndarray, job: Job, random: np.random.Generator
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Tree after tree, each row's pull, weight and count at the margins as they then stand."""
+        labels = self.labels.astype(margins.dtype)
+        weights = np.array(job.class_weights, margins.dtype)[self.labels]
+        while not job.rule.is_boosted:
             # Independent Poisson draws are the bootstrap of a table that no one holds as a whole.
-            draws = random.poisson(size=len(margins))
-            return weights * draws * self.labels, weights * draws, np.minimum(draws, 1.0)
-        counts = (random.random(len(margins), np.float32) < rule.row_share).astype(float)
-        weights = weights * counts
-        chances = 1 / (1 + np.exp(np.minimum(-margins, 700)))
-        return weights * (self.labels - chances), weights * chances * (1 - chances), counts
+            draws = random.poisson(size=len(labels))
+            yield weights * labels * draws, weights * draws, np.minimum(draws, 1.0)
+        # Each tree takes another stretch of one long run of draws.
+        draws = (random.random(2 * len(labels)) < job.rule.row_share).astype(margins.dtype)
+        while True:
+            counts = draws[random.integers(len(labels)) :][: len(labels)]
+            odds, in_bag = np.exp(margins.clip(-40, 40)), weights * counts
+            against = 1 / (1 + odds)
+            chances = odds * against
+            yield in_bag * (labels - chances), in_bag * chances * against, counts
 
 
 def _in_bag(sums: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     drawn = sums[2].nonzero()[0]
-    return drawn, np.array([own[drawn] for own in sums])
+    return drawn, np.array([own[drawn] for own in sums], float)
 
 
 def _draw_by_gradient(
@@ -154,11 +162,11 @@ def _draw_by_gradient(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Rows that are still badly fitted are drawn surely, others seldom and with a greater weight."""
     n_wanted = max(MIN_SPLIT_SAMPLE, int(SPLIT_SAMPLE_SHARE * len(sums[0])))
-    reached = np.abs(sums[0]).cumsum()
+    reached = np.abs(sums[0]).cumsum(dtype=float)
     if len(reached) <= n_wanted or not reached[-1]:
         return _in_bag(sums)
     stride = reached[-1] / n_wanted
     hit = reached.searchsorted((np.arange(n_wanted) + random.uniform(0.001, 0.999)) * stride)
     drawn = hit[np.diff(hit, prepend=-1) > 0]
-    chosen = np.array([own[drawn] for own in sums])
+    chosen = np.array([own[drawn] for own in sums], float)
     return drawn, chosen / np.minimum(np.abs(chosen[0]) / stride, 1)
