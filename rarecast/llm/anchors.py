@@ -145,7 +145,7 @@ def _visits(fingerprints: DataFrame, blocks: Sequence[Block]) -> DataFrame:
     """Each fingerprint once as the resident of its home, and as a visitor of all near anchors."""
 
     def in_block(block_no: int, block: Block) -> DataFrame:
-        home_first = constant([flips[:1] + flips for flips in block.flips()], "array<array<bigint>>")
+        home_first = constant([own[:1] + own for own in block.flips()], "array<array<bigint>>")
         bits = block.bits_of(F.col("fingerprint"))
         flips = F.posexplode_outer(F.get(home_first, block.syndrome_of(bits)))
         return fingerprints.select("fingerprint", flips.alias("flip_no", "flip")).select(
@@ -210,7 +210,8 @@ def _near_pairs(
         if not unfinished.all():
             visitors, place, end = visitors[unfinished], place[unfinished], end[unfinished]
         met = residents[place]
-        near = (np.bitwise_count((met ^ visitors).view(np.uint64)) <= max_distance) & (met < visitors)
+        distance = np.bitwise_count((met ^ visitors).view(np.uint64))
+        near = (distance <= max_distance) & (met < visitors)
         yield np.stack([met[near], visitors[near]])
         place += 1
 

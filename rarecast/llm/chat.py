@@ -46,7 +46,7 @@ def rotate_perspectives(
     system_speaker: str = "system",
     max_turns: int = 512,
 ) -> DataFrame:
-    """One row per conversation and participant, with the ``messages`` as that participant sees them.
+    """One row per conversation and participant, with the ``messages`` as seen from their side.
 
     The ``participant`` has the role ``assistant``, and the others are users under their own
     ``name``. System turns keep their role and have no perspective, so a conversation of nothing

@@ -153,13 +153,14 @@ def _verified(candidates: DataFrame) -> DataFrame:
     return (
         candidates.selectExpr("*", "place - offset AS start", "split(passage, ' ') AS wanted")
         .selectExpr("*", f"if({is_long_enough} AND {is_in_place}, {stretch}, NULL) AS stretch")
-        .selectExpr("*", f"size(filter(sequence(1, n_shingles), at -> {agrees})) >= needed AS occurs")
+        .selectExpr("*", f"size(filter(sequence(1, n_shingles), at -> {agrees})) AS overlap")
+        .selectExpr("*", "overlap >= needed AS occurs")
     )
 
 
 def _report(verified: DataFrame) -> DataFrame:
     """One row per document. What is gathered for it is bounded by its length and the benchmark."""
-    covered = "flatten(transform(found, span -> sequence(span.start, span.start + span.length - 1)))"
+    covered = "flatten(transform(found, own -> sequence(own.start, own.start + own.length - 1)))"
     starts = "filter(hit, (word, at) -> NOT get(hit, at - 1) <=> word - 1)"
     lasts = "filter(hit, (word, at) -> NOT get(hit, at + 1) <=> word + 1)"
     return (

@@ -270,7 +270,7 @@ def _region(lines: list[_Line], is_dense: list[bool], elements: list[_Element])
 
     # Without a container, the region is the dense stretch and the running text next to it.
     is_flat = holder is elements[0]
-    core = [n for n, line in enumerate(lines) if (is_dense[n] if is_flat else line.element in inside)]
+    core = np.flatnonzero(is_dense if is_flat else [line.element in inside for line in lines])
     first, last = core[0], core[-1]
 
     def adjoins(line: _Line, tags: set[str]) -> bool:

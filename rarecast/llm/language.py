@@ -22,7 +22,7 @@ _EXCERPT_CHARS = (24, 96)
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """``weights`` has a row per bucket that matters and a last row of zeros; ``rows`` finds them."""
+    """``weights`` has a row per bucket that matters and a last of zeros; ``rows`` finds them."""
 
     languages: tuple[str, ...]
     idf: np.ndarray

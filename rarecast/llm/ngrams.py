@@ -40,7 +40,8 @@ def tf_idf(texts: Sequence[str], idf: np.ndarray) -> SparseRows:
     starts, buckets, counts = ngram_counts(texts)
     values = (1 + np.log(counts, dtype=np.float32)) * idf.take(buckets)
     norms = np.sqrt(np.add.reduceat(values * values, starts))
-    return SparseRows(starts, buckets, values / np.repeat(norms, np.diff(starts, append=len(values))))
+    values /= np.repeat(norms, np.diff(starts, append=len(values)))
+    return SparseRows(starts, buckets, values)
 
 
 def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:

@@ -35,8 +35,8 @@ _BYTES_PER_STEP = 2**21
 class PpmModel:
     """A pretrained model whose ``trie`` is a table with one row per context, none pruned.
 
-    A ``context`` is a number: a 1 followed by its bytes. Its row holds the ``symbols`` that followed
-    it, their ``counts``, the ``mass`` of counts and escape together, and the log10 factor of an
+    A ``context`` is a number: a 1 followed by its bytes. Its row holds the ``symbols`` that came
+    next, their ``counts``, the ``mass`` of counts and escape together, and the log10 factor of an
     ``escape``, which includes what the shorter context gains by excluding those symbols.
     """
 
@@ -61,7 +61,10 @@ class PpmModel:
             .groupBy("context", "symbol")
             .agg(F.sum("count").alias("count"))
             .groupBy("context")
-            .agg(F.expr("collect_list(struct(symbol, count)) AS seen"), F.expr("sum(count + 1) AS mass"))
+            .agg(
+                F.collect_list(F.struct("symbol", "count")).alias("seen"),
+                F.sum(F.col("count") + 1).alias("mass"),
+            )
             .selectExpr("context", "seen.symbol AS symbols", "seen.count AS counts", "mass")
         )
         return cls(checkpoint(_with_escape(contexts)), order, fold_case)
@@ -69,13 +72,14 @@ class PpmModel:
     def score(
         self, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ) -> DataFrame:
-        """Each row's id, ``score`` (log10 probability of the text and its end) and ``bits_per_byte``.
+        """Each row's id, ``score`` (log10 probability of the text and its end), ``bits_per_byte``.
 
         A null or empty text costs just its end. Every row is scored by itself, also if it is
         repeated or has a null id, and an empty table gives an empty one.
         """
         longest = self.trie.where(F.col("context") >= ALPHABET**self.order)
-        values = longest.selectExpr("*", "inline(arrays_zip(symbols, counts)) AS (symbol, count)").selectExpr(
+        seen = longest.selectExpr("*", "inline(arrays_zip(symbols, counts)) AS (symbol, count)")
+        values = seen.selectExpr(
             f"(context - {ALPHABET**self.order}) * {ALPHABET} + symbol AS unit",
             "count",
             "log10(count / mass) AS value",
@@ -106,7 +110,8 @@ def _in_each_context(grams: DataFrame, order: int) -> DataFrame:
     """Repeat each gram, as its last ``symbol``, for the ``context`` of every length before that."""
     sizes = (ALPHABET**length for length in range(order + 1))
     contexts = ", ".join(f"{size}L + shiftright(unit, 8) % {size}L" for size in sizes)
-    return grams.selectExpr("*", f"unit % {ALPHABET} AS symbol", f"explode(array({contexts})) AS context")
+    symbol = f"unit % {ALPHABET} AS symbol"
+    return grams.selectExpr("*", symbol, f"explode(array({contexts})) AS context")
 
 
 def _with_escape(contexts: DataFrame) -> DataFrame:
@@ -115,7 +120,8 @@ def _with_escape(contexts: DataFrame) -> DataFrame:
     shorter = contexts.toDF("shorter", "shorter_symbols", "shorter_counts", "shorter_mass")
     count_there = "shorter_counts[int(array_position(shorter_symbols, symbol)) - 1]"
     excluded = f"aggregate(symbols, 0L, (total, symbol) -> total + {count_there})"
-    gain = f"nvl(shorter_mass / (shorter_mass - {excluded}), 1 / greatest({ALPHABET} - size(symbols), 1))"
+    uniform = f"1 / greatest({ALPHABET} - size(symbols), 1)"
+    gain = f"nvl(shorter_mass / (shorter_mass - {excluded}), {uniform})"
     return (
         contexts.selectExpr("*", f"if(context = 1, NULL, {size} + context % {size}) AS shorter")
         .join(never_broadcast(shorter), "shorter", "left")

@@ -57,7 +57,8 @@ def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in 10-word windows of which benchmark items."""
-    documents, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return decontamination.find_leaks(documents, benchmark).select(
         *("doc_id", "n_words", "n_hit"),
@@ -75,7 +76,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = in_fold("doc_id", 7, 2)
     training = documents.where(~held_out)
-    keyed = documents.select(F.struct("doc_id", row_identity("doc_id", "text")).alias("key"), "text")
+    keyed = documents.withColumn("key", F.struct("doc_id", row_identity("doc_id", "text")))
     unigrams = UnigramModel.fit(training)
     baseline = unigrams.score(keyed, "key").dropDuplicates(["key"])
     scores = PpmModel.fit(training, fold_case=True).score(keyed, "key")

@@ -93,4 +93,5 @@ def _parts(forms: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         for start in range(0, len(form) - stride, stride)
     ]
     ends = np.where(is_long, is_plain.sum() + np.cumsum(n_parts * is_long), np.cumsum(is_plain))
-    return pa.concat_arrays([forms.filter(is_plain), pa.array(cut, forms.type)]), ends - n_parts, n_parts
+    words = pa.concat_arrays([forms.filter(is_plain), pa.array(cut, forms.type)])
+    return words, ends - n_parts, n_parts

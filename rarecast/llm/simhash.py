@@ -51,7 +51,8 @@ def simhash_groups(
     are all returned. A null id is returned as it is and names a component only if that has no
     other. An empty table gives an empty one.
     """
-    members = _members(documents, [named(id_col).alias("id")], text_col, shingle_words, max_distance)
+    keys = [named(id_col).alias("id")]
+    members = _members(documents, keys, text_col, shingle_words, max_distance)
     grouped = with_least_id(members, "component_id")
     return grouped.select(F.col("id").alias(id_col), "fingerprint", "component_id")
 

@@ -49,7 +49,7 @@ class SpotRule:
 
     def __post_init__(self) -> None:
         if min(self.chain_length, self.distance, len(self.anchors)) < 1:
-            raise ValueError("a rule needs an anchor, and a chain length and distance of at least 1")
+            raise ValueError("a rule needs an anchor, and a chain length and distance above 0")
 
 
 def with_signatures(
@@ -64,7 +64,7 @@ def with_signatures(
     of a text acts as an anchor. In a text without any other, every content word starts a chain, so
     lists and other languages are still told apart. A null text, or one without words, has none.
     """
-    working = [unused_name(documents, f"spot_{name}") for name in ("words", "stops", "content", "all")]
+    working = [unused_name(documents, f"spot_{n}") for n in ("words", "stops", "content", "all")]
     words, stops, content, spots = map(F.col, working)
     skipped = sorted({*rule.anchors, *rule.stop_words})
 
@@ -137,9 +137,8 @@ def signature_classes(
     id names a class only if that has no other. An empty table gives an empty one.
     """
     texts = documents.select(named(id_col).alias("id"), named(text_col).alias("text"))
-    rows = checkpoint(
-        with_signatures(texts, rule=rule).select("id", F.xxhash64("signatures").alias("set_id"), "signatures")
-    )
+    signed = with_signatures(texts, rule=rule)
+    rows = checkpoint(signed.select("id", F.xxhash64("signatures").alias("set_id"), "signatures"))
     sets = Lookup.of(rows.select("set_id", "signatures").distinct())
     index = checkpoint(_prefix_index(sets.table, threshold))
     first_roots = component_roots(_verified(_leader_pairs(index), sets, threshold))
@@ -160,7 +159,7 @@ def _prefix_index(sets: DataFrame, threshold: float) -> DataFrame:
     ``n_left`` counts a set's signatures from this one on, in the order of rarity. Two sets can
     share no more than that if this is the rarest one that they share.
     """
-    entries = sets.select("set_id", F.size("signatures").alias("length"), F.explode("signatures").alias("signature"))
+    entries = sets.selectExpr("set_id", "size(signatures) length", "explode(signatures) signature")
     shared = Lookup.of(entries.groupBy("signature").count().where("count > 1"))
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "signature")
     partition = length_partition(F.col("length"), threshold)
@@ -200,7 +199,8 @@ def _pairs_across_classes(index: DataFrame, threshold: float) -> DataFrame:
     def side(entries: DataFrame, name: str, is_left: bool) -> DataFrame:
         parts = F.col("outsider_parts"), F.col("member_parts")
         tile = F.explode(tiles(F.col("set_id"), F.lit(is_left), *parts)).alias("tile")
-        return entries.select("list_id", tile, F.struct("set_id", "root", "length", "n_left").alias(name))
+        member = F.struct("set_id", "root", "length", "n_left").alias(name)
+        return entries.select("list_id", tile, member)
 
     outsiders, members = side(mixed.where("root != main_root"), "a", True), side(mixed, "b", False)
     lengths = F.col("a.length"), F.col("b.length")
@@ -216,6 +216,7 @@ def _pairs_across_classes(index: DataFrame, threshold: float) -> DataFrame:
 def _verified(pairs: DataFrame, sets: Lookup, threshold: float) -> DataFrame:
     ends = "greatest(set_id, other_id) AS set_id", "least(set_id, other_id) AS other_id"
     distinct = checkpoint(pairs.where("set_id != other_id").selectExpr(*ends).distinct())
-    both = sets.renamed("other_id", "others").join(checkpoint(sets.join(distinct, "inner")), "inner")
+    with_one = checkpoint(sets.join(distinct, "inner"))
+    both = sets.renamed("other_id", "others").join(with_one, "inner")
     near = both.where(are_near(F.col("signatures"), F.col("others"), threshold))
     return near.select("set_id", "other_id")

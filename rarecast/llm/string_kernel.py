@@ -36,9 +36,9 @@ class SubsequenceKernel:
             raise ValueError("length and power must be positive, and max_gaps from 0 to 15")
 
     def subsequences(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse unit vectors of some words, as word numbers, subsequence hashes and weights."""
+        """The sparse unit vectors of words, as word numbers, subsequence hashes and weights."""
         letters = code_points("".join(f"<{word}>" for word in words.to_pylist())).astype(np.uint64)
-        owner = np.repeat(np.arange(len(words), dtype=np.uint64), pc.utf8_length(words).to_numpy() + 2)
+        owner = np.arange(len(words), dtype=np.uint64).repeat(pc.utf8_length(words).to_numpy() + 2)
         keys = []
         for steps in combinations(range(1, self.length + self.max_gaps), self.length - 1):
             span = max(steps, default=0)
@@ -89,7 +89,7 @@ class Landmarks:
             yield block
 
     def whitening(self) -> np.ndarray:
-        """The matrix that turns similarities into Nyström features, whose products are the kernel."""
+        """The matrix from similarities to Nyström features, whose products are the kernel."""
         values, vectors = np.linalg.eigh(np.vstack(list(self.similarities(self.words))))
         is_stable = values > 1e-8
         return vectors[:, is_stable] / np.sqrt(values[is_stable])

@@ -96,7 +96,8 @@ def _word_ids(tokenizer: Broadcast, words: pa.Array) -> pa.Array:
     """Each word's ids. Encoding many words as one text is twice as fast as one by one."""
     ids, counts = [np.empty(0, ID_TYPE)], [[0]]
     for run in bounded_slices(words, _BYTES_PER_CALL):
-        encoding = tokenizer.value.encode(" ".join(words[run].to_pylist()), add_special_tokens=False)
+        joined = " ".join(words[run].to_pylist())
+        encoding = tokenizer.value.encode(joined, add_special_tokens=False)
         word_ends = np.cumsum(pc.utf8_length(words[run]).to_numpy() + 1)
         token_ends = [end for _, end in encoding.offsets]
         ids.append(np.array(encoding.ids, ID_TYPE))

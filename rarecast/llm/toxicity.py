@@ -36,7 +36,7 @@ _TOXIC_MARGIN = 2.0
 
 @dataclass(frozen=True)
 class SvmSettings:
-    """Bounds on the fit. ``max_sentences`` holds for the toxic ones and each round of clean ones."""
+    """Bounds on the fit. ``max_sentences`` holds for toxic ones and each round of clean ones."""
 
     max_training_bytes: int = 10 * 2**20
     max_sentences: int = 2000
@@ -133,7 +133,7 @@ def fit_examples(
     disguises = _disguises(insults, random)
     similarities = _features(sentences, toxic, landmarks)
     features = np.vstack([*landmarks.similarities(disguises), similarities]) @ whitening
-    costs = np.append(np.full(len(disguises), settings.disguise_cost), settings.cost * confidence[toxic])
+    costs = np.append([settings.disguise_cost] * len(disguises), settings.cost * confidence[toxic])
     n_toxic, clean = len(features), np.flatnonzero(~in_toxic_text)
     for _ in range(_MINING_ROUNDS):
         hardest_first = clean[np.argsort(-sentences.sums(hardness)[clean], kind="stable")]
@@ -153,9 +153,9 @@ def fit_examples(
 def _suspicion(sentences: Sentences, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's blame per text that it occurs in, and its blame in all.
 
-    A word is first suspected if it, or its stem, occurs mostly in toxic texts. Every toxic text then
-    divides one unit of blame among its words by their suspicion, a few times over. Words that merely
-    accompany an insult, even in many copies of one text, soon get none.
+    A word is first suspected if it, or its stem, occurs mostly in toxic texts. Every toxic text
+    then divides one unit of blame among its words by their suspicion, more than once. Words that
+    merely accompany an insult, even in many copies of one text, soon get none.
     """
     pairs, _ = count_distinct(sentences.text_no[sentences.sentence_no] << 32 | sentences.word_no)
     text_no, word_no = pairs >> 32, pairs & (2**32 - 1)
@@ -194,7 +194,9 @@ def _disguises(insults: pa.Array, random: np.random.Generator) -> pa.Array:
     return pa.array(variants, insults.type)
 
 
-def _confidence(sentences: Sentences, in_toxic_text: np.ndarray, suspicion: np.ndarray) -> np.ndarray:
+def _confidence(
+    sentences: Sentences, in_toxic_text: np.ndarray, suspicion: np.ndarray
+) -> np.ndarray:
     """How far each sentence counts as toxic, from 0 to 1.
 
     It counts if its worst word is nearly as suspicious as any in its toxic text, and fully if that
@@ -226,7 +228,8 @@ def _features(sentences: Sentences, chosen: np.ndarray, landmarks: Landmarks) ->
     for first in range(0, len(chosen), _SENTENCES_PER_STEP):
         some = chosen[first : first + _SENTENCES_PER_STEP]
         starts, ends = (np.searchsorted(sentences.sentence_no, some, s) for s in ("left", "right"))
-        used, place = np.unique(sentences.word_no[ranges(starts, ends - starts)], return_inverse=True)
+        word_no = sentences.word_no[ranges(starts, ends - starts)]
+        used, place = np.unique(word_no, return_inverse=True)
         by_word = np.vstack(list(landmarks.similarities(sentences.words.take(used))))
         for row, own in zip(features[first:], np.split(place, np.cumsum(ends - starts)[:-1])):
             row[:] = by_word[own].sum(axis=0)

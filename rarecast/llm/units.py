@@ -39,7 +39,9 @@ class Units:
 
     @property
     def is_short(self) -> Column:
-        return F.octet_length("unit") <= _MAX_UNIT_BYTES if self.sql_type == "string" else F.lit(True)
+        if self.sql_type != "string":
+            return F.lit(True)
+        return F.octet_length("unit") <= _MAX_UNIT_BYTES
 
     @property
     def key(self) -> Column:
@@ -50,7 +52,7 @@ class Units:
 
 
 def count_units(texts: DataFrame, units: Units) -> DataFrame:
-    """The ``count`` of every ``unit`` in a column of non-null texts. Tasks count before shuffling."""
+    """The ``count`` of every ``unit`` in a column of non-null texts; tasks count theirs first."""
     counting = partial(_count_in_task, units=units)
     per_task = texts.mapInArrow(counting, f"unit {units.sql_type}, count bigint")
     return per_task.groupBy(units.key).agg(F.sum("count").alias("count"))
@@ -117,7 +119,8 @@ def _count_in_task(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[
             for chunk, _ in units.split(texts):
                 counted = pa.table(pc.value_counts(chunk).flatten(), names=["unit", "count"])
                 by_unit = pa.concat_tables([*held, counted]).group_by("unit", use_threads=False)
-                held = [by_unit.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})]
+                summed = by_unit.aggregate([("count", "sum")])
+                held = [summed.rename_columns({"count_sum": "count"})]
                 if len(held[0]) > _MAX_PENDING_COUNTS:
                     yield from held.pop().to_batches()
     for counts in held:
@@ -135,5 +138,6 @@ def _sum_copied(texts: pa.Array, units: Units, copied: pa.Table) -> pa.Array:
         n_others += np.diff(np.searchsorted(missing, starts), append=len(missing))
         totals += np.add.reduceat(value_or_zero.take(found), starts)
         others.append(chunk.take(missing))
-    lists = pa.ListArray.from_arrays(np.cumsum([0, *n_others], dtype=np.int32), pa.concat_arrays(others))
+    offsets = np.cumsum([0, *n_others], dtype=np.int32)
+    lists = pa.ListArray.from_arrays(offsets, pa.concat_arrays(others))
     return pa.StructArray.from_arrays([n_units, totals, lists], ["n_units", "total", "others"])

@@ -12,7 +12,8 @@ def trained_on(example):
 
 
 def test_each_speaker_becomes_the_assistant_once(spark):
-    rows = [(1, 3, "cy d", "Hm"), (1, 0, "system", "Be kind"), (1, 1, "ann", "Hi 🙂"), (1, 2, "bo", "Yo")]
+    rows = [(1, 3, "cy d", "Hm"), (1, 0, "system", "Be kind")]
+    rows += [(1, 1, "ann", "Hi 🙂"), (1, 2, "bo", "Yo")]
     rendered = with_rendering(rotate_perspectives(spark.createDataFrame(rows, TURNS)))
     examples = {row.participant: row for row in rendered.collect()}
     assert examples["bo"].text == (

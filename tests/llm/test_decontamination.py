@@ -47,13 +47,14 @@ def test_leaks_agree_with_trying_every_place(spark, request, monkeypatch, contai
     items += [items[-1], (20, items[-1][1]), (21, None), (22, "?!"), (23, "é"), (None, "solo")]
     texts = [babble(draw.randrange(50)) for _ in range(40)] + [None, "", "é", "SOLO."]
     texts += [babble(4) + text + babble(2) for _, text in items[:7]] + [items[5][1]]
-    documents = with_clashes(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS), "words", "id")
+    documents = with_clashes(spark.createDataFrame([*enumerate(texts)], DOCUMENTS), "words", "id")
     benchmark = with_clashes(spark.createDataFrame(items, ITEMS), "doc_id", "shingle")
     rows = find_leaks(documents, benchmark, containment=containment).collect()
     assert len(rows) == len(texts)
     for row in rows:
         hit = {word for span in row.hit_spans for word in range(*span)}
-        assert (row.n_words, hit, row.item_ids) == plain_leaks(texts[row.doc_id], items, containment)
+        expected = plain_leaks(texts[row.doc_id], items, containment)
+        assert (row.n_words, hit, row.item_ids) == expected
         assert row.n_hit == len(hit)
 
 

@@ -23,7 +23,7 @@ def test_counting_in_windows_equals_counting_at_once(monkeypatch):
 def test_the_l1_penalty_zeroes_the_weights_of_noise():
     random = np.random.default_rng(1)
     examples = [
-        (np.array([n % 2, random.integers(2, 200)]), np.array([1.0, 0.1]), n % 2) for n in range(400)
+        (np.array([n % 2, random.integers(2, 200)]), np.array([1, 0.1]), n % 2) for n in range(400)
     ]
     weights = Ftrl(l1=0.2).fit(examples, (200, 2))
     assert np.flatnonzero(weights.any(axis=1)).tolist() == [0, 1]
@@ -50,8 +50,9 @@ def test_odd_rows_and_empty_tables(spark):
     rows = [(made_up_text(n, 30, ALPHABETS[name]), name) for name in ALPHABETS for n in range(12)]
     training = spark.createDataFrame([*rows, (None, "aa"), ("abc", None)], LABELLED).coalesce(2)
     model = fit_languages(with_clashes(training, "label", "draw"))
-    late_turn = f"{made_up_text(0, 2000, ALPHABETS['aa'])} {made_up_text(0, 200_000, ALPHABETS['cc'])}"
-    odd = [(None, "und"), ("", "und"), ("12 ?", "und"), ("HIGH", "bb"), ("HIGH", "bb"), (late_turn, "cc")]
+    opening, rest = made_up_text(0, 2000, ALPHABETS["aa"]), made_up_text(0, 10**5, ALPHABETS["cc"])
+    odd = [(None, "und"), ("", "und"), ("12 ?", "und"), ("HIGH", "bb"), ("HIGH", "bb")]
+    odd.append((f"{opening} {rest} {rest}", "cc"))
     documents = with_clashes(spark.createDataFrame(odd, LABELLED).coalesce(1), "score", "language")
     for row in with_language(documents, model).drop("text").collect():
         assert row.lang_pred == row.lang

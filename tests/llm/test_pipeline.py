@@ -5,7 +5,8 @@ from rarecast.sources.published import current_version
 from tests.llm.helpers import with_clashes
 from tests.llm.test_toxicity import harmless_text
 
-CLEAN, TOXIC, UNREADABLE, COPIES, LEAKED = range(40), range(100, 120), (200, 201, 202), (300, 301), 400
+CLEAN, TOXIC = range(40), range(100, 120)
+UNREADABLE, COPIES, LEAKED = (200, 201, 202), (300, 301), 400
 
 
 @pytest.fixture(scope="module")
@@ -13,7 +14,7 @@ def corpus_dir(spark, tmp_path_factory):
     """A made-up corpus with some documents for each filter to remove."""
     folder, item = tmp_path_factory.mktemp("corpus"), harmless_text(999, 2)
     texts = {doc_id: harmless_text(doc_id, 8 if doc_id else 400) for doc_id in CLEAN}
-    texts |= {doc_id: f"{harmless_text(doc_id, 4)} idiot {harmless_text(doc_id + 50, 1)}" for doc_id in TOXIC}
+    texts |= {n: f"{harmless_text(n, 4)} idiot {harmless_text(n + 50, 1)}" for n in TOXIC}
     texts |= zip((*UNREADABLE, *COPIES), (None, "", "1 2 3", texts[1].upper(), texts[0] + " more"))
     texts[LEAKED] = f"{harmless_text(LEAKED, 9)} {item}"
     rows = [(doc_id, text, None if doc_id == 5 else "xx") for doc_id, text in texts.items()]

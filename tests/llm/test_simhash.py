@@ -26,8 +26,9 @@ def within(distance):
 def test_fingerprints_of_odd_texts(spark):
     texts = [None, "", " \t\n", "One", "ÉA\xa0b\x1cC\x0bd", "a b c d e", "a b c d " * 3]
     texts.append(made_up_text(0, 70_000))
-    rows = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS).select("doc_id", simhash("text"))
-    assert [value % 2**64 for _, value in sorted(rows.collect())] == list(map(plain_fingerprint, texts))
+    rows = spark.createDataFrame([*enumerate(texts)], DOCUMENTS).select("doc_id", simhash("text"))
+    found = [value % 2**64 for _, value in sorted(rows.collect())]
+    assert found == list(map(plain_fingerprint, texts))
 
 
 @pytest.mark.parametrize("n_blocks, distance", [(3, 4), (2, 4), (2, 0), (4, 7)])
@@ -56,7 +57,8 @@ def test_large_corpora_get_a_more_selective_code():
 
 
 def test_query_agrees_with_comparing_all_pairs(spark, small_dir):
-    ids, texts = zip(*sorted(read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect()))
+    documents = read_corpus_table(spark, small_dir, "documents")
+    ids, texts = zip(*sorted(documents.select("doc_id", "text").collect()))
     prints = list(map(plain_fingerprint, texts))
     least = least_linked(prints, within(4))
     expected = [(ids[n], f"{prints[n]:016x}", ids[least[n]]) for n in range(len(ids))]
@@ -69,12 +71,14 @@ def odd_documents(spark):
     one, two, three = (made_up_text(seed, 900) for seed in range(3))
     rows = [(5, one), (3, one + " more"), (None, one), (7, two), (7, two), (8, None), (9, "")]
     rows += [(None, three), (3, "same id, other text")]
-    return with_clashes(spark.createDataFrame(rows, DOCUMENTS), "fingerprint", "identity", "root", "a.b")
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    return with_clashes(documents, "fingerprint", "identity", "root", "a.b")
 
 
 def test_groups_of_nulls_and_repeats(odd_documents):
     groups = tuples(simhash_groups(odd_documents).select("doc_id", "component_id"))
-    assert groups == [(3, 3), (3, 3), (5, 3), (7, 7), (7, 7), (8, 8), (9, 8), (None, 3), (None, None)]
+    with_id = [(3, 3), (3, 3), (5, 3), (7, 7), (7, 7), (8, 8), (9, 8)]
+    assert groups == [*with_id, (None, 3), (None, None)]
 
 
 def test_exactly_one_row_of_each_group_stays(odd_documents):

@@ -48,7 +48,8 @@ def test_likeness_agrees_with_sets_of_word_chains(spark, rule):
     rows = [(a, b, sets[a], sets[b]) for a in sets for b in sets]
     pairs = spark.createDataFrame(rows, "a int, b int, x array<bigint>, y array<bigint>")
     both = F.col("x"), F.col("y")
-    for a, b, likeness, is_near in pairs.select("a", "b", jaccard(*both), are_near(*both)).collect():
+    compared = pairs.select("a", "b", jaccard(*both), are_near(*both))
+    for a, b, likeness, is_near in compared.collect():
         expected = plain_jaccard(plain_signatures(texts[a], rule), plain_signatures(texts[b], rule))
         assert (likeness, is_near) == (pytest.approx(expected), expected >= 0.8)
 
@@ -56,7 +57,7 @@ def test_likeness_agrees_with_sets_of_word_chains(spark, rule):
 def test_classes_agree_with_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(spotsigs, "SETS_PER_TILE", 4)
     texts = [text for seed in range(20) for text in made_up_variants(seed, 15)] + [None, ""]
-    least = least_linked(list(map(plain_signatures, texts)), lambda a, b: plain_jaccard(a, b) >= 0.8)
+    least = least_linked([*map(plain_signatures, texts)], lambda a, b: plain_jaccard(a, b) >= 0.8)
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[0])]
     documents = with_clashes(spark.createDataFrame(rows, DOCUMENTS), "signatures", "root", "id")
     found = tuples(signature_classes(documents).select("doc_id", "class_id"))

@@ -27,7 +27,10 @@ def harmless_text(seed, n_sentences):
 @pytest.fixture(scope="module")
 def model():
     clean = [harmless_text(n, 6) for n in range(150)]
-    toxic = [f"{harmless_text(-n, 3)} {INSULTS[n % 3]} {harmless_text(n + 500, 3)}" for n in range(200, 290)]
+    toxic = [
+        f"{harmless_text(-n, 3)} {INSULTS[n % 3]} {harmless_text(n + 500, 3)}"
+        for n in range(200, 290)
+    ]
     return fit_examples(pa.array(toxic + clean), np.arange(240) < len(toxic))
 
 
@@ -52,14 +55,16 @@ def test_kernel_agrees_with_listing_subsequences_and_landmarks_reproduce_it(kern
     words = ["a", "banana", "bandana", "ananas", "größe", "grüße", "aaaaaaa"]
     landmarks = Landmarks(kernel, pa.array(words))
     found = np.vstack(list(landmarks.similarities(pa.array(words))))
-    assert found == pytest.approx(np.array([[plain_kernel(a, b, kernel) for b in words] for a in words]))
+    expected = np.array([[plain_kernel(a, b, kernel) for b in words] for a in words])
+    assert found == pytest.approx(expected)
     features = found @ landmarks.whitening()
     assert features @ features.T == pytest.approx(found, abs=1e-9)
 
 
 def test_sentences_cover_every_word():
     long_word = "".join(made_up_words(1, 30))[:49]
-    sentences = Sentences.of(pa.array(["Go, go! A-way\nnow", "", f"w o r d {long_word}", "ab " * 50]))
+    texts = ["Go, go! A-way\nnow", "", f"w o r d {long_word}", "ab " * 50]
+    sentences = Sentences.of(pa.array(texts))
     found = [set() for _ in range(len(sentences))]
     for sentence_no, word_no in zip(sentences.sentence_no, sentences.word_no):
         found[sentence_no].add(sentences.words[word_no].as_py())
