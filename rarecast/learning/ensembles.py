@@ -12,6 +12,7 @@ import pickle
 import time
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import count
@@ -29,7 +30,7 @@ from rarecast.learning.binning import Binning
 from rarecast.learning.groves import Grove, within_limits
 from rarecast.learning.growing import TreeRule
 from rarecast.learning.shards import SHARD_FIELDS, Job, Shard, Shards, leaf_values
-from rarecast.sources.scratch import checkpoint
+from rarecast.sources.scratch import scratch_checkpoint
 
 # A model's trees are grown in this many turns, unless a turn would then leave these bounds.
 TURNS = 8
@@ -43,7 +44,7 @@ _Jobs = Mapping[int, Job]
 
 @dataclass
 class Ensemble:
-    """A model that is being fitted, with its finished trees and the seconds that tasks spent on it."""
+    """A model that is being fitted, with its finished trees and the seconds that tasks spent."""
 
     fit_no: int
     rule: TreeRule
@@ -64,35 +65,42 @@ def fit_together(shards: Shards, ensembles: Sequence[Ensemble], seed: int, exact
     own Newton steps. With ``exact``, further passes correct that until every boosted leaf holds the
     step over all rows that follows from the final values of all earlier trees.
     """
-    table = shards.table
-    for pass_no in count():
-        jobs = {}
-        for model_no, own in enumerate(ensembles):
-            n_new = own.n_trees_in(pass_no)
-            if n_new or own.unmeasured is not None:
-                jobs[model_no] = Job(
-                    own.fit_no,
-                    own.rule,
-                    own.class_weights,
-                    seed=(seed % 2**64, pass_no),
-                    finished=own.groves[-1] if own.groves else None,
-                    measure=own.unmeasured,
-                    n_new=n_new,
-                    grower=(pass_no + model_no) % shards.n_shards,
-                )
-        if not jobs:
-            return
-        results = checkpoint(_one_pass(table, jobs, shards.binnings))
-        table, found = results.where("model_no IS NULL"), _totals(results)
-        for model_no, (sums, grown) in found.items():
-            own = ensembles[model_no]
-            own.task_seconds += sums[-1]
-            if own.unmeasured is not None:
-                grove = _finished(own.unmeasured, sums, own.rule)
-                if exact and own.rule.is_boosted:
-                    grove = _settled(grove, model_no, jobs[model_no], replace(shards, table=table))
-                own.groves.append(grove)
-            own.unmeasured = grown
+    with ExitStack() as stored:
+        for turn in count():
+            jobs = _jobs(ensembles, turn, seed, shards.n_shards)
+            if not jobs:
+                return
+            # The shards of the previous pass are removed as soon as the new ones are safe.
+            with stored.pop_all():
+                results = stored.enter_context(scratch_checkpoint(_one_pass(shards, jobs)))
+            shards = replace(shards, table=results.where("model_no IS NULL"))
+            for model_no, (sums, grown) in _totals(results).items():
+                own = ensembles[model_no]
+                own.task_seconds += sums[-1]
+                if own.unmeasured is not None:
+                    grove = _finished(own.unmeasured, sums, own.rule)
+                    if exact and own.rule.is_boosted:
+                        grove = _settled(grove, model_no, jobs[model_no], shards)
+                    own.groves.append(grove)
+                own.unmeasured = grown
+
+
+def _jobs(ensembles: Sequence[Ensemble], turn: int, seed: int, n_shards: int) -> _Jobs:
+    """The work of each model that is not finished yet, by its number."""
+    return {
+        model_no: Job(
+            own.fit_no,
+            own.rule,
+            own.class_weights,
+            seed=(seed % 2**64, turn),
+            finished=own.groves[-1] if own.groves and own.rule.is_boosted else None,
+            measure=own.unmeasured,
+            n_new=own.n_trees_in(turn),
+            grower=(turn + model_no) % n_shards,
+        )
+        for model_no, own in enumerate(ensembles)
+        if own.n_trees_in(turn) or own.unmeasured is not None
+    }
 
 
 def _finished(splits: np.ndarray, totals: np.ndarray, rule: TreeRule, **limit: float) -> Grove:
@@ -104,18 +112,19 @@ def _settled(grove: Grove, model_no: int, job: Job, shards: Shards) -> Grove:
     """Measure again under the latest values. Each pass makes at least one more tree exact."""
     for _ in grove.splits:
         again = replace(job, finished=None, measure=grove.splits, assumed=grove.values, n_new=0)
-        sums, _ = _totals(_one_pass(shards.table, {model_no: again}, shards.binnings))[model_no]
+        sums, _ = _totals(_one_pass(shards, {model_no: again}))[model_no]
         grove = _finished(grove.splits, sums, job.rule, max_step=np.inf)
         if np.abs(grove.values - again.assumed).max() < _TOLERANCE:
             break
     return grove
 
 
-def _one_pass(table: DataFrame, jobs: _Jobs, binnings: Sequence[Binning]) -> DataFrame:
+def _one_pass(shards: Shards, jobs: _Jobs) -> DataFrame:
     """The shards with their new margins, and per task and model what was measured and grown."""
     fields = StructType.fromDDL(_PASS_FIELDS)
-    work = partial(_work_through, jobs=jobs, binnings=binnings, schema=to_arrow_schema(fields))
-    return table.mapInArrow(work, fields)
+    schema = to_arrow_schema(fields)
+    work = partial(_work_through, jobs=jobs, binnings=shards.binnings, schema=schema)
+    return shards.table.mapInArrow(work, fields)
 
 
 def _work_through(
@@ -134,7 +143,8 @@ def _work_through(
             if trees is not None:
                 grown[model_no] = pickle.dumps(trees)
             # On a binary grid, the total does not depend on the order in which tasks finish.
-            totals[model_no] += np.append(np.rint(sums * 2**32) / 2**32, time.thread_time() - started)
+            on_grid = np.rint(sums * 2**32) / 2**32
+            totals[model_no] += np.append(on_grid, time.thread_time() - started)
         yield pa.RecordBatch.from_pylist([{**stored, "margins": pickle.dumps(margins)}], schema)
     for model_no, sums in totals.items():
         result = {"model_no": model_no, "sums": sums, "grown": grown.get(model_no)}
@@ -146,6 +156,6 @@ def _totals(results: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray | None
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
     by_model = results.where("model_no IS NOT NULL").groupBy("model_no").agg(total, F.max("grown"))
     return {
-        model_no.as_py(): (sums.values.to_numpy(), pickle.loads(grown.as_py()) if grown.is_valid else None)
+        model_no.as_py(): (sums.values.to_numpy(), grown.as_py() and pickle.loads(grown.as_py()))
         for model_no, sums, grown in zip(*by_model.toArrow().columns)
     }

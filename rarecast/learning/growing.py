@@ -20,7 +20,7 @@ _LEAST_GAIN = 1e-9
 
 @dataclass(frozen=True)
 class TreeRule:
-    """The parameters of a tree candidate. A forest has ``features``, and boosting has a ``rate``."""
+    """The parameters of a tree candidate. A forest has ``features``; boosting has a ``rate``."""
 
     trees: int
     depth: int
@@ -51,7 +51,11 @@ class TreeRule:
 
 
 def grow_tree(
-    bins: np.ndarray, sums: np.ndarray, binning: Binning, rule: TreeRule, random: np.random.Generator
+    bins: np.ndarray,
+    sums: np.ndarray,
+    binning: Binning,
+    rule: TreeRule,
+    random: np.random.Generator,
 ) -> np.ndarray:
     """The number of each node's split, or ``LEAF``, level by level from left to right.
 
@@ -60,7 +64,7 @@ def grow_tree(
     """
     if not len(binning.splits) or not len(bins):
         return np.array([LEAF])
-    column, first_bin, last_bin = (binning.splits[name] for name in ("column", "first_bin", "last_bin"))
+    column, first_bin, last_bin = (binning.splits[f] for f in ("column", "first_bin", "last_bin"))
     n_open = max(1, round(rule.column_share * binning.n_terms))
     is_open = (random.permutation(binning.n_terms) < n_open)[binning.splits["term"]]
     split, rank, parent = np.empty(0, int), np.empty(0), np.zeros(1, int)

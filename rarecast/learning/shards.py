@@ -110,7 +110,7 @@ class Shard:
     def work(self, job: Job, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
         """Update the margins; return the sums by tree and leaf, and new trees if it is its turn."""
         rule, random = job.rule, np.random.default_rng([*job.seed, self._number])
-        if job.finished and rule.is_boosted:
+        if job.finished:
             margins += self._router.total(job.finished)
         # Single precision is twice as fast, and fine while the shard follows its own steps.
         ahead = margins.astype(np.float32 if job.assumed is None else np.float64)
@@ -125,7 +125,8 @@ class Shard:
                 ahead += values.astype(ahead.dtype)[leaves]
         for sums in islice(row_sums, job.n_new if job.grower == self._number else 0):
             drawn, own_sums = _draw_by_gradient(sums, random) if rule.is_boosted else _in_bag(sums)
-            grown.append(grow_tree(self._bins.take(drawn, 0), own_sums, self._binning, rule, random))
+            own_bins = self._bins.take(drawn, 0)
+            grown.append(grow_tree(own_bins, own_sums, self._binning, rule, random))
             if rule.is_boosted:
                 (leaves,) = self._router.leaves(grown[-1][None])
                 values = leaf_values([np.bincount(leaves, own) for own in sums[:2]], rule)
@@ -160,7 +161,7 @@ def _in_bag(sums: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def _draw_by_gradient(
     sums: Sequence[np.ndarray], random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Rows that are still badly fitted are drawn surely, others seldom and with a greater weight."""
+    """Rows that are still badly fitted are drawn surely, others seldom and with more weight."""
     n_wanted = max(MIN_SPLIT_SAMPLE, int(SPLIT_SAMPLE_SHARE * len(sums[0])))
     reached = np.abs(sums[0]).cumsum(dtype=float)
     if len(reached) <= n_wanted or not reached[-1]:

@@ -4,7 +4,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import chain
+from itertools import product
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -94,19 +94,16 @@ class TrainingSets:
     ) -> list[list[tuple[TreeModel, float]]]:
         """Per fit, each tree learner's model and the seconds that tasks spent on it."""
         ensembles = [
-            [
-                Ensemble(fit_no, learner.tree_rule(), self._class_weights(learner.candidate)[fit_no])
-                for learner in learners
-            ]
-            for fit_no in range(len(self.encoders))
+            Ensemble(fit_no, learner.tree_rule(), self._class_weights(learner.candidate)[fit_no])
+            for fit_no, learner in product(range(len(self.encoders)), learners)
         ]
-        fit_together(self._shards, list(chain.from_iterable(ensembles)), seed, exact_leaves)
-
-        def fitted(own: Ensemble) -> tuple[TreeModel, float]:
+        fit_together(self._shards, ensembles, seed, exact_leaves)
+        fitted = [[] for _ in self.encoders]
+        for own in ensembles:
             encoding = self.encoders[own.fit_no], self._shards.binnings[own.fit_no]
-            return TreeModel(self.roles, *encoding, own.groves, own.rule.is_boosted), own.task_seconds
-
-        return [list(map(fitted, of_fit)) for of_fit in ensembles]
+            model = TreeModel(self.roles, *encoding, own.groves, own.rule.is_boosted)
+            fitted[own.fit_no].append((model, own.task_seconds))
+        return fitted
 
     def fit(self, learner: Learner, seed: int, exact_leaves: bool = False) -> Model:
         """The learner's model of the first set."""

@@ -60,13 +60,15 @@ class TreeModel:
         for term_no, cut in self.binning.splits[["term", "threshold"]].tolist():
             term = self.encoder.terms[term_no]
             threshold = cut * term.spread + term.center if term.category is None else None
-            tests.append({"feature": term.feature, "threshold": threshold, "category": term.category})
-        described = constant(tests, "array<struct<feature string, threshold double, category string>>")
+            tests.append(dict(feature=term.feature, threshold=threshold, category=term.category))
+        fields = "feature string, threshold double, category string"
+        described = constant(tests, f"array<struct<{fields}>>")
+        each_node = "posexplode(arrays_zip(splits, values, n_rows)) AS (node_no, node)"
         is_split = f"node.splits != {LEAF}"
         splits_so_far = f"count_if({is_split}) OVER (PARTITION BY tree_no ORDER BY node_no)"
         return (
             self.tree_table(spark)
-            .selectExpr("tree_no", "posexplode(arrays_zip(splits, values, n_rows)) AS (node_no, node)")
+            .selectExpr("tree_no", each_node)
             .withColumn("test", F.get(described, "node.splits"))
             .withColumn("right_no", F.expr(f"if({is_split}, int(2 * {splits_so_far}), NULL)"))
             .selectExpr(
@@ -83,7 +85,8 @@ def read_groves(spark: SparkSession, path: str) -> list[Grove]:
     groves = []
     for _, trees in groupby(stored.to_pandas().itertuples(index=False), key=lambda tree: tree[0]):
         _, _, splits, values, n_rows = zip(*trees)
-        groves.append(Grove(as_rows(splits, LEAF, np.int32), as_rows(values, 0, float), as_rows(n_rows, 0, int)))
+        shapes = as_rows(splits, LEAF, np.int32)
+        groves.append(Grove(shapes, as_rows(values, 0, float), as_rows(n_rows, 0, int)))
     return groves
 
 

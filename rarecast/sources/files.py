@@ -80,7 +80,12 @@ class Files:
             raise
         finally:
             if not keep:
-                system.delete(location, True)
+                self.discard_own(folder)
+
+    def discard_own(self, folder: str) -> None:
+        """Remove a uniquely named folder that the caller has just made. Never pass any other."""
+        system, location = self._locate(folder)
+        system.delete(location, True)
 
     def _locate(self, path: str) -> tuple[Any, Any]:
         location = self._path_class(path)

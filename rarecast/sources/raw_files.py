@@ -13,7 +13,8 @@ from rarecast.sources.files import Files, literal_glob
 from rarecast.sources.scratch import scratch_table
 
 # The part of a file's address that follows the scheme and the host, without escapes.
-_PATH = "url_decode(replace(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
+_ESCAPED_PATH = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', '')"
+_PATH = f"url_decode(replace({_ESCAPED_PATH}, '+', '%2B'))"
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class RawFiles:
 
     @contextmanager
     def open_lines(self) -> Iterator[DataFrame]:
-        """The lines as relative ``file_path``, ``line_no`` (from 1) and ``line_text``, while in use.
+        """While in use, the lines as relative ``file_path``, ``line_no`` (from 1), ``line_text``.
 
         A large file is read in blocks by many tasks. A line's number is its place in its block plus
         the lines of the file's earlier blocks, so the lines themselves are never sorted.

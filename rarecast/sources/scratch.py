@@ -20,6 +20,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_checkpoint(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold a new checkpoint of the rows during the block, and remove its files afterwards."""
+    stored = checkpoint(rows)
+    written = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    try:
+        yield stored
+    finally:
+        Files(rows.sparkSession).discard_own(written)
+
+
 @contextmanager
 def scratch_table(rows: DataFrame, name: str) -> Iterator[DataFrame]:
     """Hold the rows as Parquet during the block. Suits wide tables that are read only in part."""

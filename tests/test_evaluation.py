@@ -108,7 +108,7 @@ def test_importance_on_large_data_stores_few_steps(spark, monkeypatch, limit, n_
             return table.withColumn("score", F.expr("1 / (1 + exp(-(a + b) / 9))"))
 
         roles = ColumnRoles("id", "y", ["a", "b"], [])
-        return records(permutation_importance(rows, roles, score, "average_precision", 1, repeats=2))
+        return records(permutation_importance(rows, roles, score, "average_precision", 1, 2))
 
     def recording(*arguments):
         stored.append(merged_steps(*arguments))

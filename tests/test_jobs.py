@@ -197,7 +197,8 @@ def test_full_size_benchmark_separates_the_classes(spark, medium_dir):
 
 
 def test_reloaded_trees_are_evaluated_from_their_own_scores(spark, medium_dir):
-    found = jobs.tree_evaluate_job(spark, medium_dir).toPandas().set_index(["section", "subject"]).value
+    table = jobs.tree_evaluate_job(spark, medium_dir).toPandas()
+    found = table.set_index(["section", "subject"]).value
     forms = labelled(medium_dir, "holdout")
     labels = column(forms, "depression_label")
     scores = found["score"][column(forms, "response_id").astype(str)].to_numpy()

@@ -78,7 +78,8 @@ def test_an_outlier_alone_in_its_cell_keeps_its_neighbours_and_its_fit(spark, mo
     assert balanced.groupby(["fit_no", "label"]).size().tolist() == [1976] * 4
     made = balanced[balanced.synthetic]
     assert made.groupby("base_id").neighbour_id.nunique().tolist() == [3] * 48
-    assert ((made.base_id // 2000 == made.fit_no) & (made.neighbour_id // 2000 == made.fit_no)).all()
+    for end in (made.base_id, made.neighbour_id):
+        assert (end // 2000 == made.fit_no).all()
 
 
 @pytest.mark.parametrize(
