@@ -104,8 +104,8 @@ def _jobs(ensembles: Sequence[Ensemble], turn: int, seed: int, n_shards: int) ->
 
 
 def _finished(splits: np.ndarray, totals: np.ndarray, rule: TreeRule, **limit: float) -> Grove:
-    splits, sums = within_limits(splits, totals[:-1].reshape(3, *splits.shape), rule)
-    return Grove(splits, leaf_values(sums, rule, **limit), sums[2].astype(np.int64))
+    splits, sums = within_limits(splits, _on_grid(totals[:-1]).reshape(3, *splits.shape), rule)
+    return Grove(splits, leaf_values(sums, rule, **limit), sums[2].round().astype(np.int64))
 
 
 def _settled(grove: Grove, model_no: int, job: Job, shards: Shards) -> Grove:
@@ -142,15 +142,18 @@ def _work_through(
             sums, trees = shard.work(job, margins[model_no])
             if trees is not None:
                 grown[model_no] = pickle.dumps(trees)
-            # On a binary grid, the total does not depend on the order in which tasks finish.
-            on_grid = np.rint(sums * 2**32) / 2**32
-            totals[model_no] += np.append(on_grid, time.thread_time() - started)
+            totals[model_no] += np.append(_on_grid(sums), time.thread_time() - started)
         yield pa.RecordBatch.from_pylist([{**stored, "margins": pickle.dumps(margins)}], schema)
     for model_no, sums in totals.items():
         result = {"model_no": model_no, "sums": sums, "grown": grown.get(model_no)}
         yield pa.RecordBatch.from_pylist([result], schema)
 
 
+def _on_grid(sums: np.ndarray) -> np.ndarray:
+    """Rounding the parts and their total undoes the effect of the order in which tasks finish."""
+    return np.rint(sums * 2**28) / 2**28
+
+
 def _totals(results: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray | None]]:
     """Per model, its sums over all rows with the seconds last, and its new trees."""
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))

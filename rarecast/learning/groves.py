@@ -41,7 +41,7 @@ def within_limits(
     sums, levels = leaf_sums.copy(), list(_levels(splits))
     for tree, node, left in reversed(levels):
         sums[:, tree, node] = sums[:, tree, left] + sums[:, tree, left + 1]
-    splits, n_rows, is_gone = splits.copy(), sums[2], np.zeros(splits.shape, bool)
+    splits, n_rows, is_gone = splits.copy(), sums[2].round(), np.zeros(splits.shape, bool)
     for tree, node, left in levels:
         is_undone = is_gone[tree, node] | (n_rows[tree, node] < rule.min_split)
         is_undone |= np.minimum(n_rows[tree, left], n_rows[tree, left + 1]) < rule.min_leaf

@@ -1,4 +1,4 @@
-"""The shape of one tree, chosen inside a task from histograms of binned rows.
+"""The shapes of trees, chosen inside a task from histograms of binned rows.
 
 Every row brings three *sums*: its pull on the prediction, its weight, and the number of rows that
 it stands for. In boosting the first two are gradient and curvature; in a forest, where they are the
@@ -6,6 +6,7 @@ weighted label and the weight, the same gain is the decrease in Gini impurity.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +39,8 @@ class TreeRule:
             raise ValueError(f"sizes and counts must be at least 1: {self}")
         if self.l2 < 0 or not (0 < self.row_share <= 1 and 0 < self.column_share <= 1):
             raise ValueError(f"l2 must not be negative, and shares must lie in (0, 1]: {self}")
+        if self.is_boosted and self.rate <= 0:
+            raise ValueError(f"the rate must be positive, not {self.rate}")
         if self.features not in (None, "sqrt", "log2", "all"):
             raise ValueError(f"features must be 'sqrt', 'log2' or 'all', not {self.features!r}")
 
@@ -50,31 +53,38 @@ class TreeRule:
         return max(1, int(reduce(n_terms)))
 
 
-def grow_tree(
+def grow_trees(
     bins: np.ndarray,
-    sums: np.ndarray,
+    samples: Sequence[tuple[np.ndarray, np.ndarray]],
     binning: Binning,
     rule: TreeRule,
     random: np.random.Generator,
-) -> np.ndarray:
-    """The number of each node's split, or ``LEAF``, level by level from left to right.
+) -> list[np.ndarray]:
+    """A tree for each sample of rows and their sums: its nodes' splits, or ``LEAF``, by level.
 
     Under a limit on leaves the best splits come first. A split cannot precede its ancestors, so it
-    ranks by the least gain on its path, and a whole level can be searched at once.
+    ranks by the least gain on its path, and a whole level of all trees can be searched at once.
     """
-    if not len(binning.splits) or not len(bins):
-        return np.array([LEAF])
+    node = np.arange(len(samples)).repeat([len(rows) for rows, _ in samples])
+    if not len(binning.splits) or not len(node):
+        return [np.array([LEAF])] * len(samples)
+    rows, sums = map(np.hstack, zip(*samples))
     column, first_bin, last_bin = (binning.splits[f] for f in ("column", "first_bin", "last_bin"))
     n_open = max(1, round(rule.column_share * binning.n_terms))
-    is_open = (random.permutation(binning.n_terms) < n_open)[binning.splits["term"]]
-    split, rank, parent = np.empty(0, int), np.empty(0), np.zeros(1, int)
-    node, path_gain = np.zeros(len(bins), int), np.inf
-    sides = _right_sides(bins, sums, node, 1, binning)
+    term_order = random.random((len(samples), binning.n_terms)).argsort()
+    is_open = (term_order < n_open)[:, binning.splits["term"]]
+
+    bins, path_gain = bins.take(rows, 0), np.inf
+    split, rank = np.empty(0, int), np.empty(0)
+    tree = parent = np.arange(len(samples))
+    sides = _right_sides(bins, sums, node, len(samples), binning)
     for depth in range(1, rule.depth + 1):
-        best, gain = _best_splits(sides, is_open, binning, rule, random)
-        n_above, path_gain = len(split), np.minimum(gain, path_gain)
+        n_above = len(split)
+        best, gain = _best_splits(sides, is_open[tree[n_above:]], binning, rule, random)
+        path_gain = np.minimum(gain, path_gain)
         split, rank = np.concatenate([split, best]), np.concatenate([rank, path_gain])
-        divides = _within_limit(rank, rule.leaves)[n_above:]
+        is_made = _within_limit(rank, tree, rule.leaves)
+        divides = is_made[n_above:]
         divided = divides.nonzero()[0]
         if depth == rule.depth or not len(divided):
             break
@@ -87,8 +97,22 @@ def grow_tree(
         sides = _of_children(sides.take(divided, 1), bins, sums, pair_no, goes_right, binning)
         node, path_gain = 2 * pair_no + goes_right, path_gain[divided].repeat(2)
         parent = np.concatenate([parent, (n_above + divided).repeat(2)])
+        tree = tree[parent]
+    members = (np.flatnonzero(tree == tree_no) for tree_no in range(len(samples)))
+    return [_listed(split[own], is_made[own], own.searchsorted(parent[own])) for own in members]
+
+
+def _within_limit(rank: np.ndarray, tree: np.ndarray, leaves: int | None) -> np.ndarray:
+    is_made = rank > 0
+    if leaves and len(rank) >= leaves:
+        order = np.lexsort((-rank, tree))
+        place = np.arange(len(order)) - tree[order].searchsorted(tree[order])
+        is_made[order[place >= leaves - 1]] = False
+    return is_made
+
 
-    is_made = _within_limit(rank, rule.leaves)
+def _listed(split: np.ndarray, is_made: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    """One tree without the nodes that were searched under splits which better ones displaced."""
     place = 2 * is_made.cumsum()[parent] - np.arange(len(parent)) % 2
     place[0] = 0
     tree = np.full(2 * is_made.sum() + 1, LEAF)
@@ -96,13 +120,6 @@ def grow_tree(
     return tree
 
 
-def _within_limit(rank: np.ndarray, leaves: int | None) -> np.ndarray:
-    is_made = rank > 0
-    if leaves and len(rank) >= leaves:
-        is_made[(-rank).argsort(kind="stable")[leaves - 1 :]] = False
-    return is_made
-
-
 def _right_sides(
     bins: np.ndarray, sums: np.ndarray, node: np.ndarray, n_nodes: int, binning: Binning
 ) -> np.ndarray:

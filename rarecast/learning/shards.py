@@ -14,7 +14,7 @@ from rarecast.functions.draws import random_below
 from rarecast.functions.matrices import as_matrix
 from rarecast.learning.binning import Binning
 from rarecast.learning.groves import Grove, Router, as_rows
-from rarecast.learning.growing import LEAF, TreeRule, grow_tree
+from rarecast.learning.growing import LEAF, TreeRule, grow_trees
 from rarecast.sources.scratch import checkpoint
 
 # A tree's shape is chosen on one shard, so this also bounds the size of a forest's trees.
@@ -29,6 +29,8 @@ MAX_STEP = 4.0
 
 SHARD_FIELDS = "fit_no bigint, shard_no bigint, bins binary, labels binary, margins binary"
 
+_MAX_TREES_AT_ONCE = 6
+_MAX_RATE_AT_ONCE = 0.15
 _FEW_SHARDS = 3
 _MIN_SHARD_ROWS = 2**10
 _MAX_SHARDS_PER_TASK = 32
@@ -123,16 +125,31 @@ class Shard:
                 by_leaf[:] = [np.bincount(leaves, own, by_leaf.shape[1]) for own in next(row_sums)]
                 values = leaf_values(by_leaf, rule) if job.assumed is None else job.assumed[tree_no]
                 ahead += values.astype(ahead.dtype)[leaves]
-        for sums in islice(row_sums, job.n_new if job.grower == self._number else 0):
-            drawn, own_sums = _draw_by_gradient(sums, random) if rule.is_boosted else _in_bag(sums)
-            own_bins = self._bins.take(drawn, 0)
-            grown.append(grow_tree(own_bins, own_sums, self._binning, rule, random))
-            if rule.is_boosted:
-                (leaves,) = self._router.leaves(grown[-1][None])
-                values = leaf_values([np.bincount(leaves, own) for own in sums[:2]], rule)
-                ahead += values.astype(ahead.dtype)[leaves]
+        while job.grower == self._number and len(grown) < job.n_new:
+            grown += self._grow_few(job.n_new - len(grown), ahead, row_sums, rule, random)
         return measured, as_rows(grown, LEAF, np.int32) if grown else None
 
+    def _grow_few(
+        self,
+        n_wanted: int,
+        ahead: np.ndarray,
+        row_sums: Iterator[Sequence[np.ndarray]],
+        rule: TreeRule,
+        random: np.random.Generator,
+    ) -> list[np.ndarray]:
+        """Grow a few trees side by side. Boosted ones must be slow enough to share gradients."""
+        n_trees = min(n_wanted, _MAX_TREES_AT_ONCE)
+        if not rule.is_boosted:
+            samples = list(map(_in_bag, islice(row_sums, n_trees)))
+            return grow_trees(self._bins, samples, self._binning, rule, random)
+        n_trees, sums = max(1, min(n_trees, int(_MAX_RATE_AT_ONCE / rule.rate))), next(row_sums)
+        samples = [_draw_by_gradient(sums, random) for _ in range(n_trees)]
+        trees = grow_trees(self._bins, samples, self._binning, rule, random)
+        for leaves in self._router.leaves(as_rows(trees, LEAF, np.int32)):
+            values = leaf_values([np.bincount(leaves, own) for own in next(row_sums)[:2]], rule)
+            ahead += values.astype(ahead.dtype)[leaves]
+        return trees
+
     def _row_sums(
         self, margins: np.ndarray, job: Job, random: np.random.Generator
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -11,7 +11,7 @@ from rarecast.learning import trees
 from rarecast.learning.binning import Binning
 from rarecast.learning.candidates import Learner
 from rarecast.learning.groves import Router
-from rarecast.learning.growing import grow_tree
+from rarecast.learning.growing import grow_trees
 from rarecast.learning.training import TrainingSets
 from rarecast.queries import models
 from rarecast.wellbeing import ROLES
@@ -60,10 +60,12 @@ def test_level_by_level_search_equals_growing_best_split_first():
 
     rule = Learner.default("leafwise_boosting", {"leaves": 20, "min_leaf": 5, "l2": 1}).tree_rule()
     bins, sums = binning.bins_of(vectors), np.array([pull, np.ones(600), np.ones(600)])
-    (ends,) = Router(bins, binning).leaves(grow_tree(bins, sums, binning, rule, random)[None])
+    samples = [(np.arange(300), sums[:, :300]), (np.arange(600), sums)]
+    _, tree = grow_trees(bins, samples, binning, rule, random)
+    (ends,) = Router(bins, binning).leaves(tree[None])
     found = [np.flatnonzero(ends == leaf).tolist() for leaf in set(ends)]
     assert sorted(found) == sorted(rows for _, rows, _ in leaves)
-    assert len(grow_tree(bins, sums, binning, replace(rule, depth=2), random)) == 7
+    assert len(grow_trees(bins, samples, binning, replace(rule, depth=2), random)[1]) == 7
 
 
 def test_boosted_leaves_are_penalised_newton_steps_over_all_rows(spark, medium_dir, filled):
