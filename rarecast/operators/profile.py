@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.functions.values import array_of, name_at, named, nan_as_null, quoted
+from rarecast.functions.values import array_of, is_label, name_at, named, nan_as_null, quoted
 from rarecast.operators.ordering import with_place
 from rarecast.roles import ColumnRoles
+from rarecast.sources.scratch import checkpoint
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -70,15 +71,38 @@ def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per category, placed within the feature from most to least frequent."""
     answers = categories_of(rows, columns)
     counts = answers.groupBy("feature", "category").agg(*named(n_rows="count(*)"))
-    return with_place(counts, ["feature"], [F.desc("n_rows"), "category"])
+    return _most_frequent_first(counts)
 
 
 def category_target_rates(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     """The positive rate of each category's labelled rows, placed from highest to lowest."""
-    rates = (
-        categories_of(roles.labelled(rows), roles.categorical, [roles.target])
-        .groupBy("feature", "category")
-        .agg(*named(n_rows="count(*)", n_positive=f"count_if({quoted(roles.target)} = 1)"))
-        .withColumn("positive_rate", F.expr("n_positive / n_rows"))
+    return _highest_rate_first(_category_totals(roles.labelled(rows), roles))
+
+
+def category_tables(rows: DataFrame, roles: ColumnRoles) -> tuple[DataFrame, DataFrame]:
+    """``category_counts`` and ``category_target_rates`` from a single scan."""
+    totals = checkpoint(_category_totals(rows, roles))
+    counts = totals.select("feature", "category", "n_rows")
+    return _most_frequent_first(counts), _highest_rate_first(totals)
+
+
+def _category_totals(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
+    totals = named(
+        n_rows="count(*)",
+        n_labelled=f"count_if({is_label(roles.target)})",
+        n_positive=f"count_if({quoted(roles.target)} = 1)",
+    )
+    answers = categories_of(rows, roles.categorical, [roles.target])
+    return answers.groupBy("feature", "category").agg(*totals)
+
+
+def _most_frequent_first(counts: DataFrame) -> DataFrame:
+    return with_place(counts, ["feature"], [F.desc("n_rows"), "category"])
+
+
+def _highest_rate_first(totals: DataFrame) -> DataFrame:
+    rates = totals.where("n_labelled > 0").selectExpr(
+        *("feature", "category", "n_labelled AS n_rows", "n_positive"),
+        "n_positive / n_labelled AS positive_rate",
     )
     return with_place(rates, ["feature"], [F.desc("positive_rate"), "category"])
