@@ -36,9 +36,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in none of the corpus's labelled languages.
 
-    A language must reach a probability of 0.5. A row's own ``lang`` may be null or wrong.
+    A language must reach a probability of 0.5. A row's own ``lang`` may be null or wrong. If no
+    row has one, nothing can be learned and nothing is dropped.
     """
-    return keep_languages(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    return keep_languages(docs, model) if model.languages else docs
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,3 +50,8 @@ def test_each_stage_removes_just_what_it_should(spark, corpus_dir, workspace):
 def test_an_empty_table_stays_empty(spark, corpus_dir, name, stage):
     documents = spark.read.parquet(f"{corpus_dir}/documents.parquet").where("doc_id < 0")
     assert stage(spark, documents, corpus_dir).collect() == []
+
+
+def test_a_corpus_without_language_labels_is_not_emptied(spark, corpus_dir):
+    unlabelled = spark.read.parquet(f"{corpus_dir}/documents.parquet").where("lang IS NULL")
+    assert corpus_pipeline.remove_unidentified(spark, unlabelled, corpus_dir).count() == 1
