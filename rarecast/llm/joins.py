@@ -10,7 +10,8 @@ from rarecast.operators.combining import measured_bytes, never_broadcast
 from rarecast.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 8 * 2**20
-MAX_HOT_KEYS = 2**14
+MAX_HOT_KEYS = 2**15
+MAX_COLD_ROWS = 2**10
 
 
 @dataclass(frozen=True)
@@ -44,16 +45,19 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows``, on the left, to this table. Keys must be short, like ids or hashes.
 
-        A small table is broadcast. Of a large one, only the entries for the most frequent keys
-        of ``rows`` are, so no key that is shuffled holds more than 1 / ``MAX_HOT_KEYS`` of the
-        rows. That reads ``rows`` three times: store them first if they are costly to compute.
+        A small table is broadcast. Of a large one, only the entries for hot keys are: those with
+        over ``MAX_COLD_ROWS`` rows and over 1 / ``MAX_HOT_KEYS`` of all. Their rows stay in place.
+        That reads ``rows`` several times: store them first if they are costly to compute.
         """
         key = self.table.columns[0]
         if self.is_small:
             return rows.join(self.join_side, key, how)
-        counts = rows.groupBy(key).agg(F.count("*").alias(f"{key}_count"))
-        frequent = counts.orderBy(F.desc(f"{key}_count"), key).limit(MAX_HOT_KEYS).select(key)
-        hot = F.broadcast(checkpoint(frequent).toDF(unused_name(rows, "hot_key")))
+        counts = rows.groupBy(F.col(key).alias(unused_name(rows, "hot_key"))).count()
+        limit = max(MAX_COLD_ROWS, rows.count() // MAX_HOT_KEYS)
+        hot_keys = Lookup.of(counts.where(F.col("count") > limit).drop("count"))
+        if hot_keys.is_empty:
+            return rows.join(self.join_side, key, how)
+        hot = hot_keys.join_side
         is_hot = F.col(key).eqNullSafe(F.col(hot.columns[0]))
         hot_entries = Lookup.of(self.table.join(hot, is_hot, "left_semi"))
         in_place = rows.join(hot, is_hot, "left_semi").join(hot_entries.join_side, key, how)

@@ -7,4 +7,4 @@ from rarecast.llm import joins
 def nothing_fits_broadcast(monkeypatch):
     """Make every lookup take the plan for tables that are too large to broadcast."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 40)
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "MAX_COLD_ROWS", 2)
