@@ -78,7 +78,6 @@ def rotate_perspectives(
     participants = F.array_remove(F.array_distinct("turns.speaker"), system_speaker)
     return (
         _in_parts(rows, max_turns)
-        .repartition("id", "part")
         .groupBy("id", "part")
         .agg(F.sort_array(F.collect_set(F.struct(*_TURN_ORDER))).alias("turns"))
         .withColumn("participant", F.explode(participants))

@@ -51,3 +51,8 @@ def test_query_trains_on_every_turn_exactly_once(spark, small_dir):
     examples = chat_perspectives(spark, small_dir).collect()
     learned = [(row.conv_id, row.participant, text) for row in examples for text in trained_on(row)]
     assert sorted(learned, key=repr) == tuples(turns.select("conv_id", "role", "text"))
+
+
+def test_the_turns_are_shuffled_once(spark, small_dir, capsys):
+    chat_perspectives(spark, small_dir).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
