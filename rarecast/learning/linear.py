@@ -14,9 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.values import constant, finite, quoted
+from rarecast.operators.combining import broadcast_if_small
 from rarecast.operators.encoding import Encoder
 from rarecast.roles import ColumnRoles
 
+# Up to this many categories of a feature are compared with each row in turn; more are joined.
+MAX_SEARCHED_CATEGORIES = 64
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -34,7 +38,8 @@ class LinearModel:
         """Add each raw row's chance of label 1 as ``score``."""
         categories = _categories(self.roles, [self])
         effects = constant(_effects(self, categories), _effects_type(self.roles))
-        return _with_score(rows.withColumn("_model", effects), self.roles, categories)
+        looked_up = _with_entries(rows, self.roles, categories)
+        return _with_score(looked_up.withColumn("_model", effects), self.roles)
 
 
 def score_with_each(
@@ -44,8 +49,8 @@ def score_with_each(
     categories = _categories(roles, chain.from_iterable(models))
     effects = [[_effects(model, categories) for model in group] for group in models]
     own_group = F.get(constant(effects, f"array<array<{_effects_type(roles)}>>"), group_no)
-    paired = rows.select("*", F.posexplode(own_group).alias("model_no", "_model"))
-    return _with_score(paired, roles, categories)
+    each_model = F.posexplode(own_group).alias("model_no", "_model")
+    return _with_score(_with_entries(rows, roles, categories).select("*", each_model), roles)
 
 
 def _categories(roles: ColumnRoles, models: Iterable[LinearModel]) -> dict[str, list[str]]:
@@ -90,18 +95,34 @@ def _effects_type(roles: ColumnRoles) -> str:
     return f"struct<{', '.join(fields)}>"
 
 
-def _with_score(
+def _with_entries(
     rows: DataFrame, roles: ColumnRoles, categories: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """Apply the effects in the column ``_model``."""
+    """Add, per categorical feature, the entry of its lookup that applies to the row."""
     roles.features_of(rows)
+    for no, (name, known) in enumerate(categories.items()):
+        answer, listed = F.col(quoted(name)).cast("string"), constant(known, "array<string>")
+        if len(known) <= MAX_SEARCHED_CATEGORIES:
+            entry = F.array_position(listed, answer).cast("int") + 1
+        else:
+            numbered = F.posexplode(listed).alias("_position", "_category")
+            vocabulary = rows.sparkSession.range(1, numPartitions=1).select(numbered)
+            n_bytes = sum(24 + len(category.encode()) for category in known)
+            is_chosen = answer == F.col("_category")
+            rows = rows.join(broadcast_if_small(vocabulary, n_bytes), is_chosen, "left")
+            entry = F.coalesce(F.col("_position") + 2, F.lit(1))
+        rows = rows.withColumn(f"_entry_{no}", F.when(answer.isNull(), 0).otherwise(entry))
+        rows = rows.drop("_position", "_category")
+    return rows
+
+
+def _with_score(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
+    """Apply the effects in the column ``_model`` to rows that have their entries."""
     numeric = (
         f"nvl(_model.slope_{no} * ({finite(name)} - _model.center_{no}), _model.gap_{no})"
         for no, name in enumerate(roles.numeric)
     )
-    log_odds = F.expr(" + ".join(["_model.bias", *numeric]))
-    for no, (name, known) in enumerate(categories.items()):
-        answer = F.col(quoted(name)).cast("string")
-        position = F.array_position(constant(known, "array<string>"), answer).cast("int")
-        log_odds += F.get(f"_model.lookup_{no}", F.coalesce(position + 1, F.lit(0)))
-    return rows.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("_model")
+    entries = [f"_entry_{no}" for no in range(len(roles.categorical))]
+    categorical = (f"get(_model.lookup_{no}, {entry})" for no, entry in enumerate(entries))
+    log_odds = F.expr(" + ".join(["_model.bias", *numeric, *categorical]))
+    return rows.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("_model", *entries)

@@ -2,13 +2,16 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rarecast.learning import logistic
 from rarecast.learning.candidates import DEFAULT_PARAMS, Learner
-from rarecast.learning.linear import LinearModel
+from rarecast.learning.linear import LinearModel, score_with_each
 from rarecast.learning.training import fit_model
-from rarecast.operators.encoding import Encoder
+from rarecast.operators import combining
+from rarecast.operators.encoding import Encoder, Term
 from rarecast.queries import models
+from rarecast.roles import ColumnRoles
 from rarecast.sources.models import BASELINE, FINAL, load_model, model_output, save_model
 from rarecast.sources.published import publishing
 from rarecast.sources.tables import read_table
@@ -60,6 +63,26 @@ def test_separable_classes_with_an_outlier_converge_at_every_strength(spark):
         np.testing.assert_allclose([errors @ values + found[0] / c, errors.sum()], 0, atol=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "join"), [(2**20, "BroadcastHashJoin"), (0, "SortMergeJoin")]
+)
+def test_large_vocabularies_are_joined(spark, monkeypatch, capsys, broadcast_bytes, join):
+    monkeypatch.setattr(combining, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    roles = ColumnRoles("key", "label", numeric=[], categorical=["town", "school"])
+    terms = [Term(f, f"c{n}", float(n == 7), 0, 1) for f in roles.categorical for n in range(500)]
+    model = LinearModel(roles, Encoder(tuple(terms)), tuple(n / 1000 for n in range(1000)), -1.0)
+    answers = [("c3", "c499"), ("c3", "c499"), (None, "c0"), ("unseen", None), ("", "C1")]
+    rows = spark.createDataFrame(
+        [(key, *own) for key, own in enumerate(answers)], "key int, town string, school string"
+    )
+    expected = 1 / (1 + np.exp(1 - np.array([1.002, 1.002, 0.507, 0.507, 0])))
+    for scored in (score_with_each(rows, roles, [[model]], F.lit(0)), model.score(rows)):
+        np.testing.assert_allclose(column(records(scored.orderBy("key")), "score"), expected)
+    assert scored.columns == [*rows.columns, "score"]
+    scored.explain()
+    assert capsys.readouterr().out.count(join) == 2
+
+
 def test_oversampled_regression_finds_held_out_positives(spark, medium_dir):
     labels, scores = labels_and_scores(models.smote_logreg_scores(spark, medium_dir), medium_dir)
     assert brute_force.roc_auc(labels, scores) >= 0.9
