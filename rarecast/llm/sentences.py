@@ -67,6 +67,12 @@ class Sentences:
         np.maximum.at(greatest, self.text_no, sentence_values)
         return greatest
 
+    def sum_of_greatest(self, sentence_values: np.ndarray, n_sentences: int) -> np.ndarray:
+        """For each text, the sum of its sentences' few greatest values, of those above 0."""
+        descending = sentence_values[np.lexsort((-sentence_values, self.text_no))]
+        rank = ranges(0, np.bincount(self.text_no))
+        return np.bincount(self.text_no, descending.clip(0) * (rank < n_sentences), self.n_texts)
+
 
 def _spelled_out(
     forms: pa.Array, form_no: np.ndarray, text_of_letter: np.ndarray

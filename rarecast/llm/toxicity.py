@@ -2,8 +2,9 @@
 
 The kernel between two sentences is the sum of a subsequence kernel over all pairs of their words,
 so a misspelt or padded insult still resembles the real one. It is approximated through Nyström
-landmarks, after which a sentence's margin is a plain sum over its words. A document is as toxic as
-its worst sentence, however long it is.
+landmarks, after which a sentence's margin is a plain sum over its words. A document, however long,
+is judged by its worst sentence and by how far the next worst bear that out. The labels decide how
+much the latter matters, which lets a word that is often harmless count only if it has company.
 """
 
 from dataclasses import dataclass
@@ -32,6 +33,10 @@ _MINING_ROUNDS = 2
 _SENTENCES_PER_STEP = 512
 _NEWTON_STEPS = 30
 _TOXIC_MARGIN = 2.0
+_SENTENCES_HEARD = 3
+
+# A useless slope lowers the log loss by this much in about one of 200 samples.
+_CLEAR_GAIN = 4.0
 
 
 @dataclass(frozen=True)
@@ -49,10 +54,11 @@ class SvmSettings:
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """Log-odds that are ``intercept`` plus the greatest sum of a sentence's word values."""
+    """The machine's ``coefficients``, and the line from a text's evidence to its log-odds."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
+    slopes: np.ndarray
     intercept: float
 
     def word_values(self, words: pa.Array) -> pa.Array:
@@ -60,8 +66,8 @@ class ToxicityModel:
         return pa.array(np.rint(self.landmarks.combine(words, self.coefficients) * 2**30) / 2**30)
 
     def chances(self, sentences: Sentences, word_values: pa.Array) -> np.ndarray:
-        worst = sentences.greatest_per_text(sentences.sums(word_values.to_numpy()))
-        return _sigmoid(worst + self.intercept)
+        evidence = _evidence(sentences, word_values.to_numpy())
+        return _sigmoid((evidence * self.slopes).sum(axis=1) + self.intercept)
 
 
 def fit_toxicity(
@@ -121,7 +127,7 @@ def fit_examples(
     sentences = Sentences.of(texts)
     in_toxic_text = is_toxic[sentences.text_no]
     if not 0 < in_toxic_text[sentences.sentence_no].sum() < len(sentences.sentence_no):
-        return ToxicityModel(Landmarks(settings.kernel, texts[:0]), np.empty(0), -20.0)
+        return ToxicityModel(Landmarks(settings.kernel, texts[:0]), np.empty(0), np.zeros(2), -20.0)
     random = np.random.default_rng(settings.seed)
     suspicion, blame = _suspicion(sentences, is_toxic)
     landmarks, hardness = _choose_landmarks(sentences, in_toxic_text, blame, settings)
@@ -144,10 +150,20 @@ def fit_examples(
         coefficients = whitening @ _svm_weights(features, signs, costs)
         hardness = landmarks.combine(sentences.words, coefficients)
 
-    # Blatant insults lie far beyond the margin and must not pull the threshold past the disguises.
-    worst = np.minimum(sentences.greatest_per_text(sentences.sums(hardness)), _TOXIC_MARGIN)
-    slope, intercept = _platt(worst, is_toxic)
-    return ToxicityModel(landmarks, slope * coefficients, intercept)
+    slopes, intercept = _calibration(_evidence(sentences, hardness), is_toxic)
+    return ToxicityModel(landmarks, coefficients, slopes, intercept)
+
+
+def _evidence(sentences: Sentences, word_values: np.ndarray) -> np.ndarray:
+    """Per text, the margin of its worst sentence, and what its few worst have beyond that.
+
+    Both are capped: blatant insults lie far beyond the margin, and would otherwise pull the
+    threshold past the disguised ones.
+    """
+    margins = sentences.sums(word_values)
+    worst = np.minimum(sentences.greatest_per_text(margins), _TOXIC_MARGIN)
+    further = sentences.sum_of_greatest(margins, _SENTENCES_HEARD) - worst
+    return np.column_stack([worst, np.minimum(further, _TOXIC_MARGIN)])
 
 
 def _suspicion(sentences: Sentences, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -253,16 +269,33 @@ def _svm_weights(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) ->
     return weights
 
 
-def _platt(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that turn margins into log-odds, fitted to Platt's soft targets."""
+def _calibration(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """The slopes and intercept that turn evidence into log-odds.
+
+    The worst sentence alone decides, so that one disguised insult is enough, unless the labels are
+    clearly explained better with the further ones. No further insult makes a text look cleaner.
+    """
+    line, loss = _platt(evidence * [1, 0], is_toxic)
+    loss -= _CLEAR_GAIN
+    for heard in ([1, 1], [0, 1]):
+        other, other_loss = _platt(evidence * heard, is_toxic)
+        if other[:-1].min() >= 0 and other_loss < loss:
+            line, loss = other, other_loss
+    return line[:-1], float(line[-1])
+
+
+def _platt(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """The line, intercept last, that fits Platt's soft targets best, and its log loss."""
     n_toxic, n_clean = is_toxic.sum(), (~is_toxic).sum()
     targets = np.where(is_toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
-    inputs, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    inputs = np.column_stack([evidence, np.ones(len(evidence))])
+    line = np.zeros(inputs.shape[1])
     for _ in range(_NEWTON_STEPS):
         chances = _sigmoid(inputs @ line)
-        curvature = inputs.T * (chances * (1 - chances)) @ inputs + 1e-6 * np.eye(2)
+        curvature = inputs.T * (chances * (1 - chances)) @ inputs + 1e-6 * np.eye(len(line))
         line += np.linalg.solve(curvature, inputs.T @ (targets - chances))
-    return float(line[0]), float(line[1])
+    log_odds = inputs @ line
+    return line, float((np.logaddexp(0, log_odds) - targets * log_odds).sum())
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rarecast.llm.queries import toxicity_scores
 from rarecast.llm.sampling import labelled_documents
 from rarecast.llm.sentences import Sentences
 from rarecast.llm.string_kernel import Landmarks, SubsequenceKernel
-from rarecast.llm.queries import toxicity_scores
 from rarecast.llm.toxicity import THRESHOLD, drop_toxic, fit_examples, fit_toxicity, with_toxicity
 from tests.llm.helpers import DOCUMENTS, made_up_words, tuples, with_clashes
 
@@ -73,6 +73,37 @@ def test_sentences_cover_every_word():
     assert sentences.text_no.tolist() == [0, 0, 0, 2, 3, 3, 3]
 
 
+def test_only_the_few_greatest_sentences_of_a_text_add_up():
+    sentences = Sentences.of(pa.array(["aa. bb. cc. dd.", "", "ee. ff.", ""]))
+    values = np.array([1.0, 4.0, 2.0, 2.0, -1.0, 0.5])
+    assert sentences.sum_of_greatest(values, 2).tolist() == [6, 0, 0.5, 0]
+    assert Sentences.of(pa.array([""])).sum_of_greatest(np.empty(0), 2).tolist() == [0]
+
+
+def chances_of(model, *texts):
+    sentences = Sentences.of(pa.array(texts))
+    return model.chances(sentences, model.word_values(sentences.words))
+
+
+def test_a_word_that_is_harmless_alone_counts_only_in_company():
+    def with_mentions(seed, n_mentions):
+        return " rubbish ".join(harmless_text(10 * seed + n, 2) for n in range(n_mentions + 1))
+
+    # With fewer sentences than landmarks, the machine could learn each one by heart.
+    mentions = np.repeat([3, 1, 0], [400, 400, 200])
+    texts = [with_mentions(seed, n) for seed, n in enumerate(mentions)]
+    model = fit_examples(pa.array(texts), mentions > 1)
+    alone, in_company = chances_of(model, with_mentions(900, 1), with_mentions(901, 3))
+    assert alone < THRESHOLD < in_company
+
+
+def test_one_insult_is_enough_where_the_labels_say_so(model):
+    assert model.slopes[0] > 0 == model.slopes[1]
+    scores = chances_of(model, *(f"{harmless_text(7, 3)} {'idiot. ' * n}" for n in range(5)))
+    assert scores[0] < THRESHOLD < scores[1]
+    assert (np.diff(scores) >= 0).all()
+
+
 def test_disguised_and_buried_insults_are_caught_and_odd_rows_stay(spark, model):
     long_text = harmless_text(1000, 20_000)
     disguises = ["IDIOT!!", "i.d.i.o.t", "i d i o t", "idxiot", "stuupid", "wortthleess"]
