@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _BYTES_PER_ROW = 64
 _MAX_REMEMBERED_BYTES = 48 * 2**20
 _MAX_REMEMBERED_WORDS = 800_000
+_MAX_CHUNKS = 256
 
 
 def bounded_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
@@ -27,12 +28,13 @@ def bounded_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
 def in_steps(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     """A batch in runs of about ``max_bytes``.
 
-    Arrow would keep the memory that a run has freed, also while the worker idles between stages,
-    so it is handed back after each.
+    Arrow's allocator and the system's, which numpy and tokenizers use, would keep the memory that
+    a run has freed, also while the worker idles between stages. So it is handed back after each.
     """
     for run in bounded_slices(texts, max_bytes):
         yield texts[run]
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def map_texts(
@@ -80,7 +82,8 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 class WordMemo:
     """A costly function of words, whose results each Python worker keeps from task to task.
 
-    When the memory is full, the words that came last are forgotten, as frequent ones come early.
+    When the memory is full, no further word is kept, as frequent ones come early. A call hashes
+    only the words asked for and adds the new ones as a chunk, so it needs little room of its own.
     """
 
     def __init__(self, spark: SparkSession, compute: Callable[[pa.Array], pa.Array]) -> None:
@@ -89,15 +92,27 @@ class WordMemo:
         self._memory = spark.sparkContext.broadcast({})
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        memory = self._memory.value
-        if not memory:
-            memory.update(words=pa.array([], words.type), results=self._compute(words[:0]))
-        n_known = len(memory["words"])
-        encoded = pa.concat_arrays([memory["words"], words]).dictionary_encode()
-        distinct = encoded.dictionary
-        results = pa.concat_arrays([memory["results"], self._compute(distinct[n_known:])])
-        n_kept = min(len(distinct), _MAX_REMEMBERED_WORDS)
-        while distinct[:n_kept].nbytes + results[:n_kept].nbytes > _MAX_REMEMBERED_BYTES:
-            n_kept //= 2
-        memory.update(words=distinct[:n_kept], results=results[:n_kept])
-        return results.take(encoded.indices[n_known:])
+        memory, asked = self._memory.value, words.dictionary_encode()
+        known = memory["known"] if memory else self._entries(asked.dictionary[:0])
+        found = known.filter(pc.is_in(known["word"], asked.dictionary))
+        is_new = pc.invert(pc.is_in(asked.dictionary, found["word"]))
+        new = self._entries(asked.dictionary.filter(is_new))
+        memory["known"] = _extended(known, new)
+        entries = pa.concat_tables([found, new])
+        places = pc.index_in(asked.dictionary, entries["word"]).take(asked.indices)
+        return entries["result"].combine_chunks().take(places)
+
+    def _entries(self, words: pa.Array) -> pa.Table:
+        return pa.table({"word": words, "result": self._compute(words)})
+
+
+def _extended(known: pa.Table, new: pa.Table) -> pa.Table:
+    """The known entries and as many of the new ones as there is room for."""
+    n_added = min(len(new), _MAX_REMEMBERED_WORDS - len(known))
+    while n_added and known.nbytes + new[:n_added].nbytes > _MAX_REMEMBERED_BYTES:
+        n_added //= 2
+    if not n_added:
+        return known
+    # A slice would hold on to the entries that are left out.
+    extended = pa.concat_tables([known, new.take(np.arange(n_added))])
+    return extended.combine_chunks() if extended["word"].num_chunks > _MAX_CHUNKS else extended

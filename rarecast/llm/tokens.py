@@ -18,7 +18,7 @@ from rarecast.sources.files import Files
 ID_TYPE = np.dtype("<u4")
 
 _SPACING_PROBE = " It's  a test,\n\nof 12 spaced\twords . "
-_BYTES_PER_STEP = 5 * 2**20
+_BYTES_PER_STEP = 3 * 2**20
 _BYTES_PER_CALL = 2**14
 
 
