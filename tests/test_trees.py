@@ -10,8 +10,8 @@ import pytest
 from rarecast.learning import trees
 from rarecast.learning.binning import Binning
 from rarecast.learning.candidates import Learner
-from rarecast.learning.groves import Router
-from rarecast.learning.growing import grow_trees
+from rarecast.learning.groves import Router, as_rows
+from rarecast.learning.growing import LEAF, grow_trees
 from rarecast.learning.training import TrainingSets
 from rarecast.queries import models
 from rarecast.wellbeing import ROLES
@@ -113,3 +113,33 @@ def test_a_small_penalty_changes_the_model_and_a_huge_model_is_refused(responses
     monkeypatch.setattr(trees, "MAX_MODEL_BYTES", 100)
     with pytest.raises(ValueError, match="too much to copy"):
         fitted[0][0].score(responses)
+
+
+def noisy_trees(depth):
+    """Binned rows, trees grown on random labels, and the node at which each row ends in each."""
+    random, binning = np.random.default_rng(0), Binning([np.linspace(-2, 2, 31).tolist()] * 4, [])
+    bins, ones = binning.bins_of(random.normal(size=(3001, 4))), np.ones(3001)
+    labels = random.integers(2, size=(7, 3001))
+    samples = [(np.arange(3001), np.array([own, ones, ones])) for own in labels]
+    rule = Learner.default("random_forest", {"depth": depth}).tree_rule()
+    splits = as_rows(grow_trees(bins, samples, binning, rule, random), LEAF, np.int32)
+    ends = np.zeros((7, 3001), int)
+    for tree, nodes in zip(splits, ends):
+        for split_no, node in enumerate(np.flatnonzero(tree != LEAF)):
+            _, column, first, last, _ = binning.splits[tree[node]]
+            own = bins[nodes == node, column]
+            nodes[nodes == node] = 2 * split_no + 1 + ((first <= own) & (own <= last))
+    return Router(bins, binning), splits, ends
+
+
+def test_large_trees_need_bit_sets_only_for_their_top(monkeypatch):
+    router, splits, expected = noisy_trees(depth=60)
+    by_bit_sets, widths = router._leaves_of_few, []
+
+    def recording(top):
+        widths.append(top.shape[1])
+        return by_bit_sets(top)
+
+    monkeypatch.setattr(router, "_leaves_of_few", recording)
+    np.testing.assert_array_equal(list(router.leaves(splits)), expected)
+    assert max(widths) < 64 and splits.shape[1] > 1000
