@@ -118,3 +118,25 @@ def test_fingerprint_notices_moved_nulls_and_doubled_rows(spark):
     tables = [[(1, None)], [(None, 1)], [(1, None)] * 2, [(2, 2)] * 2, []]
     digests = {str(fingerprint(spark.createDataFrame(rows, "a int, b int"))) for rows in tables}
     assert len(digests) == len(tables)
+
+
+def test_small_files_cost_neither_a_call_nor_a_task_each(spark, tmp_path, monkeypatch):
+    for number in range(400):
+        (tmp_path / str(number) / "survey.csv").mkdir(parents=True)
+        (tmp_path / str(number) / "survey.csv" / "survey.csv").write_text("line\n")
+    client, listings = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def recording(command, *arguments, **options):
+        listings.append("listStatus" in command)
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", recording)
+    raw = RawFiles.find(spark, str(tmp_path), "survey.csv")
+    assert len(raw.patterns) == 400 and sum(listings) < 10
+    with (
+        session_options(spark, {"spark.sql.files.maxPartitionBytes": "8m"}),
+        raw.open_lines() as lines,
+    ):
+        assert lines.count() == 400
+        assert len(lines.inputFiles()) <= 4 + spark.sparkContext.defaultParallelism
