@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rarecast.functions.confusion import BEST_F1_STEP
+from rarecast.functions.draws import random_bits
 from rarecast.operators import combining, curves, importance
 from rarecast.operators.curves import merged_steps, threshold_steps
 from rarecast.operators.estimates import approximate_ranking_metrics
@@ -136,3 +137,16 @@ def test_features_without_terms_have_no_importance(spark, awkward_dir):
     assert [row.mean_drop for row in found] == sorted(row.mean_drop for row in found)
     used = {"age", "gender", "daily_social_media_hours", "sleep_hours"}
     assert {row.feature for row in found if any(row.drops)} == used
+
+
+@pytest.mark.parametrize("donors_per_task", [4, 40, 1000])
+def test_donors_reach_their_places_in_one_shuffle(spark, monkeypatch, capsys, donors_per_task):
+    monkeypatch.setattr(importance, "_DONORS_PER_TASK", donors_per_task)
+    rows = spark.range(40).selectExpr("id AS _row_no", "int(id % 2) AS _label", "id AS a")
+    paired = importance._with_donors(rows, 40, ["a"], 3, seed=7)
+    paired.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    draws = [random_bits(7, "permutation", str(repeat), "_row_no") for repeat in range(3)]
+    orders = np.array(rows.selectExpr(*draws).collect()).argsort(axis=0)
+    expected = [(repeat, a, a % 2, orders[a, repeat]) for repeat in range(3) for a in range(40)]
+    assert sorted(paired.select("_repeat", "a", "_label", "_donor.a").collect()) == expected
