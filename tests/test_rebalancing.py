@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from rarecast.operators import combining, imbalance
+from rarecast.operators.cells import divide_into_cells
 from rarecast.operators.imbalance import oversample
 from rarecast.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from rarecast.operators.splitting import ClassSizes
@@ -141,3 +142,10 @@ def test_oversampling_depends_on_neither_layout_nor_join_strategy(spark, monkeyp
 def test_too_small_a_minority_is_refused(spark, classes):
     with pytest.raises(ValueError, match="at least 4 rows"):
         oversample(encoded_classes(spark, *classes), [ClassSizes(*classes)], seed=1)
+
+
+def test_short_searches_stay_among_the_rows_of_their_own_categories(spark):
+    features = "array(sin(id), cos(3 * id), double(id % 2), double(id % 4 < 2)) AS features"
+    points = spark.range(400, numPartitions=2).selectExpr("0 AS fit_no", features)
+    visits = divide_into_cells(points, 110).within_reach(points.selectExpr("*", "0.9D AS reach"))
+    assert visits.count() == 400
