@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rarecast.learning import trees
+from rarecast.learning import ensembles, trees
 from rarecast.learning.binning import Binning
 from rarecast.learning.candidates import Learner
 from rarecast.learning.groves import Router, as_rows
@@ -143,3 +143,17 @@ def test_large_trees_need_bit_sets_only_for_their_top(monkeypatch):
     monkeypatch.setattr(router, "_leaves_of_few", recording)
     np.testing.assert_array_equal(list(router.leaves(splits)), expected)
     assert max(widths) < 64 and splits.shape[1] > 1000
+
+
+def test_extrapolation_reaches_the_exact_leaves_in_fewer_passes(responses, monkeypatch):
+    sets = TrainingSets.of_all(responses, ROLES).rebalanced("class_weight", 1)
+    learner = Learner.default("leafwise_boosting", {"trees": 20, "l2": 1.0, "rate": 0.15})
+    totals, passes = ensembles._totals, []
+    monkeypatch.setattr("rarecast.learning.shards._MIN_SHARD_ROWS", 100)
+    monkeypatch.setattr(ensembles, "_totals", lambda results: passes.append(1) or totals(results))
+    (quick,) = sets.fit(learner, 1, exact_leaves=True).groves
+    n_quick = len(passes)
+    monkeypatch.setattr(ensembles, "_EXTRAPOLATED_PASSES", 0)
+    (plain,) = sets.fit(learner, 1, exact_leaves=True).groves
+    np.testing.assert_allclose(quick.values, plain.values, atol=1e-7)
+    assert n_quick < len(passes) - n_quick
