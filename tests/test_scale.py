@@ -1,11 +1,14 @@
 """Properties of the plans that matter only on large or skewed tables."""
 
+import tracemalloc
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rarecast.functions.matrices import each_row
 from rarecast.operators.neighbours import nearest_neighbours
 from rarecast.operators.ordering import (
     SLICE,
@@ -84,3 +87,13 @@ def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "rows")
+
+
+def test_large_rows_are_copied_out_of_a_batch_one_at_a_time():
+    batch = pa.record_batch({"packed": [bytes(2**20)] * 20})
+    tracemalloc.start()
+    try:
+        assert sum(len(row["packed"]) for row in each_row([batch, batch])) == 40 * 2**20
+        assert tracemalloc.get_traced_memory()[1] < 4 * 2**20
+    finally:
+        tracemalloc.stop()

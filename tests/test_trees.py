@@ -145,6 +145,13 @@ def test_large_trees_need_bit_sets_only_for_their_top(monkeypatch):
     assert max(widths) < 64 and splits.shape[1] > 1000
 
 
+@pytest.mark.parametrize(("width", "n_bytes"), [(200, 1), (300, 2)])
+def test_bins_are_no_wider_than_their_numbers_need(width, n_bytes):
+    bins = Binning([], [width]).bins_of(np.eye(width))
+    assert bins.itemsize == n_bytes
+    assert bins.ravel().tolist() == list(range(1, width + 1))
+
+
 def test_extrapolation_reaches_the_exact_leaves_in_fewer_passes(responses, monkeypatch):
     sets = TrainingSets.of_all(responses, ROLES).rebalanced("class_weight", 1)
     learner = Learner.default("leafwise_boosting", {"trees": 20, "l2": 1.0, "rate": 0.15})
