@@ -7,7 +7,7 @@ from rarecast.operators.cells import divide_into_cells
 
 
 def stored_by(spark, action):
-    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
     before = set(folder.rglob("part-*"))
     result = action()
     return result, sum(path.stat().st_size for path in set(folder.rglob("part-*")) - before)
