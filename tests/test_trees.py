@@ -10,10 +10,12 @@ import pytest
 from rarecast.learning import ensembles, trees
 from rarecast.learning.binning import Binning
 from rarecast.learning.candidates import Learner
-from rarecast.learning.groves import Router, as_rows
+from rarecast.learning.groves import Grove, Router, as_rows
 from rarecast.learning.growing import LEAF, grow_trees
+from rarecast.learning.leaf_tables import leaf_tables, looked_up_total
 from rarecast.learning.training import TrainingSets
 from rarecast.queries import models
+from rarecast.sources.tables import read_table
 from rarecast.wellbeing import ROLES
 from tests.brute_force import average_precision, balanced_weights, labelled
 
@@ -164,3 +166,29 @@ def test_extrapolation_reaches_the_exact_leaves_in_fewer_passes(responses, monke
     (plain,) = sets.fit(learner, 1, exact_leaves=True).groves
     np.testing.assert_allclose(quick.values, plain.values, atol=1e-7)
     assert n_quick < len(passes) - n_quick
+
+
+def test_shallow_trees_add_up_to_a_few_tables_with_the_same_totals_and_ties():
+    random, binning = np.random.default_rng(0), Binning([[-1.0, 0.0, 0.5, 1.0]] * 3, [3])
+    vectors = np.hstack([random.normal(size=(999, 3)), np.eye(4, 3)[random.integers(4, size=999)]])
+    shapes = [[*random.integers(2, 15, size=no % 8), *[LEAF] * (no % 8 + 1)] for no in range(200)]
+    splits, bins = as_rows(shapes, LEAF, np.int32), binning.bins_of(vectors)
+    grove = Grove(splits, random.normal(size=splits.shape), np.ones(splits.shape))
+    tables = leaf_tables([grove], binning)
+    found, expected = looked_up_total(tables, bins, binning), Router(bins, binning).total(grove)
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-12)
+    assert len(tables) == 1 and len(set(found)) == len(set(expected))
+
+
+def test_compact_vectors_fall_into_the_bins_of_full_ones(spark, awkward_dir):
+    responses, holdout = (read_table(spark, awkward_dir, t) for t in ("responses", "holdout"))
+    sets = TrainingSets.of_all(responses, ROLES)
+    model = sets.fit(Learner.default("gradient_boosting", {"trees": 20, "depth": 1}), seed=1)
+    routed = trees.scores_of_each([model])[0]
+    columns = model.encoder.vector(), model.encoder.compact_vector(), "score", routed
+    scored = model.score(responses.union(holdout)).select(*columns)
+    full, compact, found, expected = map(np.array, zip(*scored.collect()))
+    assert compact.shape[1] == len({term.feature for term in model.encoder.terms}) < full.shape[1]
+    assert model._tables
+    assert (model.binning.bins_of_compact(compact) == model.binning.bins_of(full)).all()
+    np.testing.assert_allclose(found, expected, rtol=1e-12)
