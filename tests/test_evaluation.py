@@ -150,3 +150,28 @@ def test_donors_reach_their_places_in_one_shuffle(spark, monkeypatch, capsys, do
     orders = np.array(rows.selectExpr(*draws).collect()).argsort(axis=0)
     expected = [(repeat, a, a % 2, orders[a, repeat]) for repeat in range(3) for a in range(40)]
     assert sorted(paired.select("_repeat", "a", "_label", "_donor.a").collect()) == expected
+
+
+@pytest.mark.parametrize("by", [["shape"], []])
+def test_tasks_send_blocks_of_counters_instead_of_a_row_per_gap(spark, monkeypatch, by):
+    shapes = "u, round(u, 2), 0.5D + (u - 0.5D) * 1e-15, 1 - u"
+    scored = (
+        spark.range(150_000, numPartitions=5)
+        .selectExpr("rand(1) AS u", "rand(2) AS v")
+        .selectExpr("u", "v", f"posexplode(array({shapes})) AS (shape, score)")
+        .selectExpr("shape", "score", "int(v < u / 2 AND shape < 3) AS label")
+        .checkpoint()
+    )
+    map_in_arrow, sent = type(scored).mapInArrow, []
+
+    def recording(*arguments):
+        blocks = map_in_arrow(*arguments)
+        sent.append(blocks.selectExpr("count(*)", "sum(length(counters))").first())
+        return blocks
+
+    monkeypatch.setattr(type(scored), "mapInArrow", recording)
+    merged = merged_steps(scored, by, n_rows=600_000, n_positive=115_000)
+    exact = threshold_steps(scored, by)
+    assert_same_rows(records(scorer_values(merged, by)), records(scorer_values(exact, by)))
+    ((n_blocks, n_bytes),) = sent
+    assert n_blocks <= 25 and n_bytes < 600_000
