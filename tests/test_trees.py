@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rarecast.learning import ensembles, trees
+from rarecast.learning import ensembles, shards, trees
 from rarecast.learning.binning import Binning
 from rarecast.learning.candidates import Learner
 from rarecast.learning.groves import Grove, Router, as_rows
@@ -192,3 +192,15 @@ def test_compact_vectors_fall_into_the_bins_of_full_ones(spark, awkward_dir):
     assert model._tables
     assert (model.binning.bins_of_compact(compact) == model.binning.bins_of(full)).all()
     np.testing.assert_allclose(found, expected, rtol=1e-12)
+
+
+def test_shards_that_grow_trees_in_the_same_pass_lie_in_different_tasks(spark, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 50)
+    n_rows = 50 * 12 * spark.sparkContext.defaultParallelism
+    rows = spark.range(n_rows).selectExpr("0 fit_no", "id key", "0 label", "array(0D) features")
+    dealt = shards.deal_into_shards(rows, [Binning([[0.5]], [])], n_rows)
+    task_of = dict(dealt.table.selectExpr("shard_no", "spark_partition_id()").collect())
+    rule = Learner.default("depthwise_boosting").tree_rule()
+    trials = [ensembles.Ensemble(0, rule, [1, 1], number) for number in range(4)]
+    jobs = ensembles._jobs(trials, 0, 1, dealt.n_shards)
+    assert len({task_of[job.grower] for job in jobs.values()}) == 4
