@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rarecast.functions.matrices import each_row
+from rarecast.functions.matrices import each_row, gathered
 from rarecast.operators.neighbours import nearest_neighbours
 from rarecast.operators.ordering import (
     SLICE,
@@ -97,3 +97,11 @@ def test_large_rows_are_copied_out_of_a_batch_one_at_a_time():
         assert tracemalloc.get_traced_memory()[1] < 4 * 2**20
     finally:
         tracemalloc.stop()
+
+
+def test_small_batches_are_gathered_in_order_up_to_a_size():
+    arrays = [pa.array(range(10 * no, 10 * no + 10)) for no in range(7)]
+    steps = list(gathered([arrays[0][:0], *arrays], 200))
+    assert [len(step) for step in steps] == [30, 30, 10]
+    assert [value for step in steps for value in step.to_pylist()] == list(range(70))
+    assert not list(gathered([arrays[0][:0]], 200))
