@@ -194,6 +194,16 @@ def test_compact_vectors_fall_into_the_bins_of_full_ones(spark, awkward_dir):
     np.testing.assert_allclose(found, expected, rtol=1e-12)
 
 
+@pytest.mark.parametrize("depth", [8, 60])
+def test_many_rows_reach_the_same_leaves_node_by_node(monkeypatch, depth):
+    few, splits, expected = noisy_trees(depth)
+    binning = Binning([np.linspace(-2, 2, 31).tolist()] * 4, [])
+    router = Router(np.tile(few._columns.T[:3001], (12, 1)), binning)
+    monkeypatch.delattr(Router, "_leaves_of_few")
+    splits[0], expected[0] = LEAF, 0
+    np.testing.assert_array_equal(list(router.leaves(splits)), np.tile(expected, 12))
+
+
 def test_shards_that_grow_trees_in_the_same_pass_lie_in_different_tasks(spark, monkeypatch):
     monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 50)
     n_rows = 50 * 12 * spark.sparkContext.defaultParallelism
