@@ -214,3 +214,20 @@ def test_shards_that_grow_trees_in_the_same_pass_lie_in_different_tasks(spark, m
     trials = [ensembles.Ensemble(0, rule, [1, 1], number) for number in range(4)]
     jobs = ensembles._jobs(trials, 0, 1, dealt.n_shards)
     assert len({task_of[job.grower] for job in jobs.values()}) == 4
+
+
+def test_a_forests_leaf_sums_take_one_count_per_tree(monkeypatch):
+    router, splits, ends = noisy_trees(depth=6)
+    labels, weights = (np.arange(3001) % 7 == 0).astype(np.uint8), np.array([0.625, 3.5])
+    stored = {"shard_no": 3, "labels": labels.tobytes(), "bins": router._columns.T[:3001].tobytes()}
+    shard = shards.Shard(stored, Binning([np.linspace(-2, 2, 31).tolist()] * 4, []))
+    job = shards.Job(0, Learner.default("random_forest").tree_rule(), weights, (1,), measure=splits)
+    count, calls, random = np.bincount, [], np.random.default_rng([1, 3])
+    monkeypatch.setattr(np, "bincount", lambda *a, **k: calls.append(1) or count(*a, **k))
+    measured, _ = shard.work(job, np.zeros(3001))
+    assert len(calls) == len(splits)
+    for tree_no, leaves in enumerate(ends):
+        draws = random.poisson(size=3001)
+        sums = weights[labels] * labels * draws, weights[labels] * draws, draws > 0
+        expected = [count(leaves, own, splits.shape[1]) for own in sums]
+        np.testing.assert_array_equal(measured[:, tree_no], expected)
