@@ -1,9 +1,10 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rarecast.operators import combining, imbalance
+from rarecast.operators import combining, imbalance, neighbours
 from rarecast.operators.cells import divide_into_cells
 from rarecast.operators.imbalance import oversample
 from rarecast.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
@@ -149,3 +150,22 @@ def test_short_searches_stay_among_the_rows_of_their_own_categories(spark):
     points = spark.range(400, numPartitions=2).selectExpr("0 AS fit_no", features)
     visits = divide_into_cells(points, 110).within_reach(points.selectExpr("*", "0.9D AS reach"))
     assert visits.count() == 400
+
+
+def test_coordinates_that_all_hosts_share_stay_out_of_the_product(monkeypatch):
+    random, rough, shapes = np.random.default_rng(0), neighbours._rough_distances, []
+    vectors = np.hstack([random.random((50, 2)), np.eye(4)[[0] * 50]])
+    asked = np.hstack([random.random((4, 2)), np.eye(4)])
+    hosts = pa.table({"id": range(50), "vector": vectors.tolist()})
+    askers = pa.table({"features": asked.tolist(), "radius": [1.5, 1.5, 3.5, 1.5]})
+
+    def recording(varying, screen):
+        shapes.append(varying.shape)
+        return rough(varying, screen)
+
+    monkeypatch.setattr(neighbours, "_rough_distances", recording)
+    found = neighbours._closest(askers, hosts, 3).to_pylist()
+    true = np.square(asked[:, None] - vectors).sum(axis=2).argsort()[:, :3].tolist()
+    assert [[one["neighbour_id"] for one in own] for own in found] == [true[0], [], true[2], []]
+    assert neighbours._closest(askers[3:], hosts, 3).to_pylist() == [[]]
+    assert shapes == [(2, 2), (0, 2)]
