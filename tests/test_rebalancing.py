@@ -169,3 +169,14 @@ def test_coordinates_that_all_hosts_share_stay_out_of_the_product(monkeypatch):
     assert [[one["neighbour_id"] for one in own] for own in found] == [true[0], [], true[2], []]
     assert neighbours._closest(askers[3:], hosts, 3).to_pylist() == [[]]
     assert shapes == [(2, 2), (0, 2)]
+
+
+def test_spelled_out_interpolation_gives_exactly_the_rows_of_the_lambda(spark, monkeypatch, capsys):
+    narrow, sizes = encoded_classes(spark, 60, 8), [ClassSizes(60, 8)] * 2
+    wide = narrow.selectExpr("1 AS fit_no", "key", "label", "array(sin(key), key / 7) AS features")
+    spelled = oversample(narrow.union(wide), sizes, seed=1).where("synthetic")
+    spelled.explain()
+    assert "[1]" in capsys.readouterr().out
+    monkeypatch.setattr("rarecast.operators.encoding.MAX_SPELLED_OUT_COLUMNS", 0)
+    by_lambda = oversample(narrow.union(wide), sizes, seed=1).where("synthetic")
+    assert sorted(spelled.collect()) == sorted(by_lambda.collect())
